@@ -170,3 +170,29 @@ def explore(readings: DataFrame, requests: DataFrame) -> DataFrame:
 def dashboard_explore_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard selection answered from the clean readings table."""
     return explore(_clean(spark, data_dir), load(spark, data_dir, "view_requests"))
+
+
+UNNEST_BULK_EXPORT_SQL = """
+SELECT e.id AS id, page_offset + i - 1 AS position, e.doc._id AS _id, e.doc._rev AS _rev, e.doc.lat AS lat,
+       e.doc.lng AS lng, e.doc.flux AS flux, e.doc.URI AS URI, e.doc.timestamp AS timestamp,
+       e.doc.xcoor AS xcoor, e.doc.ycoor AS ycoor
+FROM (SELECT page_offset, unnest(rows) AS e, unnest(range(1, len(rows) + 1)) AS i FROM bulk_export)
+"""
+
+_STAGES = CLEAN_DASHBOARD_READINGS_SQL[:CLEAN_DASHBOARD_READINGS_SQL.index("SELECT * FROM ok")]
+
+DASHBOARD_SENSOR_LOCATIONS_SQL = _STAGES + """
+SELECT DISTINCT lat, lng FROM f
+WHERE lat IS NOT NULL AND lng IS NOT NULL AND sensor_id IS NOT NULL
+  AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180
+"""
+
+SENSOR_OUTLIER_TRIM_SQL = _STAGES + """
+SELECT ok.* FROM ok JOIN (SELECT sensor_id, avg(flux) AS m, stddev_samp(flux) AS s FROM ok GROUP BY 1) st
+  ON ok.sensor_id = st.sensor_id
+WHERE st.s IS NULL OR ok.flux <= st.m + 3 * st.s
+"""
+
+PARTITION_READINGS_BY_SENSOR_SQL = f"""
+SELECT sensor_id, count(*) AS rows FROM ({CLEAN_DASHBOARD_READINGS_SQL}) GROUP BY 1
+"""

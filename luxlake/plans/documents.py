@@ -169,3 +169,47 @@ def encode_readings_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as the five-field JSON reading message devices publish."""
     docs = _documents(spark, data_dir)
     return docs.select("_id", encode_reading("lat", "lng", "URI", "flux", "timestamp").alias("payload"))
+
+
+# Reference SQL (DuckDB) for the cleaning rules over stored documents.
+_CHECKED_SQL = r"""
+SELECT _id, lat, lng,
+  CASE WHEN _id IS NULL OR _rev IS NULL OR lat IS NULL OR lng IS NULL OR flux IS NULL OR URI IS NULL
+            OR timestamp IS NULL THEN 'incomplete'
+       WHEN NOT (lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180) THEN 'coordinates'
+       WHEN f IS NULL OR NOT isfinite(f) THEN 'flux'
+       WHEN t IS NULL THEN 'time' END AS reason, f AS flux
+FROM (SELECT *,
+        CASE WHEN regexp_matches(trim(flux, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+             THEN TRY_CAST(trim(flux, ' \t\n\r') AS DOUBLE) END AS f,
+        CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$')
+             THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS t
+      FROM doc_store)
+"""
+
+GLOBAL_OUTLIER_BOUND_SQL = f"""
+WITH p AS (SELECT flux FROM ({_CHECKED_SQL}) WHERE reason IS NULL),
+s AS (SELECT count(*) AS n, avg(flux) AS mean, stddev_samp(flux) AS sd,
+             avg(flux) + 4 * stddev_samp(flux) AS bound FROM p)
+SELECT n, mean, sd, bound, (SELECT count(*) FROM p WHERE s.bound IS NULL OR p.flux < s.bound) AS kept FROM s
+"""
+
+QUARANTINE_INVALID_DOCUMENTS_SQL = f"""
+WITH c AS ({_CHECKED_SQL}),
+b AS (SELECT avg(flux) + 4 * stddev_samp(flux) AS bound FROM c WHERE reason IS NULL)
+SELECT _id, coalesce(reason, CASE WHEN (SELECT bound FROM b) IS NOT NULL AND flux >= (SELECT bound FROM b)
+                                  THEN 'outlier' END) AS reason
+FROM c
+WHERE reason IS NOT NULL OR ((SELECT bound FROM b) IS NOT NULL AND flux >= (SELECT bound FROM b))
+"""
+
+PARSE_DOCUMENT_FIELDS_SQL = r"""
+SELECT _id, CASE WHEN isfinite(f) THEN f END AS flux, t AS ts,
+       CAST(hour(t) * 3600 + minute(t) * 60 + second(t) AS INTEGER) AS sod
+FROM (SELECT *,
+        CASE WHEN regexp_matches(trim(flux, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+             THEN TRY_CAST(trim(flux, ' \t\n\r') AS DOUBLE) END AS f,
+        CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$')
+             THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS t
+      FROM doc_store)
+"""

@@ -74,3 +74,18 @@ def repair_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
         write_table(repaired, table_path(spark, name))
     return win.select("_id", "_rev", "lat", "lng", "flux", "URI", "timestamp", "xcoor", "ycoor",
                       "source")
+
+
+MIRROR_CONTENT_DIFF_SQL = """
+SELECT _id, primary_rev, backup_rev, fields FROM (
+  SELECT p._id, p._rev AS primary_rev, b._rev AS backup_rev,
+         list_filter([CASE WHEN p.URI IS DISTINCT FROM b.URI THEN 'URI' END,
+                      CASE WHEN p.flux IS DISTINCT FROM b.flux THEN 'flux' END,
+                      CASE WHEN p.lat IS DISTINCT FROM b.lat THEN 'lat' END,
+                      CASE WHEN p.lng IS DISTINCT FROM b.lng THEN 'lng' END,
+                      CASE WHEN p.timestamp IS DISTINCT FROM b.timestamp THEN 'timestamp' END,
+                      CASE WHEN p.xcoor IS DISTINCT FROM b.xcoor THEN 'xcoor' END,
+                      CASE WHEN p.ycoor IS DISTINCT FROM b.ycoor THEN 'ycoor' END], lambda x: x IS NOT NULL) AS fields
+  FROM doc_store p JOIN doc_backup b ON p._id = b._id)
+WHERE primary_rev <> backup_rev OR len(fields) > 0
+"""

@@ -182,3 +182,42 @@ def global_flux_model(spark: SparkSession, data_dir: str, seed: int = 1234) -> D
     both = scored.unionByName(scored.withColumn("split", F.lit("all")))
     ev = regression.evaluate(both, ("split",))
     return ev.select("split", "n", "mse", "rmse", "r2")
+
+
+# Reference SQL (DuckDB) for the single-feature lines and the feature scales.
+from luxlake.plans.documents import MODEL_INPUTS_SQL  # noqa: E402
+
+_SLOT_ROWS_SQL = f"""
+SELECT m.*, d.URI AS sensor_id, CAST(floor(sod / 900) AS INTEGER) AS slot
+FROM ({MODEL_INPUTS_SQL}) m JOIN doc_store d ON m._id = d._id WHERE sod % 900 <> 0
+"""
+
+
+def _line_sql(keys: str) -> str:
+    return f"""
+WITH r AS ({_SLOT_ROWS_SQL}),
+l AS (SELECT {keys}, count(*) AS n,
+             CASE WHEN min(sod) = max(sod) THEN 0.0 ELSE covar_pop(flux, sod) / var_pop(sod) END AS slope,
+             avg(flux) AS my, avg(sod) AS mx, var_pop(flux) AS vy, min(flux) = max(flux) AS ky
+      FROM r GROUP BY ALL),
+e AS (SELECT {', '.join('r.' + k.strip() for k in keys.split(','))},
+             sum(power(r.flux - (l.my - l.slope * l.mx) - l.slope * r.sod, 2)) AS sse
+      FROM r JOIN l USING ({keys}) GROUP BY ALL)
+SELECT {keys}, n, slope, my - slope * mx AS intercept,
+       CASE WHEN NOT ky AND n * vy > 0 THEN 1 - sse / (n * vy) END AS r2, sqrt(sse / n) AS rmse
+FROM l JOIN e USING ({keys})
+"""
+
+
+SLOT_TREND_SUMMARY_SQL = _line_sql("slot")
+
+PER_SENSOR_SLOT_REGRESSION_SQL = _line_sql("sensor_id, slot").replace(
+    "WHERE sod % 900 <> 0", "WHERE sod % 900 <> 0 AND d.URI IS NOT NULL")
+
+SLOT_FEATURE_SCALES_SQL = f"""
+SELECT slot, count(*) AS n,
+       CASE WHEN count(*) > 1 AND min(lat) <> max(lat) THEN stddev_samp(lat) ELSE 0.0 END AS scale_lat,
+       CASE WHEN count(*) > 1 AND min(lng) <> max(lng) THEN stddev_samp(lng) ELSE 0.0 END AS scale_lng,
+       CASE WHEN count(*) > 1 AND min(sod) <> max(sod) THEN stddev_samp(sod) ELSE 0.0 END AS scale_sod
+FROM ({_SLOT_ROWS_SQL}) GROUP BY 1
+"""

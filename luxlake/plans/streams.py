@@ -1 +1,154 @@
-"""Placeholder."""
+"""Streaming jobs run over a replay of the stored tables.
+
+Each job streams a table from its files, runs until everything available
+is processed (``availableNow``), and returns what its sink holds.  Jobs
+with event-time windows finish with an end-of-input marker so windows that
+can no longer change are all emitted.  Checkpoints live beside the output
+tables, so running a job again in the same session resumes from them and
+adds nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from luxlake.operators import cleaning
+from luxlake.plans._common import load
+from luxlake.session import table_path, use_utc
+from luxlake.sources.schemas import LIGHT_SAMPLES, MESSAGES
+from luxlake.streaming import jobs
+from luxlake.streaming.sources import (ensure_control_folder, mark_end_of_input, stream_files,
+                                       with_end_marker)
+
+READING_COLUMNS = ("message_id", "_id", "lat", "lng", "xcoor", "ycoor", "URI", "flux", "timestamp", "raw")
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    use_utc(spark)
+    return stream_files(spark, data_dir, schema, name=name)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _run_to_end(spark: SparkSession, build, control: str, schema, time_columns) -> None:
+    """Run a windowed job over everything available, then drain it with the end marker."""
+    ensure_control_folder(spark, control, schema)
+    _run(build())
+    mark_end_of_input(spark, control, schema, time_columns)
+    _run(build())
+
+
+def subscribe_topic(spark: SparkSession, data_dir: str, topic: str = "fleet/light") -> DataFrame:
+    """Every delivery on one topic, consumed as a stream into the ``subscribed`` table."""
+    out, chk = table_path(spark, "subscribed"), table_path(spark, "checkpoints/subscribed")
+    _run(jobs.subscribe_query(_stream(spark, data_dir, "messages", MESSAGES), out, chk, topic))
+    return spark.read.parquet(out).select("message_id", "value", "published_at")
+
+
+def ingest_messages_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each reading message once as a document in the primary and backup tables."""
+    primary, backup = table_path(spark, "doc_primary"), table_path(spark, "doc_backup_copy")
+    quarantine = table_path(spark, "ingest_quarantine")
+    chk = table_path(spark, "checkpoints/ingest")
+    _run(jobs.ingest_mirrored_query(_stream(spark, data_dir, "messages", MESSAGES), primary, backup,
+                                    quarantine, chk))
+    return spark.read.schema(jobs.DOCUMENT_SCHEMA).parquet(primary).select(*READING_COLUMNS)
+
+
+def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reading messages into the ``stream_readings`` table as they arrive."""
+    out, q = table_path(spark, "stream_readings"), table_path(spark, "stream_rejects")
+    chk = table_path(spark, "checkpoints/stream_readings")
+    _run(jobs.clean_readings_query(_stream(spark, data_dir, "messages", MESSAGES), out, q, chk))
+    return spark.read.parquet(out).select("message_id", "lat", "lng", "flux", "sensor_id", "ts")
+
+
+def stream_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter reading messages against the stored documents' outlier bound, computed first."""
+    bound = cleaning.outlier_bound_report(load(spark, data_dir, "doc_store")).select("bound").first()[0]
+    out, chk = table_path(spark, "stream_in_bound"), table_path(spark, "checkpoints/stream_in_bound")
+    _run(jobs.outlier_filter_query(_stream(spark, data_dir, "messages", MESSAGES), bound, out, chk))
+    return spark.read.parquet(out).select("message_id", "sensor_id", "flux")
+
+
+def stream_sensor_flux_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor reading statistics kept up to date as samples land."""
+    out, chk = table_path(spark, "stream_sensor_stats"), table_path(spark, "checkpoints/stream_sensor_stats")
+    _run(jobs.sensor_stats_query(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), out, chk))
+    return spark.read.parquet(out).select("sensor_id", "n", "mean", "sd", "min", "max")
+
+
+def stream_tumbling_downsample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Clock-aligned 30-second floored means per sensor over on-time landed samples."""
+    out, chk = table_path(spark, "stream_tumbling"), table_path(spark, "checkpoints/stream_tumbling")
+    control = table_path(spark, "control/stream_tumbling")
+
+    def build():
+        s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)
+        return jobs.tumbling_query(s, out, chk, period_s)
+
+    _run_to_end(spark, build, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
+    return spark.read.parquet(out).select("sensor_id", "window_start", "value", "n")
+
+
+def stream_interval_mean(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """The device's data-driven interval mean over on-time landed samples, as a stream."""
+    out, chk = table_path(spark, "stream_intervals"), table_path(spark, "checkpoints/stream_intervals")
+    control = table_path(spark, "control/stream_intervals")
+
+    def build():
+        s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)
+        return jobs.interval_mean_query(s, out, chk, period_s)
+
+    _run_to_end(spark, build, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
+    return spark.read.parquet(out).select("sensor_id", "sample_id", "opened_at", "ts", "value", "n")
+
+
+# Reference SQL (DuckDB) for the final results of the streaming jobs.
+from luxlake.plans.documents import GLOBAL_OUTLIER_BOUND_SQL  # noqa: E402
+from luxlake.plans.messages import READING_DOCUMENTS_SQL  # noqa: E402
+from luxlake.plans.samples import DEDUPE_SAMPLES_SQL  # noqa: E402
+
+SUBSCRIBE_TOPIC_SQL = "SELECT message_id, value, published_at FROM messages WHERE topic = 'fleet/light'"
+
+INGEST_MESSAGES_MIRRORED_SQL = READING_DOCUMENTS_SQL
+
+STREAM_CLEAN_READINGS_SQL = rf"""
+SELECT message_id, lat, lng, f AS flux, URI AS sensor_id, t AS ts
+FROM (SELECT *,
+        CASE WHEN regexp_matches(trim(flux, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+             THEN TRY_CAST(trim(flux, ' \t\n\r') AS DOUBLE) END AS f,
+        CASE WHEN regexp_matches(timestamp, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}$')
+             THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS t
+      FROM ({READING_DOCUMENTS_SQL}))
+WHERE lat IS NOT NULL AND lng IS NOT NULL AND URI IS NOT NULL AND flux IS NOT NULL AND timestamp IS NOT NULL
+  AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND f IS NOT NULL AND isfinite(f) AND t IS NOT NULL
+"""
+
+STREAM_OUTLIER_FILTER_SQL = rf"""
+SELECT message_id, URI AS sensor_id, f AS flux
+FROM (SELECT *, CASE WHEN regexp_matches(trim(flux, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                     THEN TRY_CAST(trim(flux, ' \t\n\r') AS DOUBLE) END AS f
+      FROM ({READING_DOCUMENTS_SQL}))
+WHERE f IS NOT NULL AND isfinite(f)
+  AND ((SELECT bound FROM ({GLOBAL_OUTLIER_BOUND_SQL})) IS NULL OR f < (SELECT bound FROM ({GLOBAL_OUTLIER_BOUND_SQL})))
+"""
+
+STREAM_SENSOR_FLUX_STATS_SQL = f"""
+SELECT sensor_id, count(*) AS n, avg(reading) AS mean, stddev_samp(reading) AS sd, min(reading) AS min,
+       max(reading) AS max
+FROM ({DEDUPE_SAMPLES_SQL}) WHERE reading IS NOT NULL GROUP BY 1
+"""
+
+STREAM_TUMBLING_DOWNSAMPLE_SQL = f"""
+SELECT sensor_id, to_timestamp(floor(epoch_us(ts) / 30000000) * 30) AS window_start,
+       CAST(floor(sum(reading) / count(*)) AS BIGINT) AS value, count(*) AS n
+FROM ({DEDUPE_SAMPLES_SQL})
+WHERE reading IS NOT NULL AND epoch_us(arrived_at) - epoch_us(ts) <= 600000000
+GROUP BY 1, 2
+"""
