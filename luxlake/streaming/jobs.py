@@ -161,8 +161,14 @@ def outlier_filter_query(messages: DataFrame, bound, out: str, checkpoint: str,
 # ---------------------------------------------------------------- samples
 
 def sensor_stats(samples: DataFrame) -> DataFrame:
-    """Running per-sensor reading statistics over samples counted once per sample_id."""
-    s = samples.where(F.col("reading").isNotNull()).dropDuplicates(["sample_id"])
+    """Running per-sensor reading statistics; a sample counts once, by its first landing.
+
+    Deduplication runs before NULL readings are skipped, so a sample whose
+    first landing has no reading does not count.  No landing is too late
+    here, so the seen sample ids stay in the state store (use the RocksDB
+    provider for large fleets).
+    """
+    s = samples.dropDuplicates(["sample_id"]).where(F.col("reading").isNotNull())
     return s.groupBy("sensor_id").agg(
         F.count("*").alias("n"), F.avg("reading").alias("mean"), F.stddev_samp("reading").alias("sd"),
         F.min("reading").alias("min"), F.max("reading").alias("max"))
@@ -181,17 +187,31 @@ def not_late(samples: DataFrame, lateness_s: int = LATENESS_SECONDS) -> F.Column
     return F.unix_micros("arrived_at") - F.unix_micros("ts") <= F.lit(lateness_s * MICROS)
 
 
-def tumbling_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
-                    lateness_s: int = LATENESS_SECONDS) -> DataFrame:
-    """Clock-aligned floored mean per sensor and window, emitted once each window is final.
+def earliest_landings(samples: DataFrame, lateness: str = LATENESS,
+                      lateness_s: int = LATENESS_SECONDS) -> DataFrame:
+    """On-time samples, each represented by its earliest landing, NULL readings skipped.
 
-    Late samples are dropped before deduplication, so each sample's
-    lateness is judged by its earliest landing.  Samples land in order and
-    on-time samples are at most ``lateness`` old, so a watermark on ``ts``
-    with that delay never drops an on-time sample.
+    Lateness is a property of each landing (landed more than ``lateness``
+    after ts), so late landings are dropped first; a later copy of a sample
+    is never on time when its first landing was not.  The earliest landing
+    per (sample_id, ts) is then chosen by a streaming aggregation that the
+    watermark finalises, and only then are NULL readings skipped, so a
+    sample whose first landing has no reading does not count.  Samples land
+    in order and on-time samples are at most ``lateness`` old, so a
+    watermark on ``ts`` with that delay never drops an on-time sample.
     """
     s = samples.withWatermark("ts", lateness).where(real_rows("ts"))
-    s = s.where(F.col("reading").isNotNull() & not_late(s, lateness_s)).dropDuplicatesWithinWatermark(["sample_id"])
+    s = s.where(not_late(s, lateness_s))
+    first = s.groupBy("sample_id", "ts").agg(
+        F.min_by(F.struct("sensor_id", "reading", "arrived_at"), F.col("arrived_at")).alias("_r"))
+    return (first.select("sample_id", "ts", "_r.sensor_id", "_r.reading", "_r.arrived_at")
+                 .where(F.col("reading").isNotNull()))
+
+
+def tumbling_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
+                    lateness_s: int = LATENESS_SECONDS) -> DataFrame:
+    """Clock-aligned floored mean per sensor and window, emitted once each window is final."""
+    s = earliest_landings(samples, lateness, lateness_s)
     agg = s.groupBy("sensor_id", F.window("ts", f"{period_s} seconds").alias("w")).agg(
         F.sum("reading").alias("_s"), F.count("*").alias("n"))
     return agg.select("sensor_id", F.col("w.start").alias("window_start"),
@@ -215,43 +235,53 @@ _INTERVAL_STATE = T.StructType([
     T.StructField("opened_t", T.LongType()), T.StructField("acc_sum", T.LongType()),
     T.StructField("acc_cnt", T.LongType()), T.StructField("pend_t", T.ArrayType(T.LongType())),
     T.StructField("pend_sid", T.ArrayType(T.LongType())), T.StructField("pend_r", T.ArrayType(T.LongType())),
+    T.StructField("pend_a", T.ArrayType(T.LongType())),
 ])
 
 
 def _interval_state_fn(period_us: int):
     """Per-sensor interval machine for ``applyInPandasWithState``.
 
-    Samples wait in state until the watermark (on landing time) passes their
-    ts: no on-time sample can then still come before them.  Final samples
-    are walked in (ts, sample_id) order and closed windows are emitted.
+    On-time landings wait in state until the watermark (on landing time)
+    passes their ts: no on-time sample can then still come before them, and
+    every on-time copy of them has landed.  Each sample is then represented
+    by its earliest landing (skipped when that landing has no reading), the
+    samples are walked in (ts, sample_id) order and closed windows emitted.
     """
+    cols = ["t", "sample_id", "reading", "a"]
+
     def fn(key, batches, state):
         if state.exists:
-            opened, acc_sum, acc_cnt, pt, ps, pr = state.get
+            opened, acc_sum, acc_cnt, pt, ps, pr, pa = state.get
             opened = None if opened is None else int(opened)
-            pend = pd.DataFrame({"t": list(pt), "sample_id": list(ps), "reading": list(pr)})
+            pend = pd.DataFrame({"t": list(pt), "sample_id": list(ps), "reading": list(pr), "a": list(pa)})
         else:
             opened, acc_sum, acc_cnt = None, 0, 0
-            pend = pd.DataFrame({"t": [], "sample_id": [], "reading": []})
-        frames = [pend] + [b[["t", "sample_id", "reading"]] for b in batches]
-        pend = pd.concat(frames, ignore_index=True).astype("int64")
-        pend = pend.drop_duplicates("sample_id").sort_values(["t", "sample_id"], kind="mergesort")
+            pend = pd.DataFrame({c: [] for c in cols})
+        frames = [pend] + [b[cols] for b in batches]
+        pend = pd.concat(frames, ignore_index=True)
+        pend = pend.sort_values(["a"], kind="mergesort").drop_duplicates("sample_id")
+        pend = pend.sort_values(["t", "sample_id"], kind="mergesort")
         wm = state.getCurrentWatermarkMs() * 1000
-        final = pend[pend["t"].to_numpy() < wm]
-        rest = pend[pend["t"].to_numpy() >= wm]
+        t_all = pend["t"].to_numpy(dtype="int64")
+        final = pend[t_all < wm]
+        rest = pend[t_all >= wm]
+        final = final[final["reading"].notna()]
         rows = []
         if len(final):
-            t = final["t"].to_numpy()
-            r = final["reading"].to_numpy()
-            sid = final["sample_id"].to_numpy()
+            t = final["t"].to_numpy(dtype="int64")
+            r = final["reading"].to_numpy(dtype="int64")
+            sid = final["sample_id"].to_numpy(dtype="int64")
             if opened is None:
                 opened, acc_sum, acc_cnt = int(t[0]), 0, 0
             wins, (opened, acc_sum, acc_cnt) = walk_intervals(t, r, sid, period_us, opened, acc_sum, acc_cnt)
             rows = [(key[0], s, o, ct, total // cnt, cnt) for s, o, ct, total, cnt, _ in wins]
-        state.update((opened, int(acc_sum), int(acc_cnt), rest["t"].tolist(),
-                      rest["sample_id"].tolist(), rest["reading"].tolist()))
+        state.update((opened, int(acc_sum), int(acc_cnt),
+                      [int(x) for x in rest["t"]], [int(x) for x in rest["sample_id"]],
+                      [None if pd.isna(x) else int(x) for x in rest["reading"]],
+                      [int(x) for x in rest["a"]]))
         if len(rest):
-            state.setTimeoutTimestamp(int(rest["t"].iloc[0]) // 1000 + 1)
+            state.setTimeoutTimestamp(int(rest["t"].min()) // 1000 + 1)
         yield pd.DataFrame(rows, columns=[f.name for f in _INTERVAL_OUT.fields])
     return fn
 
@@ -260,9 +290,9 @@ def interval_mean_stream(samples: DataFrame, period_s: int = 30, lateness: str =
                          lateness_s: int = LATENESS_SECONDS) -> DataFrame:
     """Streaming data-driven interval mean over on-time samples, per sensor."""
     s = samples.withWatermark("arrived_at", lateness).where(real_rows("arrived_at"))
-    s = (s.where(F.col("reading").isNotNull() & not_late(s, lateness_s))
-          .dropDuplicatesWithinWatermark(["sample_id"])
-          .select("sensor_id", "sample_id", F.unix_micros("ts").alias("t"), "reading", "arrived_at"))
+    s = (s.where(not_late(s, lateness_s))
+          .select("sensor_id", "sample_id", F.unix_micros("ts").alias("t"), "reading",
+                  F.unix_micros("arrived_at").alias("a"), "arrived_at"))
     out = s.groupBy("sensor_id").applyInPandasWithState(
         _interval_state_fn(period_s * MICROS), _INTERVAL_OUT, _INTERVAL_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
