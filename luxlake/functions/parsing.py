@@ -72,9 +72,16 @@ def second_of_day(ts) -> Column:
     return (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("int")
 
 
-def format_wallclock(ts) -> Column:
-    """A timestamp as zero-padded ``yyyy-MM-dd HH:mm:ss`` text, fraction dropped."""
-    return F.date_format(_col(ts), WALLCLOCK_FORMAT)
+def format_wallclock(ts, tz: str = "UTC") -> Column:
+    """A timestamp as zero-padded ``yyyy-MM-dd HH:mm:ss`` wall-clock text in ``tz``.
+
+    The fraction of a second is dropped, never rounded up.  Jobs run in a
+    UTC session, where the default needs no conversion.
+    """
+    t = _col(ts)
+    if tz != "UTC":
+        t = F.from_utc_timestamp(t, tz)
+    return F.date_format(t, WALLCLOCK_FORMAT)
 
 
 def date_plus_hours(date, hours) -> Column:

@@ -213,3 +213,24 @@ FROM (SELECT *,
              THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS t
       FROM doc_store)
 """
+
+
+SENSOR_DAILY_SUMMARY_SQL = f"""
+SELECT d.URI AS sensor_id, CAST(m.ts AS DATE) AS day, count(*) AS n, avg(m.flux) AS mean,
+       min(m.flux) AS min, max(m.flux) AS max
+FROM ({MODEL_INPUTS_SQL}) m JOIN doc_store d ON m._id = d._id
+WHERE d.URI IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sensor_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC day: count, mean, min and max light of the typed model rows.
+
+    A fleet health view: a sensor whose daily count drops or whose level
+    shifts stands out without reading the raw documents.
+    """
+    rows = cleaning.model_inputs(_documents(spark, data_dir), keep=("URI",))
+    rows = rows.where(F.col("URI").isNotNull()).withColumnRenamed("URI", "sensor_id")
+    return (rows.groupBy("sensor_id", F.to_date("ts").alias("day"))
+                .agg(F.count("*").alias("n"), F.avg("flux").alias("mean"),
+                     F.min("flux").alias("min"), F.max("flux").alias("max")))

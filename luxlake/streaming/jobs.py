@@ -9,6 +9,7 @@ repairs its own output instead of duplicating it.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,15 +161,46 @@ def outlier_filter_query(messages: DataFrame, bound, out: str, checkpoint: str,
 
 # ---------------------------------------------------------------- samples
 
+_LANDING = T.StructType([
+    T.StructField("sensor_id", T.LongType()), T.StructField("sample_id", T.LongType()),
+    T.StructField("reading", T.LongType()),
+])
+
+
+def _first_landings(key, batches, state):
+    """Emit each sample's earliest landing once, for one (sensor, day) group.
+
+    Every landing of a sample carries the same ts, so all of them meet in
+    the same group; the ids already emitted stay in the group's state.
+    """
+    seen = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.sort_values("arrived_at", kind="mergesort").drop_duplicates("sample_id")
+    pdf = pdf[~np.isin(pdf["sample_id"].to_numpy(dtype=np.int64), seen)]
+    if len(pdf):
+        state.update((np.union1d(seen, pdf["sample_id"].to_numpy(dtype=np.int64)).tolist(),))
+    yield pdf[["sensor_id", "sample_id", "reading"]]
+
+
+def first_landings(samples: DataFrame) -> DataFrame:
+    """Each sample's earliest landing exactly once, whatever the batch boundaries or file order.
+
+    Grouping by (sensor, day of ts) keeps each state update vectorised over
+    a day of one sensor's samples instead of one Python call per sample.
+    """
+    keyed = samples.withColumn("_day", F.to_date("ts"))
+    return keyed.groupBy("sensor_id", "_day").applyInPandasWithState(
+        _first_landings, _LANDING, "seen array<bigint>", "append", GroupStateTimeout.NoTimeout)
+
+
 def sensor_stats(samples: DataFrame) -> DataFrame:
-    """Running per-sensor reading statistics; a sample counts once, by its first landing.
+    """Running per-sensor reading statistics; a sample counts once, by its earliest landing.
 
-    Deduplication runs before NULL readings are skipped, so a sample whose
-    first landing has no reading does not count.  No landing is too late
-    here, so the seen sample ids stay in the state store (use the RocksDB
-    provider for large fleets).
+    A sample whose earliest landing has no reading does not count.  No
+    landing is too late here, so the ids seen per sensor and day stay in
+    state (use the RocksDB state store provider for large fleets).
     """
-    s = samples.dropDuplicates(["sample_id"]).where(F.col("reading").isNotNull())
+    s = first_landings(samples).where(F.col("reading").isNotNull())
     return s.groupBy("sensor_id").agg(
         F.count("*").alias("n"), F.avg("reading").alias("mean"), F.stddev_samp("reading").alias("sd"),
         F.min("reading").alias("min"), F.max("reading").alias("max"))
