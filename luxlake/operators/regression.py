@@ -13,8 +13,9 @@ Supported fits:
   order; one with no variance, or that is a linear combination of the
   intercept and earlier kept features, gets weight 0);
 * ridge and lasso on features scaled by their sample sd, solved exactly;
-* the early-stopped full-batch gradient descent the original scripts used,
-  reproduced step by step (plain, ridge and lasso updates).
+* early-stopped full-batch gradient descent (plain, ridge and lasso
+  updates), computed step by step from the same moments, so models
+  produced that way can be reproduced exactly.
 
 Metrics are computed in a second pass over the rows with the models joined
 back, so a perfect fit reports exactly zero error.
@@ -40,7 +41,7 @@ ELIMINATION_ORDER = ("sod", "lat", "lng")
 # combination of the intercept and earlier kept features.
 RANK_TOLERANCE = 1e-10
 
-# Settings of the original gradient-descent fits.
+# Settings of the early-stopped gradient-descent fits.
 GD_ITERATIONS = 1000
 GD_STEP = 1e-7
 GD_PENALISED_STEP = 1e-8

@@ -84,19 +84,25 @@ def slot_feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.feature_scales(_slot_rows(spark, data_dir), FEATURES, ("slot",))
 
 
-def reference_slot_regression_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-slot models as the original early-stopped gradient descent yields them."""
+def early_stopped_slot_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-slot models fitted by early-stopped gradient descent, with in-sample r2 and rmse.
+
+    Step size 1e-7/sqrt(i), at most 1000 steps, stopping once a step moves
+    the weights by less than 0.001 of their norm: the way the deployed
+    models were produced, so their outputs can be reproduced and compared
+    with the converged fit.
+    """
     return regression.fit_gradient_descent(_slot_rows(spark, data_dir), update="plain")
 
 
-def reference_slot_ridge_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original dormant ridge fit per slot, by its early-stopped gradient descent."""
+def early_stopped_slot_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-slot ridge models by early-stopped gradient descent (step 1e-8/sqrt(i), L2 0.01)."""
     return regression.fit_gradient_descent(_slot_rows(spark, data_dir), update="ridge",
                                            with_fit=False)
 
 
-def reference_slot_lasso_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original dormant lasso fit per slot, by its early-stopped gradient descent."""
+def early_stopped_slot_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-slot lasso models by early-stopped proximal gradient descent (step 1e-8/sqrt(i), L1 0.01)."""
     return regression.fit_gradient_descent(_slot_rows(spark, data_dir), update="lasso",
                                            with_fit=False)
 

@@ -37,7 +37,7 @@ def _stored_docs(spark):
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
-def test_clean_readings_fixture(spark):
+def test_clean_readings_example_samples(spark):
     clean = cleaning.clean_readings(_export_docs(spark))
     assert sorted(r.id for r in clean.collect()) == ["d1", "d2", "d6"]
     assert sorted(r.sensor_id for r in clean.collect()) == [2, 3, 4]

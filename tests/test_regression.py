@@ -14,7 +14,7 @@ def _rows(spark):
     return assign_slots(df)
 
 
-def test_slot_ols_fixture(spark):
+def test_slot_ols_example_samples(spark):
     rows = _rows(spark)
     models = R.fit_ols(rows)
     metrics = R.evaluate(R.predict(rows, models))
@@ -31,7 +31,7 @@ def test_slot_ols_fixture(spark):
     assert scored.first().prediction is None
 
 
-def test_gradient_descent_fixture(spark):
+def test_gradient_descent_example_samples(spark):
     rows = _rows(spark).where("slot = 0")
     gd = R.fit_gradient_descent(rows).first()
     assert gd.steps == 2

@@ -13,8 +13,9 @@ from luxlake.streaming.sources import (ensure_control_folder, mark_end_of_input,
                                        with_end_marker)
 
 
-def _chunk_files(src: str, folder: str, parts: int, order_by: str | None = None):
-    """Copy a table into ``parts`` files with increasing file times, in landing order.
+def _chunk_files(src: str, folder: str, parts: int, order_by: str | None = None, first: int = 0,
+                 last: int | None = None):
+    """Copy chunks ``first`` to ``last`` of a table into files with increasing file times.
 
     A stream sees rows in the order they land; the odd table is shuffled, so
     it is replayed sorted by ``order_by`` (its landing time).
@@ -24,23 +25,10 @@ def _chunk_files(src: str, folder: str, parts: int, order_by: str | None = None)
         table = table.sort_by([(order_by, "ascending")])
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
-    paths = []
-    for i in range(parts):
+    for i in range(first, parts if last is None else last):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
         os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
-        paths.append(path)
-    return paths
-
-
-def _hide_after(paths, k, hidden):
-    os.makedirs(hidden, exist_ok=True)
-    moved = []
-    for p in paths[k:]:
-        target = os.path.join(hidden, os.path.basename(p))
-        os.replace(p, target)
-        moved.append((target, p))
-    return moved
 
 
 def _on_time_batch(spark, src):
@@ -53,8 +41,7 @@ def test_stream_equals_batch_across_restart(spark, odd_dir, kind):
     src = f"{odd_dir}/light_samples.parquet"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     data, control = f"{work}/data", f"{work}/control"
-    paths = _chunk_files(src, data, 6, order_by="arrived_at")
-    moved = _hide_after(paths, 3, f"{work}/later")
+    _chunk_files(src, data, 6, order_by="arrived_at", last=3)
     ensure_control_folder(spark, control, LIGHT_SAMPLES)
     out, chk = f"{work}/out", f"{work}/chk"
 
@@ -67,8 +54,7 @@ def test_stream_equals_batch_across_restart(spark, odd_dir, kind):
 
     first = run()
     assert len([p for p in first.recentProgress if p["numInputRows"] > 0]) >= 3
-    for target, original in moved:
-        os.replace(target, original)
+    _chunk_files(src, data, 6, order_by="arrived_at", first=3)
     run()
     mark_end_of_input(spark, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
     run()
