@@ -65,7 +65,10 @@ def repair_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     primary = load(spark, data_dir, "doc_store")
     backup = load(spark, data_dir, "doc_backup")
-    win = winners(primary, backup)
+    # The winners are computed once and stored; both patches read them back.
+    winners_path = table_path(spark, "mirror_winners")
+    write_table(winners(primary, backup), winners_path)
+    win = spark.read.parquet(winners_path)
     for name, target in (("primary_repaired", primary), ("backup_repaired", backup)):
         patch = patch_for(target, win)
         cols = target.columns

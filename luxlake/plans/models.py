@@ -36,19 +36,32 @@ def fit_slot_models(rows: DataFrame) -> DataFrame:
                           "r2", "rmse"))
 
 
+def store_slot_models(spark: SparkSession, data_dir: str) -> str:
+    """Fit the per-slot models and write the ``slot_models`` table; returns its path.
+
+    One pass over the documents: the moments aggregation and the small
+    per-slot solve.  A rerun in the same session replaces the table.
+    """
+    path = table_path(spark, "slot_models")
+    write_table(regression.fit_ols(_slot_rows(spark, data_dir), "flux", FEATURES, ("slot",)), path)
+    return path
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The stored models table."""
+    return spark.read.parquet(path)
+
+
 def slot_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, store and evaluate one least-squares light model per quarter-hour slot.
 
     Writes the ``slot_models`` table (slot, n, slopes, intercept), replaced on
-    rerun, and the ``slot_metrics`` table (slot, n, r2, rmse).  Returns the
-    stored models with their metrics.
+    rerun, and the ``slot_metrics`` table (slot, n, r2, rmse) computed by
+    scoring the training rows with the stored models.  Two passes over the
+    documents in all.  Returns the stored models with their metrics.
     """
-    fitted = fit_slot_models(_slot_rows(spark, data_dir))
-    models_path = table_path(spark, "slot_models")
+    stored = load_models(spark, store_slot_models(spark, data_dir))
     metrics_path = table_path(spark, "slot_metrics")
-    write_table(fitted.select("slot", "n", "slope_lat", "slope_lng", "slope_sod", "intercept"),
-                models_path)
-    stored = spark.read.parquet(models_path)
     metrics = regression.evaluate(regression.predict(_slot_rows(spark, data_dir), stored))
     write_table(metrics.select("slot", "n", "r2", "rmse"), metrics_path)
     return (stored.join(spark.read.parquet(metrics_path).select("slot", "r2", "rmse"), "slot")
@@ -56,14 +69,8 @@ def slot_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           "r2", "rmse"))
 
 
-def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """The stored models table."""
-    return spark.read.parquet(path)
-
-
 def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    slot_regression_job(spark, data_dir)
-    return load_models(spark, table_path(spark, "slot_models"))
+    return load_models(spark, store_slot_models(spark, data_dir))
 
 
 def slot_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +192,8 @@ def global_flux_model(spark: SparkSession, data_dir: str, seed: int = 1234) -> D
     write_table(stored, path)
     model = spark.read.parquet(path).withColumn("_all", F.lit(1))
     scored = regression.predict(rows.withColumn("_all", F.lit(1)), model, by=("_all",))
-    both = scored.unionByName(scored.withColumn("split", F.lit("all")))
+    # Each scored row counts in its own split and in 'all', from one pass.
+    both = scored.withColumn("split", F.explode(F.array(F.col("split"), F.lit("all"))))
     ev = regression.evaluate(both, ("split",))
     return ev.select("split", "n", "mse", "rmse", "r2")
 
