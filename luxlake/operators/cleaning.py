@@ -137,13 +137,19 @@ def outlier_bound_report(docs: DataFrame, k: float = 4.0) -> DataFrame:
             .select("n", "mean", "sd", "bound", "kept"))
 
 
-def model_inputs(docs: DataFrame, keep=()) -> DataFrame:
+def model_inputs(docs: DataFrame, keep=(), strict: bool = False) -> DataFrame:
     """Typed model rows (_id, flux, lat, lng, ts, sod) from documents with usable fields.
 
     lat and lng are used as stored (no range check); outliers are kept.
     ``keep`` names extra document columns to carry along (such as URI).
+    With ``strict`` a bad number or time fails the job instead of dropping
+    the row (ANSI casts).
     """
-    parsed = with_parsed_fields(docs)
+    if strict:
+        parsed = (docs.withColumn("_flux", parse_flux("flux", strict=True))
+                      .withColumn("_ts", parse_wallclock("timestamp", strict=True)))
+    else:
+        parsed = with_parsed_fields(docs)
     return (parsed
             .where(F.col("_flux").isNotNull() & F.col("_ts").isNotNull()
                    & F.col("lat").isNotNull() & F.col("lng").isNotNull())

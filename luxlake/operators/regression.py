@@ -435,6 +435,18 @@ def fit_gradient_descent(df: DataFrame, label: str = "flux", features=FEATURES,
     return result
 
 
+def training_frame(df: DataFrame, label: str = "flux", features=FEATURES) -> DataFrame:
+    """Rows as (label, features vector) for ``pyspark.ml`` estimators.
+
+    Label and features stay in one row, so nothing is zipped back together;
+    features are addressed by name, in the order given.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features",
+                                handleInvalid="skip").transform(df)
+    return assembled.select(F.col(label).alias("label"), "features")
+
+
 # ---------------------------------------------------------------- splits
 
 def split_fraction(key, seed: int):

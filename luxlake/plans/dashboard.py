@@ -142,6 +142,35 @@ def partition_readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path).groupBy("sensor_id").agg(F.count("*").alias("rows"))
 
 
+def filter_sensors(df: DataFrame, ids) -> DataFrame:
+    """Readings of the chosen sensors: ``None`` keeps all, an empty choice keeps none."""
+    if ids is None:
+        return df
+    if not ids:
+        return df.limit(0)
+    return df.where(F.col("sensor_id").isin(list(ids)))
+
+
+def filter_time_range(df: DataFrame, start, end, ts: str = "ts") -> DataFrame:
+    """Rows strictly between ``start`` and ``end`` (Columns or timestamp literals)."""
+    lo = start if isinstance(start, F.Column) else F.lit(start)
+    hi = end if isinstance(end, F.Column) else F.lit(end)
+    return df.where((F.col(ts) > lo) & (F.col(ts) < hi))
+
+
+def explore_selection(readings: DataFrame, sensors, date_from, date_to, hour_from: int, hour_to: int,
+                      yscale: str | None = None) -> DataFrame:
+    """One dashboard selection: chosen sensors, one continuous span, chart y value.
+
+    The span runs from ``date_from + hour_from`` to ``date_to + hour_to``
+    hours, both excluded; it is not a daily hour filter.
+    """
+    lo = date_plus_hours(F.lit(date_from).cast("date"), F.lit(hour_from))
+    hi = date_plus_hours(F.lit(date_to).cast("date"), F.lit(hour_to))
+    chosen = filter_time_range(filter_sensors(readings, sensors), lo, hi)
+    return chosen.select("id", "sensor_id", "ts", "flux", scale_flux("flux", F.lit(yscale)).alias("y"))
+
+
 def explore(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer dashboard selections: one row per (request, reading) shown.
 

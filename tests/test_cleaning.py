@@ -85,3 +85,23 @@ def test_explore_continuous_range(spark):
     got = sorted((r.request_id, r.id, r.y) for r in explore(readings, requests).collect())
     assert got == [(1, "b", 2.0), (1, "c", 2.0), (1, "f", 2.0),
                    (2, "b", 4.0), (2, "c", 4.0), (2, "e", 4.0), (2, "f", 4.0)]
+
+
+def test_explore_selection_and_filters(spark):
+    from luxlake.plans.dashboard import explore_selection, filter_sensors
+    readings = spark.createDataFrame(
+        [("a", 1, "2016-04-20 06:00:00", 4.0), ("b", 1, "2016-04-20 06:00:01", 4.0),
+         ("c", 1, "2016-04-20 23:00:00", 0.0), ("d", 1, "2016-04-21 18:00:00", 4.0), ("e", 2, "2016-04-20 12:00:00", 8.0)],
+        "id string, sensor_id long, ts string, flux double").withColumn("ts", F.to_timestamp("ts"))
+    got = sorted((r.id, r.y) for r in explore_selection(readings, [1], "2016-04-20", "2016-04-21", 6, 18, "log2").collect())
+    assert got == [("b", 2.0), ("c", None)]
+    assert filter_sensors(readings, []).count() == 0
+    assert filter_sensors(readings, None).count() == 5
+    assert sorted(r.id for r in explore_selection(readings, None, "2016-04-20", "2016-04-21", 6, 18).collect()) == ["b", "c", "e"]
+
+
+def test_strict_model_inputs_raises_on_bad_text(spark):
+    ok = _stored_docs(spark).where("_id in ('d1', 'd6')")
+    assert cleaning.model_inputs(ok, strict=True).count() == 2
+    with pytest.raises(Exception):
+        cleaning.model_inputs(_stored_docs(spark).where("_id = 'd3'"), strict=True).collect()

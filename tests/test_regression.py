@@ -96,3 +96,12 @@ def test_split_is_stable_and_complete(spark):
     assert ja != {r._id: r.split for r in c.collect()}
     n_test = sum(v == "test" for v in ja.values())
     assert abs(n_test - 1000) <= 5 * (0.16 * 5000) ** 0.5 + 1
+
+
+def test_training_frame_feeds_pyspark_ml(spark):
+    from pyspark.ml.regression import LinearRegression
+    rows = _rows(spark).where("slot = 0")
+    frame = R.training_frame(rows, "flux", ("sod",))
+    assert frame.columns == ["label", "features"]
+    model = LinearRegression(regParam=0.0).fit(frame)
+    assert model.coefficients[0] == pytest.approx(2.0) and model.intercept == pytest.approx(10.0)
