@@ -19,10 +19,14 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     writer.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table has been written at ``path``."""
+def table_exists(spark: SparkSession, path: str, schema=None) -> bool:
+    """True when a table has been written at ``path``.
+
+    With a ``schema`` nothing is inferred, so the check only lists the folder.
+    """
     try:
-        spark.read.parquet(path).schema
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        reader.parquet(path)
         return True
     except AnalysisException:
         return False
@@ -30,7 +34,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_by=()) -> DataFrame:
     """Open the table at ``path``, creating it empty with ``schema`` when absent."""
-    if not table_exists(spark, path):
+    if not table_exists(spark, path, schema):
         write_table(spark.createDataFrame([], schema), path, partition_by, mode="overwrite")
     return spark.read.schema(schema).parquet(path)
 

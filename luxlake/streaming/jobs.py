@@ -73,39 +73,52 @@ def _stored_before(spark, table: str, schema, batch_id: int, key: str) -> DataFr
             .where(F.col("batch_id") < batch_id).select(key))
 
 
+def ensure_mirror_tables(spark, primary: str, backup: str, quarantine: str) -> None:
+    """Create the primary, backup and quarantine tables when absent."""
+    for table, schema in ((primary, DOCUMENT_SCHEMA), (backup, DOCUMENT_SCHEMA),
+                          (quarantine, QUARANTINE_SCHEMA)):
+        ensure_table(spark, table, schema, partition_by=("batch_id",))
+
+
 def mirrored_ingest_batch(primary: str, backup: str, quarantine: str):
     """The ``foreachBatch`` writer of mirrored ingestion.
 
-    For each micro-batch of reading-topic messages: quarantine payloads that
-    are not JSON objects; decode the rest into one document per message_id
+    For each micro-batch of reading-topic messages, decoded once: quarantine
+    payloads that are not JSON objects; keep one document per message_id
     not already stored; write them to the primary and then the backup; and
-    confirm every document of the batch exists in both tables.
+    confirm, in one job, that every document of the batch exists in both.
+    A replayed batch overwrites its own partitions, so it neither loses
+    nor duplicates documents.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for table, schema in ((primary, DOCUMENT_SCHEMA), (backup, DOCUMENT_SCHEMA),
-                              (quarantine, QUARANTINE_SCHEMA)):
-            ensure_table(spark, table, schema, partition_by=("batch_id",))
-        batch = batch.persist()
-        _write_batch(msg.quarantined(batch).dropDuplicates(["message_id", "value"]), quarantine, batch_id)
-        docs = msg.to_documents(batch).dropDuplicates(["message_id"])
+        ensure_mirror_tables(spark, primary, backup, quarantine)
+        dec = msg.decoded(batch, with_problem=True).persist()
+        _write_batch(dec.where(F.col("problem").isNotNull())
+                        .select("message_id", "value", F.col("problem").alias("reason"))
+                        .dropDuplicates(["message_id", "value"]), quarantine, batch_id)
+        docs = msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
         new = docs.join(_stored_before(spark, primary, DOCUMENT_SCHEMA, batch_id, "message_id"),
                         "message_id", "left_anti").persist()
         for table in (primary, backup):
             _write_batch(new, table, batch_id)
-        for table in (primary, backup):
-            stored = spark.read.schema(DOCUMENT_SCHEMA).parquet(table).where(F.col("batch_id") == batch_id)
-            missing = new.join(stored.select("_id"), "_id", "left_anti").count()
-            if missing:
-                raise RuntimeError(f"{missing} documents of batch {batch_id} missing from {table}")
+
+        def stored(table):
+            return (spark.read.schema(DOCUMENT_SCHEMA).parquet(table)
+                    .where(F.col("batch_id") == batch_id).select("_id").withColumn(table, F.lit(True)))
+        check = new.select("_id").join(stored(primary), "_id", "left").join(stored(backup), "_id", "left")
+        missing = check.where(F.col(primary).isNull() | F.col(backup).isNull()).count()
+        if missing:
+            raise RuntimeError(f"{missing} documents of batch {batch_id} are missing from a mirror")
         new.unpersist()
-        batch.unpersist()
+        dec.unpersist()
     return write
 
 
 def ingest_mirrored_query(messages: DataFrame, primary: str, backup: str, quarantine: str,
                           checkpoint: str, available_now: bool = True):
     """Consume the reading topic and store each message once in both document tables."""
+    ensure_mirror_tables(messages.sparkSession, primary, backup, quarantine)
     stream = msg.on_topic(messages).select("message_id", "topic", "value", "published_at")
     return _start(stream.writeStream.foreachBatch(mirrored_ingest_batch(primary, backup, quarantine)),
                   checkpoint, available_now)
