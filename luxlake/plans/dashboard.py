@@ -197,8 +197,14 @@ def explore(readings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def dashboard_explore_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard selection answered from the clean readings table."""
-    return explore(_clean(spark, data_dir), load(spark, data_dir, "view_requests"))
+    """Every dashboard selection answered from the stored clean readings table.
+
+    The export is cleaned once (outlier bound over all readings, before any
+    selection) and stored; both join branches of :func:`explore` then read
+    the stored table instead of cleaning again.
+    """
+    readings = clean_dashboard_readings(spark, data_dir)
+    return explore(readings, load(spark, data_dir, "view_requests"))
 
 
 UNNEST_BULK_EXPORT_SQL = """
