@@ -25,7 +25,7 @@ from luxlake.functions import integral_number, numeric_text, parse_flux, parse_w
 REQUIRED_FIELDS = ("_id", "_rev", "lat", "lng", "flux", "URI", "timestamp")
 
 
-def complete(df: DataFrame, cols=REQUIRED_FIELDS) -> Column:
+def complete(cols=REQUIRED_FIELDS) -> Column:
     """True when every column in ``cols`` is non-NULL."""
     cond = F.lit(True)
     for c in cols:
@@ -110,7 +110,7 @@ def document_checks(docs: DataFrame) -> DataFrame:
     """Stored documents with parsed ``_flux``, ``_ts`` and rule reason ``_reason`` (1-4)."""
     parsed = with_parsed_fields(docs)
     return parsed.withColumn(
-        "_reason", rejection_reason(F.col("lat"), F.col("lng"), complete(parsed)))
+        "_reason", rejection_reason(F.col("lat"), F.col("lng"), complete()))
 
 
 def quarantine_documents(docs: DataFrame, k: float = 4.0) -> DataFrame:
@@ -185,7 +185,7 @@ def legacy_positions(docs: DataFrame, devices: DataFrame, legacy_layout: str = "
 def export_checks(docs: DataFrame) -> DataFrame:
     """Export documents with typed position and rule reason ``_reason`` (1-4)."""
     typed = with_parsed_fields(typed_export_documents(docs))
-    required_ok = complete(typed) & F.col("_lat").isNotNull() & F.col("_lng").isNotNull() \
+    required_ok = complete() & F.col("_lat").isNotNull() & F.col("_lng").isNotNull() \
         & F.col("_uri").isNotNull()
     return typed.withColumn("_reason", rejection_reason(F.col("_lat"), F.col("_lng"), required_ok))
 

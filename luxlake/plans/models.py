@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from luxlake.operators import cleaning, regression, slots
 from luxlake.plans._common import load
+from luxlake.plans.documents import MODEL_INPUTS_SQL
 from luxlake.session import table_path
 from luxlake.sources.sinks import write_table
 
@@ -199,7 +200,6 @@ def global_flux_model(spark: SparkSession, data_dir: str, seed: int = 1234) -> D
 
 
 # Reference SQL (DuckDB) for the single-feature lines and the feature scales.
-from luxlake.plans.documents import MODEL_INPUTS_SQL  # noqa: E402
 
 _SLOT_ROWS_SQL = f"""
 SELECT m.*, d.URI AS sensor_id, CAST(floor(sod / 900) AS INTEGER) AS slot

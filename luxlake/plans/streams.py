@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from luxlake.operators import cleaning
 from luxlake.plans._common import load
+from luxlake.plans.documents import GLOBAL_OUTLIER_BOUND_SQL
+from luxlake.plans.messages import READING_DOCUMENTS_SQL
+from luxlake.plans.samples import DEDUPE_SAMPLES_SQL
 from luxlake.session import table_path, use_utc
 from luxlake.sources.schemas import LIGHT_SAMPLES, MESSAGES
 from luxlake.streaming import jobs
@@ -110,9 +113,6 @@ def stream_interval_mean(spark: SparkSession, data_dir: str, period_s: int = 30)
 
 
 # Reference SQL (DuckDB) for the final results of the streaming jobs.
-from luxlake.plans.documents import GLOBAL_OUTLIER_BOUND_SQL  # noqa: E402
-from luxlake.plans.messages import READING_DOCUMENTS_SQL  # noqa: E402
-from luxlake.plans.samples import DEDUPE_SAMPLES_SQL  # noqa: E402
 
 SUBSCRIBE_TOPIC_SQL = "SELECT message_id, value, published_at FROM messages WHERE topic = 'fleet/light'"
 

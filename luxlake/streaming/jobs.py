@@ -125,7 +125,7 @@ def ingest_mirrored_query(messages: DataFrame, primary: str, backup: str, quaran
 
 
 def _keep_reading() -> F.Column:
-    req = cleaning.complete(None, ("lat", "lng", "URI", "flux", "timestamp"))
+    req = cleaning.complete(("lat", "lng", "URI", "flux", "timestamp"))
     return req & cleaning.valid_coordinates("lat", "lng") & F.col("_flux").isNotNull() & F.col("_ts").isNotNull()
 
 
