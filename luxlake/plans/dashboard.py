@@ -90,7 +90,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_dashboard_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest and clean the export into the stored ``readings`` table and return it."""
-    path = table_path(spark, "readings")
+    path = table_path(spark, "readings", data_dir)
     write_table(_clean(spark, data_dir), path)
     return spark.read.parquet(path)
 
@@ -137,7 +137,7 @@ def partition_readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFram
 
     A reader filtering on one sensor_id touches only that sensor's folder.
     """
-    path = table_path(spark, "readings_by_sensor")
+    path = table_path(spark, "readings_by_sensor", data_dir)
     write_table(_clean(spark, data_dir).repartition("sensor_id"), path, partition_by=("sensor_id",))
     return spark.read.parquet(path).groupBy("sensor_id").agg(F.count("*").alias("rows"))
 

@@ -88,7 +88,7 @@ def quarantine_invalid_documents(spark: SparkSession, data_dir: str) -> DataFram
     The rows are also written to the ``document_quarantine`` table.
     """
     rejected = cleaning.quarantine_documents(_documents(spark, data_dir))
-    path = table_path(spark, "document_quarantine")
+    path = table_path(spark, "document_quarantine", data_dir)
     write_table(rejected, path)
     return spark.read.parquet(path)
 

@@ -66,7 +66,7 @@ def repair_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = load(spark, data_dir, "doc_store")
     backup = load(spark, data_dir, "doc_backup")
     # The winners are computed once and stored; both patches read them back.
-    winners_path = table_path(spark, "mirror_winners")
+    winners_path = table_path(spark, "mirror_winners", data_dir)
     write_table(winners(primary, backup), winners_path)
     win = spark.read.parquet(winners_path)
     for name, target in (("primary_repaired", primary), ("backup_repaired", backup)):
@@ -74,7 +74,7 @@ def repair_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
         cols = target.columns
         repaired = (target.join(patch.select("_id"), "_id", "left_anti").select(*cols)
                     .unionByName(patch.select(*cols)))
-        write_table(repaired, table_path(spark, name))
+        write_table(repaired, table_path(spark, name, data_dir))
     return win.select("_id", "_rev", "lat", "lng", "flux", "URI", "timestamp", "xcoor", "ycoor",
                       "source")
 

@@ -43,7 +43,7 @@ def store_slot_models(spark: SparkSession, data_dir: str) -> str:
     One pass over the documents: the moments aggregation and the small
     per-slot solve.  A rerun in the same session replaces the table.
     """
-    path = table_path(spark, "slot_models")
+    path = table_path(spark, "slot_models", data_dir)
     write_table(regression.fit_ols(_slot_rows(spark, data_dir), "flux", FEATURES, ("slot",)), path)
     return path
 
@@ -61,10 +61,15 @@ def slot_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring the training rows with the stored models.  Two passes over the
     documents in all.  Returns the stored models with their metrics.
     """
-    stored = load_models(spark, store_slot_models(spark, data_dir))
-    metrics_path = table_path(spark, "slot_metrics")
-    metrics = regression.evaluate(regression.predict(_slot_rows(spark, data_dir), stored))
+    # The typed rows feed both passes; keep them instead of parsing the documents twice.
+    rows = _slot_rows(spark, data_dir).persist()
+    models_path = table_path(spark, "slot_models", data_dir)
+    write_table(regression.fit_ols(rows, "flux", FEATURES, ("slot",)), models_path)
+    stored = load_models(spark, models_path)
+    metrics_path = table_path(spark, "slot_metrics", data_dir)
+    metrics = regression.evaluate(regression.predict(rows, stored))
     write_table(metrics.select("slot", "n", "r2", "rmse"), metrics_path)
+    rows.unpersist()
     return (stored.join(spark.read.parquet(metrics_path).select("slot", "r2", "rmse"), "slot")
                   .select("slot", "n", "slope_lat", "slope_lng", "slope_sod", "intercept",
                           "r2", "rmse"))
@@ -189,7 +194,7 @@ def global_flux_model(spark: SparkSession, data_dir: str, seed: int = 1234) -> D
         "n", *[F.col(f"scale_{f}") for f in FEATURES],
         *[(F.col(f"slope_{f}") * F.col(f"scale_{f}")).alias(f"weight_{f}") for f in FEATURES],
         *[F.col(f"slope_{f}") for f in FEATURES], "intercept")
-    path = table_path(spark, "global_model")
+    path = table_path(spark, "global_model", data_dir)
     write_table(stored, path)
     model = spark.read.parquet(path).withColumn("_all", F.lit(1))
     scored = regression.predict(rows.withColumn("_all", F.lit(1)), model, by=("_all",))

@@ -39,25 +39,29 @@ def _run(query) -> None:
 
 
 def _run_to_end(spark: SparkSession, build, control: str, schema, time_columns) -> None:
-    """Run a windowed job over everything available, then drain it with the end marker."""
+    """Run a windowed job over a bounded replay and drain it.
+
+    The replayed table is complete, so its end-of-input marker is written
+    before the run: every final window is emitted in the same run.  A live
+    stream is drained later with :func:`mark_end_of_input` and another run.
+    """
     ensure_control_folder(spark, control, schema)
-    _run(build())
     mark_end_of_input(spark, control, schema, time_columns)
     _run(build())
 
 
 def subscribe_topic(spark: SparkSession, data_dir: str, topic: str = "fleet/light") -> DataFrame:
     """Every delivery on one topic, consumed as a stream into the ``subscribed`` table."""
-    out, chk = table_path(spark, "subscribed"), table_path(spark, "checkpoints/subscribed")
+    out, chk = table_path(spark, "subscribed", data_dir), table_path(spark, "checkpoints/subscribed", data_dir)
     _run(jobs.subscribe_query(_stream(spark, data_dir, "messages", MESSAGES), out, chk, topic))
     return spark.read.parquet(out).select("message_id", "value", "published_at")
 
 
 def ingest_messages_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each reading message once as a document in the primary and backup tables."""
-    primary, backup = table_path(spark, "doc_primary"), table_path(spark, "doc_backup_copy")
-    quarantine = table_path(spark, "ingest_quarantine")
-    chk = table_path(spark, "checkpoints/ingest")
+    primary, backup = table_path(spark, "doc_primary", data_dir), table_path(spark, "doc_backup_copy", data_dir)
+    quarantine = table_path(spark, "ingest_quarantine", data_dir)
+    chk = table_path(spark, "checkpoints/ingest", data_dir)
     _run(jobs.ingest_mirrored_query(_stream(spark, data_dir, "messages", MESSAGES), primary, backup,
                                     quarantine, chk))
     return spark.read.schema(jobs.DOCUMENT_SCHEMA).parquet(primary).select(*READING_COLUMNS)
@@ -65,8 +69,8 @@ def ingest_messages_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reading messages into the ``stream_readings`` table as they arrive."""
-    out, q = table_path(spark, "stream_readings"), table_path(spark, "stream_rejects")
-    chk = table_path(spark, "checkpoints/stream_readings")
+    out, q = table_path(spark, "stream_readings", data_dir), table_path(spark, "stream_rejects", data_dir)
+    chk = table_path(spark, "checkpoints/stream_readings", data_dir)
     _run(jobs.clean_readings_query(_stream(spark, data_dir, "messages", MESSAGES), out, q, chk))
     return spark.read.parquet(out).select("message_id", "lat", "lng", "flux", "sensor_id", "ts")
 
@@ -74,22 +78,22 @@ def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter reading messages against the stored documents' outlier bound, computed first."""
     bound = cleaning.outlier_bound_report(load(spark, data_dir, "doc_store")).select("bound").first()[0]
-    out, chk = table_path(spark, "stream_in_bound"), table_path(spark, "checkpoints/stream_in_bound")
+    out, chk = table_path(spark, "stream_in_bound", data_dir), table_path(spark, "checkpoints/stream_in_bound", data_dir)
     _run(jobs.outlier_filter_query(_stream(spark, data_dir, "messages", MESSAGES), bound, out, chk))
     return spark.read.parquet(out).select("message_id", "sensor_id", "flux")
 
 
 def stream_sensor_flux_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor reading statistics kept up to date as samples land."""
-    out, chk = table_path(spark, "stream_sensor_stats"), table_path(spark, "checkpoints/stream_sensor_stats")
+    out, chk = table_path(spark, "stream_sensor_stats", data_dir), table_path(spark, "checkpoints/stream_sensor_stats", data_dir)
     _run(jobs.sensor_stats_query(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), out, chk))
     return spark.read.parquet(out).select("sensor_id", "n", "mean", "sd", "min", "max")
 
 
 def stream_tumbling_downsample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Clock-aligned 30-second floored means per sensor over on-time landed samples."""
-    out, chk = table_path(spark, "stream_tumbling"), table_path(spark, "checkpoints/stream_tumbling")
-    control = table_path(spark, "control/stream_tumbling")
+    out, chk = table_path(spark, "stream_tumbling", data_dir), table_path(spark, "checkpoints/stream_tumbling", data_dir)
+    control = table_path(spark, "control/stream_tumbling", data_dir)
 
     def build():
         s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)
@@ -101,8 +105,8 @@ def stream_tumbling_downsample(spark: SparkSession, data_dir: str, period_s: int
 
 def stream_interval_mean(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """The device's data-driven interval mean over on-time landed samples, as a stream."""
-    out, chk = table_path(spark, "stream_intervals"), table_path(spark, "checkpoints/stream_intervals")
-    control = table_path(spark, "control/stream_intervals")
+    out, chk = table_path(spark, "stream_intervals", data_dir), table_path(spark, "checkpoints/stream_intervals", data_dir)
+    control = table_path(spark, "control/stream_intervals", data_dir)
 
     def build():
         s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)

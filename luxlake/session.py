@@ -11,6 +11,7 @@ another session is ever touched.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,13 @@ def run_id(spark: SparkSession) -> str:
     return rid
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of the table ``name`` written by this session."""
-    return f"{shared_root(spark)}/luxlake/{run_id(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """Location of the table ``name`` written by this session.
+
+    ``scope`` (normally the input folder) separates the tables, checkpoints
+    and streaming state of the same job run over different inputs.
+    """
+    base = f"{shared_root(spark)}/luxlake/{run_id(spark)}"
+    if scope is not None:
+        base += "/" + hashlib.sha1(scope.encode()).hexdigest()[:12]
+    return f"{base}/{name}"

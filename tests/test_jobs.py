@@ -169,7 +169,7 @@ def test_document_profile_and_encoding(spark, sf001):
 def test_partitioned_readings_prune(spark, sf001, capsys):
     counts = {r.sensor_id: r.rows for r in dashboard.partition_readings_by_sensor(spark, sf001).collect()}
     assert sum(counts.values()) == dashboard.clean_dashboard_readings(spark, sf001).count()
-    path = table_path(spark, "readings_by_sensor")
+    path = table_path(spark, "readings_by_sensor", sf001)
     one = next(iter(counts))
     single = spark.read.parquet(path).where(F.col("sensor_id") == one)
     assert single.count() == counts[one]
@@ -199,17 +199,17 @@ def test_publish_brute_force_and_rerun(spark, sf001):
                 want.append((sensor, sid, flux, count))
                 opened, total, count = t, 0, 0
     assert sorted(zip(got.sensor_id, got.sample_id, got.flux, got.n)) == sorted(want)
-    published = spark.read.parquet(table_path(spark, "published"))
+    published = spark.read.parquet(table_path(spark, "published", sf001))
     n1 = published.count()
     samples.downsample_and_publish(spark, sf001)
-    assert spark.read.parquet(table_path(spark, "published")).count() == n1 == len(want)
+    assert spark.read.parquet(table_path(spark, "published", sf001)).count() == n1 == len(want)
     assert published.select("message_id").distinct().count() == n1
 
 
 def test_repair_then_repair_again_changes_nothing(spark, sf001):
     win = mirror.repair_mirror(spark, sf001)
     for name in ("primary_repaired", "backup_repaired"):
-        repaired = spark.read.parquet(table_path(spark, name))
+        repaired = spark.read.parquet(table_path(spark, name, sf001))
         assert repaired.count() == win.count()
         from luxlake.operators.mirror import patch_for
         assert patch_for(repaired, win).count() == 0

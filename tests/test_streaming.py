@@ -121,3 +121,12 @@ def test_subscribe_restart_keeps_every_delivery_once(spark, odd_dir):
         q.awaitTermination()
     expected = msg.on_topic(spark.read.parquet(f"{odd_dir}/messages.parquet")).count()
     assert spark.read.parquet(out).count() == expected
+
+
+def test_same_stream_job_over_two_inputs_keeps_them_apart(spark, data_root, odd_dir):
+    from luxlake.plans import streams
+    for folder in (f"{data_root}/sf0.001", odd_dir):
+        got = sorted(tuple(r) for r in streams.stream_interval_mean(spark, folder).collect())
+        want = ds.interval_downsample(_on_time_batch(spark, f"{folder}/light_samples.parquet"), 30, "mean")
+        assert got == sorted(tuple(r) for r in want.select(
+            "sensor_id", "sample_id", "opened_at", "ts", "value", "n").collect())
