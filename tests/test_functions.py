@@ -71,3 +71,11 @@ def test_scale_flux(spark):
     df = spark.createDataFrame([(8.0, "log2"), (0.0, "log2"), (-3.0, "log2"), (5.0, None), (5.0, "linear")],
                                "f double, s string")
     assert [r[0] for r in df.select(scale_flux("f", "s")).collect()] == [3.0, None, None, 5.0, 5.0]
+
+
+def test_command_line_lists_every_job():
+    from luxlake.__main__ import jobs
+    names = set(jobs())
+    assert {"slot_regression_job", "interval_mean_downsample", "ingest_messages_mirrored",
+            "dashboard_explore_requests", "sensor_silence_report"} <= names
+    assert "load_models" not in names and "explore" not in names
