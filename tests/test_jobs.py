@@ -213,3 +213,38 @@ def test_repair_then_repair_again_changes_nothing(spark, sf001):
         assert repaired.count() == win.count()
         from luxlake.operators.mirror import patch_for
         assert patch_for(repaired, win).count() == 0
+
+
+def _scaled(g):
+    Z = []
+    for f in ("lat", "lng", "sod"):
+        x = g[f].to_numpy(float)
+        sd = x.std(ddof=1) if len(x) > 1 and x.min() != x.max() else 0.0
+        Z.append(x / sd if sd > 0 else np.zeros_like(x))
+    return np.column_stack(Z)
+
+
+def test_penalised_fits_on_real_slots(spark, sf001, rows):
+    ridge = {r.slot: r for r in models.fit_slot_ridge(spark, sf001).collect()}
+    lasso = {r.slot: r for r in models.fit_slot_lasso(spark, sf001).collect()}
+    rng = np.random.default_rng(11)
+    for slot, g in list(rows.groupby("slot"))[::7]:
+        y = g["flux"].to_numpy()
+        n = len(y)
+        Z = _scaled(g)
+        Zc, yc = Z - Z.mean(0), y - y.mean()
+        w = np.linalg.solve(Zc.T @ Zc / n + 0.01 * np.eye(3), Zc.T @ yc / n)
+        w[Z.std(0) == 0] = 0.0
+        r = ridge[slot]
+        assert [r.weight_lat, r.weight_lng, r.weight_sod] == pytest.approx(w.tolist(), rel=1e-6, abs=1e-6)
+        assert r.intercept == pytest.approx(y.mean() - Z.mean(0) @ w, rel=1e-9, abs=1e-6)
+        l = lasso[slot]
+        wl = np.array([l.weight_lat, l.weight_lng, l.weight_sod])
+
+        def objective(v):
+            b = y.mean() - Z.mean(0) @ v
+            return ((y - b - Z @ v) ** 2).sum() / (2 * n) + 0.01 * np.abs(v).sum()
+
+        assert l.objective == pytest.approx(objective(wl), rel=1e-9, abs=1e-6)
+        for _ in range(50):
+            assert objective(wl + rng.normal(0, 1e-2, 3)) >= l.objective - 1e-6
