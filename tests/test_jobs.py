@@ -48,7 +48,10 @@ def _lstsq_rank_rule(g: pd.DataFrame):
     return slopes, beta[0], X @ beta
 
 
-def test_slot_regression_matches_numpy(spark, sf001, rows):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_slot_regression_matches_numpy(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
+    rows = models._slot_rows(spark, sf001).toPandas()
     got = {r.slot: r for r in models.slot_regression_job(spark, sf001).collect()}
     assert set(got) == set(rows["slot"].unique())
     for slot, g in rows.groupby("slot"):
@@ -92,7 +95,9 @@ def test_prediction_jobs(spark, sf001):
     assert grid.where("slot != floor(sod / 900)").count() == 0
 
 
-def test_split_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_laws(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     split = models.train_test_split(spark, sf001)
     n = split.count()
     assert split.select("_id").distinct().count() == n
@@ -179,7 +184,9 @@ def test_partitioned_readings_prune(spark, sf001, capsys):
     assert f"PartitionFilters: [isnotnull(sensor_id" in plan and f"(sensor_id#" in plan
 
 
-def test_publish_brute_force_and_rerun(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_brute_force_and_rerun(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = samples.downsample_and_publish(spark, sf001).toPandas()
     devices = read_table(spark, sf001, "devices").toPandas().set_index("sensor_id")
     s = ds.usable_samples(read_table(spark, sf001, "light_samples")).select(
