@@ -9,7 +9,6 @@ winning revision.  All are full outer or inner equi-joins on ``_id``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from luxlake.operators.mirror import content_diff, mirror_status, patch_for, winners
 from luxlake.plans._common import load

@@ -28,15 +28,6 @@ def _slot_rows(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return slots.assign_slots(_model_rows(spark, data_dir, keep))
 
 
-def fit_slot_models(rows: DataFrame) -> DataFrame:
-    """Least-squares models per slot with in-sample r2 and rmse."""
-    models = regression.fit_ols(rows, "flux", FEATURES, ("slot",))
-    metrics = regression.evaluate(regression.predict(rows, models), ("slot",))
-    return (models.join(metrics.select("slot", "r2", "rmse"), "slot")
-                  .select("slot", "n", "slope_lat", "slope_lng", "slope_sod", "intercept",
-                          "r2", "rmse"))
-
-
 def store_slot_models(spark: SparkSession, data_dir: str) -> str:
     """Fit the per-slot models and write the ``slot_models`` table; returns its path.
 

@@ -11,7 +11,6 @@ adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from luxlake.operators import cleaning
 from luxlake.plans._common import load

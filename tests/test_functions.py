@@ -79,3 +79,16 @@ def test_command_line_lists_every_job():
     assert {"slot_regression_job", "interval_mean_downsample", "ingest_messages_mirrored",
             "dashboard_explore_requests", "sensor_silence_report"} <= names
     assert "load_models" not in names and "explore" not in names
+
+
+def test_read_documents_declared_and_inferred(spark, sf001, tmp_path):
+    from luxlake.sources.schemas import DOCUMENTS
+    from luxlake.sources.tables import read_documents
+    path = f"{sf001}/doc_store.parquet"
+    declared = read_documents(spark, path)
+    assert declared.schema == DOCUMENTS
+    inferred = read_documents(spark, path, schema="infer")
+    assert inferred.count() == declared.count()
+    json_path = str(tmp_path / "docs_json")
+    declared.limit(50).write.json(json_path)
+    assert read_documents(spark, json_path, fmt="json").count() == 50
