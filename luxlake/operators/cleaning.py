@@ -106,7 +106,7 @@ def trim_sensor_outliers(df: DataFrame, value: str = "flux", key: str = "sensor_
 
 # ---------------------------------------------------------------- documents
 
-def document_checks(docs: DataFrame) -> DataFrame:
+def with_document_rules(docs: DataFrame) -> DataFrame:
     """Stored documents with parsed ``_flux``, ``_ts`` and rule reason ``_reason`` (1-4)."""
     parsed = with_parsed_fields(docs)
     return parsed.withColumn(
@@ -115,7 +115,7 @@ def document_checks(docs: DataFrame) -> DataFrame:
 
 def quarantine_documents(docs: DataFrame, k: float = 4.0) -> DataFrame:
     """Every rejected document with the first rule it fails: (_id, reason)."""
-    checked = document_checks(docs)
+    checked = with_document_rules(docs)
     passing = checked.where(F.col("_reason").isNull()).select(F.col("_flux").alias("flux"))
     bound = outlier_stats(passing, "flux", k).select("bound").scalar()
     reason = F.coalesce(
@@ -126,7 +126,7 @@ def quarantine_documents(docs: DataFrame, k: float = 4.0) -> DataFrame:
 
 def outlier_bound_report(docs: DataFrame, k: float = 4.0) -> DataFrame:
     """One row: n, mean, sd, bound and kept over documents passing rules 1-4."""
-    passing = (document_checks(docs).where(F.col("_reason").isNull())
+    passing = (with_document_rules(docs).where(F.col("_reason").isNull())
                .select(F.col("_flux").alias("flux")))
     bound = outlier_stats(passing, "flux", k).select("bound").scalar()
     return (passing.agg(F.count("*").alias("n"),
@@ -182,7 +182,7 @@ def legacy_positions(docs: DataFrame, devices: DataFrame, legacy_layout: str = "
 
 # ---------------------------------------------------------------- dashboard export
 
-def export_checks(docs: DataFrame) -> DataFrame:
+def with_export_rules(docs: DataFrame) -> DataFrame:
     """Export documents with typed position and rule reason ``_reason`` (1-4)."""
     typed = with_parsed_fields(typed_export_documents(docs))
     required_ok = complete() & F.col("_lat").isNotNull() & F.col("_lng").isNotNull() \
@@ -192,13 +192,13 @@ def export_checks(docs: DataFrame) -> DataFrame:
 
 def located_documents(docs: DataFrame) -> DataFrame:
     """Export documents that pass the completeness and coordinate rules (1-2)."""
-    checked = export_checks(docs)
+    checked = with_export_rules(docs)
     return checked.where(F.col("_reason").isNull() | F.col("_reason").isin("flux", "time"))
 
 
 def readings_before_outliers(docs: DataFrame) -> DataFrame:
     """Typed readings from export documents passing rules 1-4."""
-    return (export_checks(docs).where(F.col("_reason").isNull())
+    return (with_export_rules(docs).where(F.col("_reason").isNull())
             .select(F.col("_id").alias("id"), F.col("_rev").alias("rev"),
                     F.col("_lat").alias("lat"), F.col("_lng").alias("lng"),
                     F.col("_flux").alias("flux"), F.col("_uri").alias("sensor_id"),
