@@ -181,10 +181,10 @@ _LANDING = T.StructType([
 
 
 def _first_landings(key, batches, state):
-    """Emit each sample's earliest landing once, for one (sensor, day) group.
+    """Emit each sample's earliest landing once, for one (day, id bucket) group.
 
-    Every landing of a sample carries the same ts, so all of them meet in
-    the same group; the ids already emitted stay in the group's state.
+    Every landing of a sample carries the same id and ts, so all of them
+    meet in the same group; the ids already emitted stay in the group's state.
     """
     seen = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
     pdf = pd.concat(list(batches), ignore_index=True)
@@ -195,14 +195,16 @@ def _first_landings(key, batches, state):
     yield pdf[["sensor_id", "sample_id", "reading"]]
 
 
-def first_landings(samples: DataFrame) -> DataFrame:
+def first_landings(samples: DataFrame, buckets: int = 64) -> DataFrame:
     """Each sample's earliest landing exactly once, whatever the batch boundaries or file order.
 
-    Grouping by (sensor, day of ts) keeps each state update vectorised over
-    a day of one sensor's samples instead of one Python call per sample.
+    Groups are (day of ts, hash bucket of sample_id): each state update is
+    vectorised over many samples, and a busy sensor's ids spread over all
+    buckets instead of one state row.
     """
-    keyed = samples.withColumn("_day", F.to_date("ts"))
-    return keyed.groupBy("sensor_id", "_day").applyInPandasWithState(
+    keyed = (samples.withColumn("_day", F.to_date("ts"))
+                    .withColumn("_bucket", F.pmod(F.xxhash64("sample_id"), F.lit(buckets))))
+    return keyed.groupBy("_day", "_bucket").applyInPandasWithState(
         _first_landings, _LANDING, "seen array<bigint>", "append", GroupStateTimeout.NoTimeout)
 
 
@@ -210,8 +212,9 @@ def sensor_stats(samples: DataFrame) -> DataFrame:
     """Running per-sensor reading statistics; a sample counts once, by its earliest landing.
 
     A sample whose earliest landing has no reading does not count.  No
-    landing is too late here, so the ids seen per sensor and day stay in
-    state (use the RocksDB state store provider for large fleets).
+    landing is too late here, so the ids seen stay in state, spread over
+    (day, id bucket) groups (use the RocksDB state store provider for large
+    fleets).
     """
     s = first_landings(samples).where(F.col("reading").isNotNull())
     return s.groupBy("sensor_id").agg(
