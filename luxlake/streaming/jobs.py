@@ -94,24 +94,28 @@ def mirrored_ingest_batch(primary: str, backup: str, quarantine: str):
         spark = batch.sparkSession
         ensure_mirror_tables(spark, primary, backup, quarantine)
         dec = msg.decoded(batch, with_problem=True).persist()
-        _write_batch(dec.where(F.col("problem").isNotNull())
-                        .select("message_id", "value", F.col("problem").alias("reason"))
-                        .dropDuplicates(["message_id", "value"]), quarantine, batch_id)
-        docs = msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
-        new = docs.join(_stored_before(spark, primary, DOCUMENT_SCHEMA, batch_id, "message_id"),
-                        "message_id", "left_anti").persist()
-        for table in (primary, backup):
-            _write_batch(new, table, batch_id)
-
-        def stored(table):
-            return (spark.read.schema(DOCUMENT_SCHEMA).parquet(table)
-                    .where(F.col("batch_id") == batch_id).select("_id").withColumn(table, F.lit(True)))
-        check = new.select("_id").join(stored(primary), "_id", "left").join(stored(backup), "_id", "left")
-        missing = check.where(F.col(primary).isNull() | F.col(backup).isNull()).count()
-        if missing:
-            raise RuntimeError(f"{missing} documents of batch {batch_id} are missing from a mirror")
-        new.unpersist()
-        dec.unpersist()
+        new = None
+        try:
+            _write_batch(dec.where(F.col("problem").isNotNull())
+                            .select("message_id", "value", F.col("problem").alias("reason"))
+                            .dropDuplicates(["message_id", "value"]), quarantine, batch_id)
+            docs = msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
+            new = docs.join(_stored_before(spark, primary, DOCUMENT_SCHEMA, batch_id, "message_id"),
+                            "message_id", "left_anti").persist()
+            for table in (primary, backup):
+                _write_batch(new, table, batch_id)
+
+            def stored(table):
+                return (spark.read.schema(DOCUMENT_SCHEMA).parquet(table)
+                        .where(F.col("batch_id") == batch_id).select("_id").withColumn(table, F.lit(True)))
+            check = new.select("_id").join(stored(primary), "_id", "left").join(stored(backup), "_id", "left")
+            missing = check.where(F.col(primary).isNull() | F.col(backup).isNull()).count()
+            if missing:
+                raise RuntimeError(f"{missing} documents of batch {batch_id} are missing from a mirror")
+        finally:
+            if new is not None:
+                new.unpersist()
+            dec.unpersist()
     return write
 
 
