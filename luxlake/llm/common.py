@@ -36,6 +36,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark the stored table ``df`` for broadcast if it has at most ``rows`` rows; else leave it to a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def without(documents: DataFrame, named: DataFrame, name: str) -> DataFrame:
+    """``documents`` without those whose ``doc_id`` is in ``named``; rows with a null ``doc_id`` stay."""
+    return documents.join(small(stored(named.select("doc_id").distinct(), name)), "doc_id", "left_anti").select(documents.columns)
+
+
 def ship_package(spark: SparkSession) -> SparkSession:
     """Send this package to the executors, once per session, for the Python stages."""
     if spark.conf.get(_SHIPPED, None) != "true":

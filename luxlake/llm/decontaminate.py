@@ -16,10 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxlake.llm.common import shingles, stored
-
-#: Item shingles up to this number (16 bytes each) are sent to all executors; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+from luxlake.llm.common import shingles, small, stored
 
 
 def _words(text: Column) -> Column:
@@ -74,9 +71,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
                    .select("item_id", F.size("w").alias("n_words"), F.least(F.size("w"), F.lit(width)).alias("width"),
                            shingles(F.col("w"), width).alias("item_hashes"))
                    .withColumn("item_print", simhash(F.col("item_hashes"))), "items")
-    known = items.select("n_words", F.explode("item_hashes").alias("hash")).distinct()
-    if known.count() <= BROADCAST_ROWS:
-        known = F.broadcast(known)
+    known = small(items.select("n_words", F.explode("item_hashes").alias("hash")).distinct())
 
     found = None
     for w in sorted(r.width for r in items.select("width").distinct().collect()):  # at most ``width`` numbers
@@ -131,7 +126,3 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
             .select("doc_id", "item_id", (-F.col("best.less")).alias("similarity"),
                     F.col("best.start").alias("start_word"), "best.n_words"))
 
-
-def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """``documents`` without those named in ``leaks``; rows with a null ``doc_id`` stay."""
-    return documents.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")

@@ -19,15 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luxlake.llm.common import shingles, ship_package, stored, tasks, words
+from luxlake.llm.common import shingles, ship_package, small, stored, tasks, words
 from luxlake.llm.components import connected_components
 
 #: Share of the hash range on which step 2 counts.
 REGION = 0.3
 #: Sets in a chunk of a candidate group; two chunks are in memory at once.
 CHUNK = 1000
-#: Classes up to this number (8 bytes each) are sent to all executors to pick their texts; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
 
 
 def linked(sets: list[np.ndarray], chunk: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -132,9 +130,8 @@ def similar_groups(documents: DataFrame, similarity: int = 80) -> DataFrame:
     rest = stored(classes.join(alone, "k1", "left")
                   .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - similarity) * F.col("n"))
                   .select(F.col("id").alias("doc_id"), "k1"), "candidates")
-    picked = F.broadcast(rest) if rest.count() <= BROADCAST_ROWS else rest
     # The key is compared too, in case that a doc_id occurs with several texts.
-    full = stored(_with_sets(documents.select("doc_id", "text").join(picked, "doc_id"))
+    full = stored(_with_sets(documents.select("doc_id", "text").join(small(rest), "doc_id"))
                   .select(F.col("doc_id").alias("id"), (F.xxhash64("h") == F.col("k1")).alias("own"), F.col("h").alias("hashes")), "full")
     full = full.where("own").drop("own")
 
@@ -160,7 +157,3 @@ def similar_groups(documents: DataFrame, similarity: int = 80) -> DataFrame:
             .select("doc_id", "n_shingles",
                     F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("root")).otherwise(F.col("doc_id")).alias("component_id")))
 
-
-def one_of_each_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """``documents`` without those whose group holds a smaller ``doc_id``; rows with a null id stay."""
-    return documents.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
