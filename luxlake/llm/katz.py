@@ -35,8 +35,8 @@ COMMON = 1 / (1 << 21)
 SMOOTH, RESERVE = 0.1, 0.5
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Tokens for each bucket of the tables, about.
-BUCKET = 4_000_000
+#: Tokens for each bucket of the tables, about, and documents whose pairs are in memory at once.
+BUCKET, SLICE = 4_000_000, 2048
 
 
 @dataclass
@@ -65,6 +65,10 @@ class Vocabulary:
         return np.where(self.hashes[at] == hashes, at, OTHER)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE))
+
+
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All word hashes of a batch, and the number of words of each document."""
     column = batch.column("h")
@@ -234,7 +238,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         """Score what the common pairs and frequent words tell; send the rest to its buckets, by document."""
         v, b = model.value
         turn = 0
-        for batch in batches:
+        for batch in _slices(batches):
             flat, sizes = _flat(batch)
             ids, n = batch.column("doc_id").to_numpy(), len(sizes)
             classes = v.classes(flat)
