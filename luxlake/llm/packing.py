@@ -24,7 +24,7 @@ from luxlake.llm.common import ship_package, stored, tasks
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Rounds of multiplicative weights.
 ROUNDS = 24
 
