@@ -65,11 +65,16 @@ def winners(primary: DataFrame, backup: DataFrame) -> DataFrame:
 
 
 def patch_for(target: DataFrame, win: DataFrame) -> DataFrame:
-    """Winning rows to upsert into ``target``: documents it lacks or holds at another revision."""
-    held = target.select("_id", F.col("_rev").alias("_held_rev"))
-    j = win.join(held, "_id", "left")
-    need = F.col("_held_rev").isNull() | (F.col("_held_rev") != F.col("_rev"))
-    out = j.where(need).drop("_held_rev")
-    if "seq" in target.columns and "seq" not in out.columns:
-        out = out.withColumn("seq", F.lit(None).cast("bigint"))
-    return out
+    """Winning rows to upsert into ``target``: documents it lacks, or holds with another revision or content.
+
+    A replaced document keeps its ``seq`` in ``target``; a new one has none.
+    """
+    fields = [c for c in target.columns if c in win.columns and c != "_id"]
+    held = target.select("_id", F.struct(*target.columns).alias("_held"))
+    same = F.lit(True)
+    for c in fields:
+        same = same & F.col(c).eqNullSafe(F.col(f"_held.{c}"))
+    out = win.join(held, "_id", "left").where(F.col("_held").isNull() | ~same)
+    if "seq" in target.columns and "seq" not in win.columns:
+        out = out.withColumn("seq", F.col("_held.seq"))
+    return out.drop("_held")

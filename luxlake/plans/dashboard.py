@@ -136,9 +136,10 @@ def partition_readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFram
     """Store clean readings partitioned by sensor; return rows stored per sensor.
 
     A reader filtering on one sensor_id touches only that sensor's folder.
+    A busy sensor's rows are split over several tasks.
     """
     path = table_path(spark, "readings_by_sensor", data_dir)
-    write_table(_clean(spark, data_dir).repartition("sensor_id"), path, partition_by=("sensor_id",))
+    write_table(_clean(spark, data_dir).hint("rebalance", "sensor_id"), path, partition_by=("sensor_id",))
     return spark.read.parquet(path).groupBy("sensor_id").agg(F.count("*").alias("rows"))
 
 

@@ -15,7 +15,7 @@ from luxlake.operators import cleaning, regression, slots
 from luxlake.plans._common import load
 from luxlake.plans.documents import MODEL_INPUTS_SQL
 from luxlake.session import table_path
-from luxlake.sources.sinks import write_table
+from luxlake.sources.sinks import table_exists, write_table
 
 FEATURES = regression.FEATURES
 
@@ -67,7 +67,11 @@ def slot_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_models(spark, store_slot_models(spark, data_dir))
+    """The models stored for these tables; they are fitted only if there are none yet."""
+    path = table_path(spark, "slot_models", data_dir)
+    if not table_exists(spark, path):
+        store_slot_models(spark, data_dir)
+    return load_models(spark, path)
 
 
 def slot_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:

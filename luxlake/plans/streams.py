@@ -20,7 +20,7 @@ from luxlake.plans.samples import DEDUPE_SAMPLES_SQL
 from luxlake.session import table_path, use_utc
 from luxlake.sources.schemas import LIGHT_SAMPLES, MESSAGES
 from luxlake.streaming import jobs
-from luxlake.streaming.sources import (ensure_control_folder, mark_end_of_input, stream_files,
+from luxlake.streaming.sources import (ensure_control_folder, mark_end_of_input, stream_table,
                                        with_end_marker)
 
 READING_COLUMNS = ("message_id", "_id", "lat", "lng", "xcoor", "ycoor", "URI", "flux", "timestamp", "raw")
@@ -28,7 +28,7 @@ READING_COLUMNS = ("message_id", "_id", "lat", "lng", "xcoor", "ycoor", "URI", "
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     use_utc(spark)
-    return stream_files(spark, data_dir, schema, name=name)
+    return stream_table(spark, data_dir, name, schema)
 
 
 def _run(query) -> None:
@@ -40,11 +40,12 @@ def _run(query) -> None:
 def _run_to_end(spark: SparkSession, build, control: str, schema, time_columns) -> None:
     """Run a windowed job over a bounded replay and drain it.
 
-    The replayed table is complete, so its end-of-input marker is written
-    before the run: every final window is emitted in the same run.  A live
-    stream is drained later with :func:`mark_end_of_input` and another run.
+    The table is read to its end first, in as many batches as it takes.  Only
+    then the end-of-input marker is written, and a second run emits the windows
+    that were still open.
     """
     ensure_control_folder(spark, control, schema)
+    _run(build())
     mark_end_of_input(spark, control, schema, time_columns)
     _run(build())
 
