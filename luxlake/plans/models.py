@@ -235,3 +235,27 @@ SELECT slot, count(*) AS n,
        CASE WHEN count(*) > 1 AND min(sod) <> max(sod) THEN stddev_samp(sod) ELSE 0.0 END AS scale_sod
 FROM ({_SLOT_ROWS_SQL}) GROUP BY 1
 """
+
+
+SLOT_TRAINING_POINTS_SQL = f"""
+SELECT r._id, r.slot, r.flux AS label,
+       CASE WHEN s.scale_lat = 0 THEN 0.0 ELSE r.lat / s.scale_lat END AS feature_lat,
+       CASE WHEN s.scale_lng = 0 THEN 0.0 ELSE r.lng / s.scale_lng END AS feature_lng,
+       CASE WHEN s.scale_sod = 0 THEN 0.0 ELSE r.sod / s.scale_sod END AS feature_sod
+FROM ({_SLOT_ROWS_SQL}) r JOIN ({SLOT_FEATURE_SCALES_SQL}) s ON r.slot = s.slot
+"""
+
+
+def slot_training_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled rows that the slot models are fitted on, with scaled features, for any trainer.
+
+    A feature is divided by its standard deviation in the slot, and 0 where it
+    is constant.  The rows are stored as the ``slot_training_points`` table.
+    """
+    rows = _slot_rows(spark, data_dir)
+    scales = F.broadcast(regression.feature_scales(rows, FEATURES, ("slot",)).drop("n"))  # a row for each of 96 slots
+    scaled = [F.when(F.col(f"scale_{f}") == 0, 0.0).otherwise(F.col(f) / F.col(f"scale_{f}")).alias(f"feature_{f}")
+              for f in ("lat", "lng", "sod")]
+    path = table_path(spark, "slot_training_points", data_dir)
+    write_table(rows.join(scales, "slot").select("_id", "slot", F.col("flux").alias("label"), *scaled), path)
+    return spark.read.parquet(path)

@@ -74,6 +74,12 @@ VIEW_REQUESTS = T.StructType([
     T.StructField("yscale", T.StringType()),
 ])
 
+PUBLISH_LOG = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "devices": DEVICES,
     "light_samples": LIGHT_SAMPLES,
@@ -82,4 +88,5 @@ SCHEMAS = {
     "doc_backup": DOCUMENTS,
     "bulk_export": BULK_EXPORT,
     "view_requests": VIEW_REQUESTS,
+    "publish_log": PUBLISH_LOG,
 }
