@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from luxlake.llm.common import ship_package, stored, tasks
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 #: Rounds of multiplicative weights.
 ROUNDS = 24
 
@@ -44,9 +45,9 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         divided = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids = {}
-        new = list({w for ws in divided for w in ws if w not in self.ids})
+        if len(self.ids) > REMEMBERED_WORDS:  # keep those met first, as they are the frequent ones
+            self.ids = dict(islice(self.ids.items(), REMEMBERED_WORDS // 4))
+        new = list(set(chain.from_iterable(divided)).difference(self.ids))
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.ids[w] = np.array(e.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.ids.__getitem__, ws)) for ws in divided]
