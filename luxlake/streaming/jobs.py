@@ -68,9 +68,10 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.drop("batch_id").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def _stored_before(spark, table: str, schema, batch_id: int, key: str) -> DataFrame:
-    return (spark.read.schema(schema).parquet(table)
-            .where(F.col("batch_id") < batch_id).select(key))
+def _append_missing(df: DataFrame, table: str, schema, key) -> None:
+    """Append the rows of ``df`` whose ``key`` the table lacks, whichever batch or run stored the others."""
+    held = df.sparkSession.read.schema(schema).parquet(table).select(*key)
+    df.join(held, list(key), "left_anti").write.mode("append").partitionBy("batch_id").parquet(table)
 
 
 def ensure_mirror_tables(spark, primary: str, backup: str, quarantine: str) -> None:
@@ -87,34 +88,32 @@ def mirrored_ingest_batch(primary: str, backup: str, quarantine: str):
     payloads that are not JSON objects; keep one document per message_id
     not already stored; write them to the primary and then the backup; and
     confirm, in one job, that every document of the batch exists in both.
-    A replayed batch overwrites its own partitions, so it neither loses
-    nor duplicates documents.
+    Each table receives only the documents that it lacks itself.  So a batch
+    that failed half-way, a replay and a run with a new checkpoint, whose
+    batches are numbered from 0 again, neither lose nor duplicate documents.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_mirror_tables(spark, primary, backup, quarantine)
-        dec = msg.decoded(batch, with_problem=True).persist()
-        new = None
+        dec = msg.decoded(batch, with_problem=True).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            _write_batch(dec.where(F.col("problem").isNotNull())
-                            .select("message_id", "value", F.col("problem").alias("reason"))
-                            .dropDuplicates(["message_id", "value"]), quarantine, batch_id)
-            docs = msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
-            new = docs.join(_stored_before(spark, primary, DOCUMENT_SCHEMA, batch_id, "message_id"),
-                            "message_id", "left_anti").persist()
+            _append_missing(dec.where(F.col("problem").isNotNull())
+                               .select("message_id", "value", F.col("problem").alias("reason"), "batch_id")
+                               .dropDuplicates(["message_id", "value"]),
+                            quarantine, QUARANTINE_SCHEMA, ("message_id", "value"))
+            docs = (msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
+                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
             for table in (primary, backup):
-                _write_batch(new, table, batch_id)
+                _append_missing(docs, table, DOCUMENT_SCHEMA, ("message_id",))
 
-            def stored(table):
-                return (spark.read.schema(DOCUMENT_SCHEMA).parquet(table)
-                        .where(F.col("batch_id") == batch_id).select("_id").withColumn(table, F.lit(True)))
-            check = new.select("_id").join(stored(primary), "_id", "left").join(stored(backup), "_id", "left")
-            missing = check.where(F.col(primary).isNull() | F.col(backup).isNull()).count()
+            check = docs.select("_id")
+            for table, found in ((primary, "in_primary"), (backup, "in_backup")):
+                ids = spark.read.schema(DOCUMENT_SCHEMA).parquet(table).select("_id").withColumn(found, F.lit(True))
+                check = check.join(ids, "_id", "left")
+            missing = check.where("in_primary IS NULL OR in_backup IS NULL").count()
             if missing:
                 raise RuntimeError(f"{missing} documents of batch {batch_id} are missing from a mirror")
         finally:
-            if new is not None:
-                new.unpersist()
             dec.unpersist()
     return write
 
@@ -128,22 +127,27 @@ def ingest_mirrored_query(messages: DataFrame, primary: str, backup: str, quaran
                   checkpoint, available_now)
 
 
-def _keep_reading() -> F.Column:
-    req = cleaning.complete(("lat", "lng", "URI", "flux", "timestamp"))
-    return req & cleaning.valid_coordinates("lat", "lng") & F.col("_flux").isNotNull() & F.col("_ts").isNotNull()
+def _reject_reason() -> F.Column:
+    """Why a decoded message gives no reading; NULL when it does."""
+    return (F.when(F.col("problem").isNotNull(), F.col("problem"))
+             .when(~cleaning.complete(("lat", "lng", "URI", "flux", "timestamp")), "incomplete")
+             .when(~cleaning.valid_coordinates("lat", "lng"), "bad_position")
+             .when(F.col("_flux").isNull(), "bad_flux")
+             .when(F.col("_ts").isNull(), "bad_timestamp"))
 
 
 def clean_batch(readings: str, quarantine: str):
-    """The ``foreachBatch`` writer of streaming cleaning: kept rows and rejects per batch."""
+    """The ``foreachBatch`` writer of streaming cleaning: kept rows, and rejects with their reason, per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = batch.withColumn("_flux", parse_flux("flux")).withColumn("_ts", parse_wallclock("timestamp"))
-        typed = typed.withColumn("_keep", F.coalesce(_keep_reading(), F.lit(False))).persist()
-        kept = typed.where("_keep").select("message_id", "lat", "lng", F.col("_flux").alias("flux"),
-                                           F.col("URI").alias("sensor_id"), F.col("_ts").alias("ts"))
-        _write_batch(kept, readings, batch_id)
-        _write_batch(typed.where(~F.col("_keep")).select("message_id", F.col("raw").alias("value")),
-                     quarantine, batch_id)
-        typed.unpersist()
+        typed = typed.withColumn("reason", _reject_reason()).persist()
+        try:
+            _write_batch(typed.where("reason IS NULL").select(
+                "message_id", "lat", "lng", F.col("_flux").alias("flux"),
+                F.col("URI").alias("sensor_id"), F.col("_ts").alias("ts")), readings, batch_id)
+            _write_batch(typed.where("reason IS NOT NULL").select("message_id", "value", "reason"), quarantine, batch_id)
+        finally:
+            typed.unpersist()
     return write
 
 
@@ -151,11 +155,13 @@ def clean_readings_query(messages: DataFrame, readings: str, quarantine: str, ch
                          available_now: bool = True):
     """Clean reading messages row by row into a typed readings table as they arrive.
 
-    Documents are decoded and deduplicated on message_id (streaming state);
-    no outlier rule applies, since a stream has no whole-table bound.
+    Messages are decoded and deduplicated on message_id (streaming state), objects
+    apart from payloads that cannot be documents, so that a bad delivery never
+    hides a good one.  No outlier rule applies, since a stream has no whole-table bound.
     """
-    docs = msg.to_documents(msg.on_topic(messages)).dropDuplicates(["message_id"])
-    return _start(docs.writeStream.foreachBatch(clean_batch(readings, quarantine)), checkpoint,
+    decoded = (msg.decoded(msg.on_topic(messages), with_problem=True)
+                  .dropDuplicates(["message_id", "is_object"]))
+    return _start(decoded.writeStream.foreachBatch(clean_batch(readings, quarantine)), checkpoint,
                   available_now)
 
 
@@ -310,7 +316,7 @@ def _interval_state_fn(period_us: int):
         else:
             opened, acc_sum, acc_cnt = None, 0, 0
             pend = pd.DataFrame({c: [] for c in cols})
-        frames = [pend] + [b[cols] for b in batches]
+        frames = [f for f in (pend, *(b[cols] for b in batches)) if len(f)] or [pend]
         pend = pd.concat(frames, ignore_index=True)
         pend = pend.sort_values(["a"], kind="mergesort").drop_duplicates("sample_id")
         pend = pend.sort_values(["t", "sample_id"], kind="mergesort")

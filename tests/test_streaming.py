@@ -1,3 +1,4 @@
+import json
 import os
 import tempfile
 
@@ -130,3 +131,49 @@ def test_same_stream_job_over_two_inputs_keeps_them_apart(spark, data_root, odd_
         want = ds.interval_downsample(_on_time_batch(spark, f"{folder}/light_samples.parquet"), 30, "mean")
         assert got == sorted(tuple(r) for r in want.select(
             "sensor_id", "sample_id", "opened_at", "ts", "value", "n").collect())
+
+
+def _document_ids(spark, table):
+    return sorted(r.message_id for r in spark.read.parquet(table).collect())
+
+
+def test_mirrored_ingest_with_a_new_checkpoint_adds_nothing(spark):
+    # Messages below are made up for the test.
+    m1, m2, m3, bad = [(f"m{i}", "fleet/light", v, None) for i, v in enumerate(['{"URI": 1}', '{"URI": 2}', '{"URI": 3}', "[1]"], 1)]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    p, b, q = f"{work}/p", f"{work}/b", f"{work}/q"
+    write = jobs.mirrored_ingest_batch(p, b, q)
+    write(spark.createDataFrame([m1, m2, bad], MESSAGES), 0)
+    write(spark.createDataFrame([m3], MESSAGES), 1)
+    write(spark.createDataFrame([m3], MESSAGES), 0)  # the batches are cut and numbered anew
+    write(spark.createDataFrame([m1, m2, bad], MESSAGES), 1)
+    for table in (p, b):
+        assert _document_ids(spark, table) == ["m1", "m2", "m3"]
+    assert _document_ids(spark, q) == ["m4"]
+
+
+def test_mirrored_ingest_completes_a_half_written_batch(spark):
+    # Messages below are made up for the test.
+    batch = spark.createDataFrame([("m1", "fleet/light", '{"URI": 1}', None), ("m2", "fleet/light", "{}", None)], MESSAGES)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.mirrored_ingest_batch(f"{work}/p", f"{work}/unused", f"{work}/q")(batch, 0)
+    jobs.mirrored_ingest_batch(f"{work}/p", f"{work}/b", f"{work}/q")(batch, 0)
+    assert _document_ids(spark, f"{work}/p") == _document_ids(spark, f"{work}/b") == ["m1", "m2"]
+
+
+def test_clean_stream_quarantines_every_reject_with_its_reason(spark):
+    # Payloads below are made up for the test, some of them broken on purpose.
+    def payload(**changed):
+        return json.dumps({"lat": 1.0, "lng": 2.0, "URI": 7, "flux": 5, "timestamp": "2025-03-01 00:00:00"} | changed)
+
+    values = {"good": payload(), "torn": "{oops", "list": "[1]", "null": "null", "no_lat": payload(lat=None),
+              "far": payload(lat=91), "dark": payload(flux="dark"), "when": payload(timestamp="bad")}
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(k, "fleet/light", v, None) for k, v in values.items()]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{work}/data")
+    jobs.clean_readings_query(stream_files(spark, f"{work}/data", MESSAGES), f"{work}/out", f"{work}/q", f"{work}/chk").awaitTermination()
+    assert _document_ids(spark, f"{work}/out") == ["good"]
+    rejects = {r.message_id: (r.value, r.reason) for r in spark.read.parquet(f"{work}/q").collect()}
+    reasons = {"torn": "not_json", "list": "not_object", "null": "not_object", "no_lat": "incomplete",
+               "far": "bad_position", "dark": "bad_flux", "when": "bad_timestamp"}
+    assert rejects == {k: (values[k], reason) for k, reason in reasons.items()}
