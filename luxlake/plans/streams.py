@@ -90,30 +90,41 @@ def stream_sensor_flux_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("sensor_id", "n", "mean", "sd", "min", "max")
 
 
-def stream_tumbling_downsample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
-    """Clock-aligned 30-second floored means per sensor over on-time landed samples."""
-    out, chk = table_path(spark, "stream_tumbling", data_dir), table_path(spark, "checkpoints/stream_tumbling", data_dir)
-    control = table_path(spark, "control/stream_tumbling", data_dir)
+def _downsampled(spark: SparkSession, data_dir: str, name: str, query, period_s: int, how: str) -> DataFrame:
+    """Run a windowed sample job to its end into the table ``name`` and return the table."""
+    out, chk = table_path(spark, name, data_dir), table_path(spark, f"checkpoints/{name}", data_dir)
+    control = table_path(spark, f"control/{name}", data_dir)
 
     def build():
         s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)
-        return jobs.tumbling_query(s, out, chk, period_s)
+        return query(s, out, chk, period_s, how=how)
 
     _run_to_end(spark, build, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
-    return spark.read.parquet(out).select("sensor_id", "window_start", "value", "n")
+    return spark.read.parquet(out)
+
+
+def stream_tumbling_downsample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Clock-aligned 30-second floored means per sensor over on-time landed samples."""
+    rows = _downsampled(spark, data_dir, "stream_tumbling", jobs.tumbling_query, period_s, "mean")
+    return rows.select("sensor_id", "window_start", "value", "n")
+
+
+def stream_tumbling_last(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """Latest reading per sensor and clock-aligned 30-second window over on-time landed samples."""
+    rows = _downsampled(spark, data_dir, "stream_tumbling_last", jobs.tumbling_query, period_s, "last")
+    return rows.select("sensor_id", "window_start", "value", "n")
 
 
 def stream_interval_mean(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """The device's data-driven interval mean over on-time landed samples, as a stream."""
-    out, chk = table_path(spark, "stream_intervals", data_dir), table_path(spark, "checkpoints/stream_intervals", data_dir)
-    control = table_path(spark, "control/stream_intervals", data_dir)
+    rows = _downsampled(spark, data_dir, "stream_intervals", jobs.interval_query, period_s, "mean")
+    return rows.select("sensor_id", "sample_id", "opened_at", "ts", "value", "n")
 
-    def build():
-        s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)
-        return jobs.interval_mean_query(s, out, chk, period_s)
 
-    _run_to_end(spark, build, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
-    return spark.read.parquet(out).select("sensor_id", "sample_id", "opened_at", "ts", "value", "n")
+def stream_interval_sample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
+    """The closing reading of each data-driven interval over on-time landed samples, as a stream."""
+    rows = _downsampled(spark, data_dir, "stream_interval_samples", jobs.interval_query, period_s, "last")
+    return rows.select("sensor_id", "sample_id", "opened_at", "ts", "value", "n")
 
 
 # Reference SQL (DuckDB) for the final results of the streaming jobs.

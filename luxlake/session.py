@@ -6,7 +6,9 @@ times in UTC, so the session time zone is pinned to UTC before a job runs.
 Jobs that write tables put them under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), in a folder unique to the current session, so a
 rerun inside one session replaces its own tables and nothing written by
-another session is ever touched.
+another session is ever touched.  A job that is to resume after its
+application ended names that folder itself, with ``spark.luxlake.run.id``:
+sessions with the same id share tables, stored models and stream checkpoints.
 """
 
 from __future__ import annotations

@@ -267,19 +267,23 @@ def earliest_landings(samples: DataFrame, lateness: str = LATENESS,
 
 
 def tumbling_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
-                    lateness_s: int = LATENESS_SECONDS) -> DataFrame:
-    """Clock-aligned floored mean per sensor and window, emitted once each window is final."""
+                    lateness_s: int = LATENESS_SECONDS, how: str = "mean") -> DataFrame:
+    """One value per sensor and clock-aligned window, emitted once each window is final.
+
+    ``how`` is 'mean' (floored) or 'last', the latest reading by (ts, sample_id).
+    """
     s = earliest_landings(samples, lateness, lateness_s)
     agg = s.groupBy("sensor_id", F.window("ts", f"{period_s} seconds").alias("w")).agg(
-        F.sum("reading").alias("_s"), F.count("*").alias("n"))
-    return agg.select("sensor_id", F.col("w.start").alias("window_start"),
-                      floor_div("_s", "n").alias("value"), "n")
+        F.sum("reading").alias("_s"), F.count("*").alias("n"),
+        F.max_by("reading", F.struct("ts", "sample_id")).alias("_last"))
+    value = F.col("_last") if how == "last" else floor_div("_s", "n")
+    return agg.select("sensor_id", F.col("w.start").alias("window_start"), value.alias("value"), "n")
 
 
 def tumbling_query(samples: DataFrame, out: str, checkpoint: str, period_s: int = 30,
-                   available_now: bool = True):
+                   available_now: bool = True, how: str = "mean"):
     """Append each final window to a Parquet table (exactly once via the checkpoint)."""
-    return _start(tumbling_stream(samples, period_s).writeStream.outputMode("append")
+    return _start(tumbling_stream(samples, period_s, how=how).writeStream.outputMode("append")
                   .format("parquet").option("path", out), checkpoint, available_now)
 
 
@@ -297,7 +301,7 @@ _INTERVAL_STATE = T.StructType([
 ])
 
 
-def _interval_state_fn(period_us: int):
+def _interval_state_fn(period_us: int, how: str):
     """Per-sensor interval machine for ``applyInPandasWithState``.
 
     On-time landings wait in state until the watermark (on landing time)
@@ -333,7 +337,7 @@ def _interval_state_fn(period_us: int):
             if opened is None:
                 opened, acc_sum, acc_cnt = int(t[0]), 0, 0
             wins, (opened, acc_sum, acc_cnt) = walk_intervals(t, r, sid, period_us, opened, acc_sum, acc_cnt)
-            rows = [(key[0], s, o, ct, total // cnt, cnt) for s, o, ct, total, cnt, _ in wins]
+            rows = [(key[0], s, o, ct, last if how == "last" else total // cnt, cnt) for s, o, ct, total, cnt, last in wins]
         state.update((opened, int(acc_sum), int(acc_cnt),
                       [int(x) for x in rest["t"]], [int(x) for x in rest["sample_id"]],
                       [None if pd.isna(x) else int(x) for x in rest["reading"]],
@@ -344,22 +348,22 @@ def _interval_state_fn(period_us: int):
     return fn
 
 
-def interval_mean_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
-                         lateness_s: int = LATENESS_SECONDS) -> DataFrame:
-    """Streaming data-driven interval mean over on-time samples, per sensor."""
+def interval_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
+                         lateness_s: int = LATENESS_SECONDS, how: str = "mean") -> DataFrame:
+    """Data-driven intervals over on-time samples, per sensor: floored mean, or with 'last' the closing reading."""
     s = samples.withWatermark("arrived_at", lateness).where(real_rows("arrived_at"))
     s = (s.where(not_late(s, lateness_s))
           .select("sensor_id", "sample_id", F.unix_micros("ts").alias("t"), "reading",
                   F.unix_micros("arrived_at").alias("a"), "arrived_at"))
     out = s.groupBy("sensor_id").applyInPandasWithState(
-        _interval_state_fn(period_s * MICROS), _INTERVAL_OUT, _INTERVAL_STATE, "append",
+        _interval_state_fn(period_s * MICROS, how), _INTERVAL_OUT, _INTERVAL_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     return out.select("sensor_id", "sample_id", F.timestamp_micros("opened_t").alias("opened_at"),
                       F.timestamp_micros("t").alias("ts"), "value", "n")
 
 
-def interval_mean_query(samples: DataFrame, out: str, checkpoint: str, period_s: int = 30,
-                        available_now: bool = True):
+def interval_query(samples: DataFrame, out: str, checkpoint: str, period_s: int = 30,
+                        available_now: bool = True, how: str = "mean"):
     """Append closed intervals to a Parquet table (exactly once via the checkpoint)."""
-    return _start(interval_mean_stream(samples, period_s).writeStream.outputMode("append")
+    return _start(interval_stream(samples, period_s, how=how).writeStream.outputMode("append")
                   .format("parquet").option("path", out), checkpoint, available_now)

@@ -37,8 +37,8 @@ def _on_time_batch(spark, src):
     return samples.where(F.unix_micros("arrived_at") - F.unix_micros("ts") <= 600 * 1_000_000)
 
 
-@pytest.mark.parametrize("kind", ["tumbling", "interval"])
-def test_stream_equals_batch_across_restart(spark, odd_dir, kind):
+@pytest.mark.parametrize("kind, how", [("tumbling", "mean"), ("tumbling", "last"), ("interval", "mean"), ("interval", "last")])
+def test_stream_equals_batch_across_restart(spark, odd_dir, kind, how):
     src = f"{odd_dir}/light_samples.parquet"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     data, control = f"{work}/data", f"{work}/control"
@@ -48,7 +48,7 @@ def test_stream_equals_batch_across_restart(spark, odd_dir, kind):
 
     def run():
         s = with_end_marker(stream_files(spark, data, LIGHT_SAMPLES, max_files_per_trigger=1), control)
-        q = (jobs.tumbling_query(s, out, chk) if kind == "tumbling" else jobs.interval_mean_query(s, out, chk))
+        q = (jobs.tumbling_query if kind == "tumbling" else jobs.interval_query)(s, out, chk, how=how)
         q.awaitTermination()
         assert q.exception() is None
         return q
@@ -62,10 +62,10 @@ def test_stream_equals_batch_across_restart(spark, odd_dir, kind):
     got = spark.read.parquet(out)
     on_time = _on_time_batch(spark, src)
     if kind == "tumbling":
-        want = ds.tumbling(on_time, 30, "mean")
+        want = ds.tumbling(on_time, 30, how)
         cols = ["sensor_id", "window_start", "value", "n"]
     else:
-        want = ds.interval_downsample(on_time, 30, "mean")
+        want = ds.interval_downsample(on_time, 30, how)
         cols = ["sensor_id", "sample_id", "opened_at", "ts", "value", "n"]
     got_rows = sorted(tuple(r) for r in got.select(*cols).collect())
     want_rows = sorted(tuple(r) for r in want.select(*cols).collect())
@@ -177,3 +177,13 @@ def test_clean_stream_quarantines_every_reject_with_its_reason(spark):
     reasons = {"torn": "not_json", "list": "not_object", "null": "not_object", "no_lat": "incomplete",
                "far": "bad_position", "dark": "bad_flux", "when": "bad_timestamp"}
     assert rejects == {k: (values[k], reason) for k, reason in reasons.items()}
+
+
+def test_a_second_session_resumes_where_the_first_stopped(spark, odd_dir):
+    from luxlake.plans import streams
+    expected = msg.on_topic(spark.read.parquet(f"{odd_dir}/messages.parquet")).count()
+    name = os.path.basename(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for _ in range(2):
+        session = spark.newSession()
+        session.conf.set("spark.luxlake.run.id", name)
+        assert streams.subscribe_topic(session, odd_dir).count() == expected
