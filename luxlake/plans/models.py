@@ -158,20 +158,20 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 1234) -> Da
 
 
 def holdout_slot_regression(spark: SparkSession, data_dir: str, seed: int = 1234) -> DataFrame:
-    """Per-slot models fitted on train rows, evaluated on train and held-out rows."""
+    """Per-slot models fitted on train rows, evaluated on train and held-out rows.
+
+    The models are stored, one table per seed: one pass fits them, one scores both splits.
+    """
     rows = regression.train_test_split(_slot_rows(spark, data_dir), seed=seed)
-    models = regression.fit_ols(rows.where(F.col("split") == "train"))
-    scored = regression.predict(rows.join(models.select("slot"), "slot", "left_semi"), models)
+    path = table_path(spark, f"holdout_models_{seed}", data_dir)
+    write_table(regression.fit_ols(rows.where(F.col("split") == "train")), path)
+    scored = regression.predict(rows, load_models(spark, path)).where(F.col("prediction").isNotNull())
     ev = regression.evaluate(scored, ("slot", "split"))
-    train = ev.where(F.col("split") == "train").select(
-        "slot", F.col("n").alias("n_train"), F.col("r2").alias("r2_train"),
-        F.col("rmse").alias("rmse_train"))
-    test = ev.where(F.col("split") == "test").select(
-        "slot", F.col("n").alias("n_test"), F.col("r2").alias("r2_test"),
-        F.col("rmse").alias("rmse_test"))
-    return (train.join(test, "slot", "left")
-                 .select("slot", "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
-                         "r2_train", "rmse_train", "r2_test", "rmse_test"))
+    wide = ev.groupBy("slot").agg(*[F.max(F.when(F.col("split") == part, F.col(c))).alias(f"{c}_{part}")
+                                    for part in ("train", "test") for c in ("n", "r2", "rmse")])
+    return (wide.where(F.col("n_train") > 0)
+                .select("slot", "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
+                        "r2_train", "rmse_train", "r2_test", "rmse_test"))
 
 
 def global_flux_model(spark: SparkSession, data_dir: str, seed: int = 1234) -> DataFrame:
