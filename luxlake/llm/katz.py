@@ -1,136 +1,60 @@
 """Score texts with a Katz backoff language model learned from the corpus.
 
-The model has the counts of all words and of all pairs of neighbouring words in the training documents.
-Pair counts are discounted by Good-Turing; what that frees is given to unseen pairs in proportion to the
-word probabilities, by a backoff weight per context that makes every context sum to exactly 1.
+The model has the counts of all words, pairs and triples of neighbouring words in the training documents.
+Counts of pairs and triples are discounted by Good-Turing. What that frees in a context goes to the words
+never seen there, in proportion to their probability after the shorter context, by a backoff weight that
+makes every context sum to exactly 1. So a triple backs off to its last pair, and a pair to its last word.
 
-The ``VOCABULARY`` most frequent words are classes of their own in pairs. All other words share one class
-in pairs and are told apart within it by their own counts, so the model covers any word. Words are known
-by 64-bit hashes.
-
-Word and pair counts are stored in tables of buckets. To score, the pairs of the documents are sent to the
-bucket that has their counts. Pairs that make up a fixed share of the corpus are few, whatever its size;
-their counts are sent to all executors instead, so no bucket receives a very common pair.
+Words and pairs are known by 64-bit hashes, and a triple by those of its two pairs; none is left out or
+merged with others. The counts are in tables that grow with the corpus and are looked up by joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxlake.llm.common import ship_package, stored, tasks, words
+from luxlake.llm.common import ship_package, small, stored, words
 
-#: Words that are classes of their own; the class of all other words and that of the end of a text follow.
-VOCABULARY = 65_534
-OTHER, END = VOCABULARY, VOCABULARY + 1
-#: Pairs with at least this share of all tokens are common; there can be no more than its inverse (12 bytes each).
-COMMON = 1 / (1 << 21)
-#: Added to every word's count, and to a context's total so that some probability is always left to unseen pairs.
+#: Added to every word's count, and to a context's total so that some probability is always left to unseen words.
 SMOOTH, RESERVE = 0.1, 0.5
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Tokens for each bucket of the tables, about, and documents whose pairs are in memory at once.
-BUCKET, SLICE = 4_000_000, 2048
-
-
-@dataclass
-class Vocabulary:
-    """Word counts: those of the frequent words, and sums over all others."""
-
-    hashes: np.ndarray  # of the frequent words, ascending; the position is the word's class
-    counts: np.ndarray  # by class, OTHER and END included
-    distinct: int  # words and the end
-    rare: int  # distinct words in the class OTHER
-
-    def __post_init__(self) -> None:
-        self.total = int(self.counts.sum())
-        self.scale = self.total + SMOOTH * (self.distinct + 1)
-        spread = np.ones(END + 1)
-        spread[OTHER] = self.rare + 1  # one for all words never seen
-        spread[len(self.hashes): OTHER] = 0
-        weight = self.counts + SMOOTH * spread
-        self.log_word = np.log10(np.maximum(weight, 1e-300) / weight.sum())
-        self.log_base = np.log10((self.counts + SMOOTH) / self.scale)
-
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), OTHER, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, OTHER)
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE))
-
-
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All word hashes of a batch, and the number of words of each document."""
-    column = batch.column("h")
-    return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
-
-
-def _pairs(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all pairs (context in the high 16 bits), an end after each document, and the document of each."""
-    document = np.repeat(np.arange(len(sizes)), sizes + 1)
-    last = np.cumsum(sizes + 1) - 1
-    word = np.full(len(document), END, dtype=np.int64)
-    inner = np.ones(len(document), dtype=bool)
-    inner[last] = False
-    word[inner] = classes
-    before = np.concatenate([[END], word[:-1]])  # a text begins after the end of another
-    return (before << 16 | word).astype(np.uint32), document
-
-
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-
-
-def _lookup(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Counts of ``wanted`` in a table of ascending ``keys``; 0 for others."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, counts[at], 0)
+#: Stands for a word's hash at the end of a text, and twice before its first word.
+END = 0
+#: Documents whose words are in memory at once.
+SLICE = 2048
 
 
-def _count_pairs(training: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
-    """Table ``bucket, keys, counts`` of all pairs; keys ascend within a bucket."""
-    shared = training.sparkSession.sparkContext.broadcast(vocabulary)
+def _tokens(hashed: DataFrame) -> DataFrame:
+    """``doc_id, first, before, word`` for each word of ``doc_id, h`` and each end, with the two words before it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, sizes = _flat(batch)
-            keys, counts = np.unique(_pairs(shared.value.classes(flat), sizes)[0], return_counts=True)
-            bucket = _bucket(keys, buckets)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            keys, counts = keys[order], counts[order].astype(np.uint32)
-            full = np.flatnonzero(np.diff(ends))
-            yield pa.RecordBatch.from_pydict({
-                "bucket": full, "keys": [keys[ends[b]: ends[b + 1]].tobytes() for b in full],
-                "counts": [counts[ends[b]: ends[b + 1]].tobytes() for b in full]},
-                schema=pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, len(b), SLICE)):
+            column = batch.column("h")
+            sizes = np.diff(column.offsets.to_numpy()) + 1
+            starts = np.cumsum(sizes) - sizes
+            inner = np.ones(sizes.sum(), dtype=bool)
+            inner[starts + sizes - 1] = False
+            word = np.full(len(inner), END, dtype=np.int64)
+            word[inner] = column.flatten().to_numpy(zero_copy_only=False)
+            before = np.concatenate([[END], word[:-1]])  # the end of one text stands before the next
+            first = np.concatenate([[END], before[:-1]])
+            first[starts] = END
+            yield pa.RecordBatch.from_pydict({"doc_id": np.repeat(batch.column("doc_id").to_numpy(), sizes),
+                                              "first": first, "before": before, "word": word})
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.frombuffer(b"".join(rows["keys"]), dtype=np.uint32), return_inverse=True)
-        counts = np.bincount(at, weights=np.frombuffer(b"".join(rows["counts"]), dtype=np.uint32)).astype(np.int64)
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
-
-    schema = "bucket bigint, keys binary, counts binary"
-    return stored(training.select("h").mapInArrow(count, schema).groupBy("bucket").applyInPandas(add, schema), "pairs")
+    return hashed.mapInArrow(run, "doc_id bigint, first bigint, before bigint, word bigint")
 
 
 def discounts(frequencies: np.ndarray) -> np.ndarray:
-    """Good-Turing discount factors of the counts 0 to ``DISCOUNTED``; ``frequencies[r]``: pairs seen r times.
+    """Good-Turing discount factors of the counts 0 to ``DISCOUNTED``; ``frequencies[r]``: n-grams seen r times.
 
-    Where few pairs make an estimate useless (not between 0 and 1), half a count is taken off instead.
+    Where few n-grams make an estimate useless (not between 0 and 1), half a count is taken off instead.
     """
     out = np.ones(DISCOUNTED + 1)
     n = frequencies.astype(float)
@@ -141,74 +65,24 @@ def discounts(frequencies: np.ndarray) -> np.ndarray:
     return out
 
 
-@dataclass
-class Backoff:
-    """What scoring needs besides the tables: by context, and the common pairs."""
-
-    discount: np.ndarray
-    log_total: np.ndarray
-    log_backoff: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def score(self, keys: np.ndarray, counts: np.ndarray, log_word: np.ndarray) -> np.ndarray:
-        """Log probability of each pair's second word after its first, seen ``counts`` times."""
-        context, word = keys >> 16, keys & 0xFFFF
-        kept = self.discount[np.minimum(counts, DISCOUNTED + 1)] * counts
-        seen = np.log10(np.maximum(kept, 1e-300)) - self.log_total[context]
-        return np.where(counts > 0, seen, self.log_backoff[context] + log_word[word])
-
-
-def _backoff(pairs: DataFrame, vocabulary: Vocabulary) -> Backoff:
-    """Discounts, backoff weights and common pairs from the table of pair counts."""
-    shared = pairs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
-
-    def by_context(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k, c in zip(batch["keys"], batch["counts"]):
-                keys, counts = np.frombuffer(k, dtype=np.uint32), np.frombuffer(c, dtype=np.int64)
-                contexts, at = np.unique(keys >> 16, return_inverse=True)
-                total = lambda weights: np.bincount(at, weights=weights, minlength=len(contexts))
-                yield pd.DataFrame({"context": contexts.astype(np.int64), "total": total(counts).astype(np.int64),
-                                    "covered": total(10 ** shared.value.log_word[keys & 0xFFFF]),
-                                    **{n: total(counts == r).astype(np.int64) for r, n in enumerate(names, 1)}})
-
-    schema = "context bigint, total bigint, covered double, " + ", ".join(f"{n} bigint" for n in names)
-    table = (pairs.select("keys", "counts").mapInPandas(by_context, schema).groupBy("context")
-             .agg(*[F.sum(c).alias(c) for c in ("total", "covered", *names)]).toPandas())  # a row for each class at most
-    few = table[names].to_numpy(dtype=np.int64).reshape(-1, len(names))
-    discount = discounts(np.concatenate([[0], few.sum(axis=0)]))
-    total = table["total"].to_numpy(dtype=float)
-    taken = few[:, :DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * (1 - discount[1:]))  # what discounting frees
-    left = (taken + RESERVE) / (total + RESERVE)
-    open_ = np.maximum(1 - table["covered"].to_numpy(dtype=float), 1e-12)
-    log_total, log_backoff = np.zeros(END + 1), np.zeros(END + 1)  # a context never seen backs off wholly
-    at = table["context"].to_numpy(dtype=np.int64)
-    log_total[at], log_backoff[at] = np.log10(total + RESERVE), np.log10(left / open_)
-
-    least = max(COMMON * vocabulary.total, 2)
-
-    def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k, c in zip(batch["keys"], batch["counts"]):
-                keys, counts = np.frombuffer(k, dtype=np.uint32), np.frombuffer(c, dtype=np.int64)
-                yield pd.DataFrame({"keys": [keys[counts >= least].tobytes()], "counts": [counts[counts >= least].tobytes()]})
-
-    often = pairs.select("keys", "counts").mapInPandas(common, "keys binary, counts binary").toPandas()
-    keys, counts = np.frombuffer(b"".join(often["keys"]), dtype=np.uint32), np.frombuffer(b"".join(often["counts"]), dtype=np.int64)
-    order = np.argsort(keys)
-    return Backoff(np.append(discount, 1.0), log_total, log_backoff, keys[order], counts[order])
+def _discounted(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``kept``, what discounting leaves of the count ``n``."""
+    few = {r.n: r["count"] for r in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    factors = discounts(np.array([few.get(r, 0) for r in range(DISCOUNTED + 2)]))
+    kept = F.col("n").cast("double")
+    for r in range(1, DISCOUNTED + 1):
+        kept = F.when(F.col("n") == r, F.lit(float(r * factors[r]))).otherwise(kept)
+    return counts.withColumn("kept", kept)
 
 
-def _vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """From the table ``h, n`` of word counts and the number of training texts."""
-    top = counts.orderBy(F.desc("n"), "h").limit(VOCABULARY).toPandas().sort_values("h")  # bounded by VOCABULARY
-    every = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    by_class = np.zeros(END + 1, dtype=np.int64)
-    by_class[: len(top)] = top["n"]
-    by_class[OTHER], by_class[END] = every["n"] - int(top["n"].sum()), texts
-    return Vocabulary(top["h"].to_numpy(dtype=np.int64), by_class, every["words"] + (texts > 0), every["words"] - len(top))
+def _contexts(seen: DataFrame, context: str, log_shorter: str) -> DataFrame:
+    """``log_total, log_backoff`` of every context; ``log_shorter``: probability of a word after the shorter context."""
+    sums = seen.groupBy(context).agg(F.sum("n").alias("total"), F.sum(F.col("n") - F.col("kept")).alias("freed"),
+                                     F.sum(F.pow(F.lit(10.0), log_shorter)).alias("covered"))
+    total = F.col("total") + RESERVE
+    left = (F.col("freed") + RESERVE) / total
+    return sums.select(context, F.log10(total).alias("log_total"),
+                       F.log10(left / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("log_backoff"))
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -223,83 +97,46 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     ``doc_id`` are one document: their numbers are summed. Rows with a null ``doc_id`` are left out. Other
     columns are ignored.
     """
-    spark = ship_package(documents.sparkSession)
-    sc = spark.sparkContext
+    ship_package(documents.sparkSession)
     hashed = (documents.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("w"))
               .select("doc_id", F.transform("w", lambda x: F.xxhash64(x)).alias("h")))
-    training = hashed.where(~held_out)
-    counts = stored(training.select(F.explode_outer("h").alias("h")).where("h is not null").groupBy("h").agg(F.count("*").alias("n")), "words")
-    vocabulary = _vocabulary(counts, documents.where(F.col("doc_id").isNotNull() & ~held_out).count())
-    buckets = max(tasks(spark), vocabulary.total // BUCKET)
-    pairs = _count_pairs(training, vocabulary, buckets)
-    model = sc.broadcast((vocabulary, _backoff(pairs, vocabulary)))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score what the common pairs and frequent words tell; send the rest to its buckets, by document."""
-        v, b = model.value
-        turn = 0
-        for batch in _slices(batches):
-            flat, sizes = _flat(batch)
-            ids, n = batch.column("doc_id").to_numpy(), len(sizes)
-            classes = v.classes(flat)
-            keys, document = _pairs(classes, sizes)
-            word = keys & 0xFFFF
-            own = word != OTHER
-            count = _lookup(b.keys, b.counts, keys)
-            often = count > 0
-            head = np.column_stack([
-                sizes + 1, np.bincount(document, own & (v.counts[word] > 0), n), np.bincount(document, np.where(own, v.log_base[word], 0), n),
-                np.bincount(document[often], b.score(keys[often], count[often], v.log_word), n)])
-            rare = flat[classes == OTHER]
-            parts = {}
-            for name, values, docs in (("keys", keys[~often], document[~often]), ("rare", rare, np.repeat(np.arange(n), sizes)[classes == OTHER])):
-                bucket = _bucket(values.view(np.uint64) if name == "rare" else values, buckets)
-                order = np.argsort(bucket, kind="stable")  # stays in the order of documents within a bucket
-                parts[name] = values[order], docs[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = []
-            for k in range(buckets):
-                row = [k]
-                for values, docs, ends in parts.values():
-                    found, times = np.unique(docs[ends[k]: ends[k + 1]], return_counts=True)
-                    row += [ids[found].tobytes(), times.astype(np.uint32).tobytes(), values[ends[k]: ends[k + 1]].tobytes()]
-                rows.append(row + ([ids.tobytes(), head.tobytes()] if k == (turn + int(ids[0])) % buckets else [b"", b""]))
-            turn += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 8)], names=dealt_names)
-
-    dealt_names = ["bucket", "key_docs", "key_times", "keys", "rare_docs", "rare_times", "rare", "head_docs", "head"]
-
-    def finish(dealt: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        """Score pairs and rare words of one bucket with its counts, and sum by document."""
-        v, b = model.value
-        read = lambda column, kind, rows=dealt: np.frombuffer(b"".join(x for x in rows[column] if x is not None), dtype=kind)
-        keys = read("keys", np.uint32)
-        pair = b.score(keys, _lookup(read("keys", np.uint32, table), read("counts", np.int64, table), keys), v.log_word)
-        rare = read("rare", np.int64)
-        count = _lookup(read("words", np.int64, table), read("word_counts", np.int64, table), rare)
-        within = v.counts[OTHER] + SMOOTH * (v.rare + 1)
-        head = read("head", np.float64).reshape(-1, 4)
-        blank = lambda n: np.zeros(n)
-        docs = np.concatenate([np.repeat(read("key_docs", np.int64), read("key_times", np.uint32)),
-                               np.repeat(read("rare_docs", np.int64), read("rare_times", np.uint32)), read("head_docs", np.int64)])
-        numbers = np.concatenate([
-            np.column_stack([blank(len(keys)), blank(len(keys)), blank(len(keys)), pair]),
-            np.column_stack([blank(len(rare)), count > 0, np.log10((count + SMOOTH) / v.scale), np.log10((count + SMOOTH) / within)]), head])
-        found, at = np.unique(docs, return_inverse=True)
-        return pd.DataFrame({"doc_id": found, **{c: np.bincount(at, weights=numbers[:, i], minlength=len(found)) for i, c in enumerate(sums)}})
-
-    sums = ["n_tokens", "n_known", "base_score", "score"]
-    # The same buckets as in _bucket, for the words outside the vocabulary.
-    seen = counts.select("h", "n").mapInPandas(lambda batches: (
-        x.assign(bucket=_bucket(x["h"].to_numpy().view(np.uint64), buckets)) for x in batches), "h bigint, n bigint, bucket bigint")
-    table = pairs.join(seen.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("h", "n"))).alias("w")), "bucket", "full")
-    table = table.select("bucket", "keys", "counts", F.col("w.h").alias("h"), F.col("w.n").alias("n")).mapInPandas(lambda batches: (
-        x.assign(words=[np.asarray([] if h is None else h, dtype=np.int64).tobytes() for h in x.pop("h")],
-                 word_counts=[np.asarray([] if n is None else n, dtype=np.int64).tobytes() for n in x.pop("n")]) for x in batches),
-        "bucket bigint, keys binary, counts binary, words binary, word_counts binary")
-    dealt = hashed.mapInArrow(deal, "bucket bigint, " + ", ".join(f"{c} binary" for c in dealt_names[1:]))
-    scored = (dealt.groupBy("bucket").cogroup(table.groupBy("bucket"))
-              .applyInPandas(finish, "doc_id bigint, " + ", ".join(f"{c} double" for c in sums)))
-    total = scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums])
-    return total.select("doc_id", held_out.alias("held_out"), F.round("n_tokens").cast("bigint").alias("n_tokens"),
-                        F.round("n_known").cast("bigint").alias("n_known"), F.lit(vocabulary.total).cast("bigint").alias("train_tokens"),
-                        "base_score", "score")
+    training = _tokens(hashed.where(~held_out))
+    context, pair = F.xxhash64("first", "before").alias("context"), F.xxhash64("before", "word").alias("pair")
+
+    pairs = stored(training.groupBy("before", "word").agg(F.count("*").alias("n")), "pairs")
+    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    size = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
+                      F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0)).alias("texts")).first()
+    scale = size["tokens"] + SMOOTH * (size["words"] + 1)  # one for all words never seen
+    single = small(counts.select("word", F.log10((F.col("n") + SMOOTH) / scale).alias("log_word")))
+    pairs = _discounted(pairs).join(single, "word")
+    after_word = small(stored(_contexts(pairs, "before", "log_word"), "word-contexts"))
+    # What follows the pair is divided by its count. At the end of a text that is its first word, after two ends.
+    follows = F.log10(F.when(F.col("word") == END, F.lit(size["texts"])).otherwise(F.col("n")) + RESERVE)
+    pairs = stored(pairs.join(after_word, "before").select(
+        pair, (F.log10("kept") - F.col("log_total")).alias("log_pair"), "log_word", follows.alias("log_follows")), "pair-scores")
+
+    triples = _discounted(stored(training.select(context, pair).groupBy("context", "pair").agg(F.count("*").alias("n")), "triples"))
+    known = triples.join(pairs, "pair")
+    after_pair = _contexts(known, "context", "log_pair")
+
+    # All triples of the training documents are known. The total of each context is taken off with the pair before.
+    learned = (training.select("doc_id", context, pair)
+               .join(known.select("context", "pair", "log_word", (F.log10("kept") - F.col("log_follows")).alias("log_triple")), ["context", "pair"])
+               .select("doc_id", F.lit(1).alias("known"), "log_word", "log_triple"))
+
+    word = F.coalesce("log_word", F.lit(float(np.log10(SMOOTH / scale))))
+    shorter = F.coalesce("log_pair", F.coalesce("word_backoff", F.lit(0.0)) + word)
+    longer = F.coalesce(F.log10("kept") - F.col("log_total"), F.coalesce("log_backoff", F.lit(0.0)) + shorter)
+    fresh = (_tokens(hashed.where(held_out)).select("doc_id", "before", "word", context, pair)
+             .join(single, "word", "left")
+             .join(after_word.select("before", F.col("log_backoff").alias("word_backoff")), "before", "left")
+             .join(pairs.select("pair", "log_pair"), "pair", "left")
+             .join(triples.select("context", "pair", "kept"), ["context", "pair"], "left")
+             .join(after_pair, "context", "left")
+             .select("doc_id", F.col("log_word").isNotNull().cast("int").alias("known"), word.alias("log_word"), longer.alias("log_triple")))
+
+    total = learned.union(fresh).groupBy("doc_id").agg(
+        F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("log_word").alias("base_score"), F.sum("log_triple").alias("score"))
+    return total.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                        F.lit(size["tokens"]).cast("bigint").alias("train_tokens"), "base_score", "score")
