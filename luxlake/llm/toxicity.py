@@ -3,12 +3,13 @@
 Two zstandard dictionaries are made, one of toxic and one of ordinary text. Every window of a document
 is compressed with both; a toxic passage becomes shorter with the toxic dictionary. Most words of toxic
 text are ordinary. So both dictionaries hold the common words of ordinary text, and the toxic one also
-the word beginnings that toxic text uses far more often. The differences over a document's windows give
+the word beginnings that toxic text uses far more often, however rare, if that cannot be chance. The differences over a document's windows give
 its probability, calibrated so that the threshold separates the training texts best.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,8 +31,9 @@ WINDOW, LEVEL = 6, 9
 COMMON_WORDS = 1000
 #: Labelled texts of each class that are used at most.
 PER_LABEL = 2000
-#: Share of toxic texts that use a word beginning, and how much more often than ordinary ones, at least.
-SHARE, LIFT = 0.035, 4
+#: How much more often toxic texts use a word beginning than ordinary ones, at least, and the least likelihood
+#: ratio statistic of that difference. By chance, one beginning in 100,000 reaches it.
+LIFT, EVIDENCE = 4, 19.5
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.7
 
@@ -55,6 +57,12 @@ def _beginnings(texts: list[str]) -> tuple[Counter, int]:
     return uses, max(len(seen), 1)
 
 
+def _evidence(bad: int, n_bad: int, good: int, n_good: int) -> float:
+    """Likelihood ratio statistic of the uses in toxic and ordinary texts against the same rate in both."""
+    rate = (bad + good) / (n_bad + n_good)
+    return 2 * sum(k * math.log(k / (n * rate)) for k, n in ((bad, n_bad), (good, n_good)) if k)
+
+
 @dataclass
 class CompressionModel:
     toxic: bytes
@@ -65,7 +73,7 @@ class CompressionModel:
     def fit(cls, texts: list[str], labels: np.ndarray) -> CompressionModel:
         """Make the dictionaries and the threshold curve from texts labelled 1 (toxic) or 0."""
         (bad, n_bad), (good, n_good) = (_beginnings([t for t, y in zip(texts, labels) if y == c]) for c in (1, 0))
-        often = [s for s, n in bad.items() if n >= max(3, SHARE * n_bad) and n / n_bad >= LIFT * (good[s] + 0.5) / n_good]
+        often = [s for s, n in bad.items() if n / n_bad >= LIFT * (good[s] + 0.5) / n_good and _evidence(n, n_bad, good[s], n_good) >= EVIDENCE]
         marked: list[str] = []
         for s in sorted(often, key=lambda s: (good[s] / n_good - bad[s] / n_bad, -len(s), s)):
             if not any(s.startswith(m) or m.startswith(s) for m in marked):
