@@ -51,11 +51,18 @@ class ChainCRF:
         own = ahead * back
         return own / own.sum(axis=2, keepdims=True) * real[..., None], both
 
-    def decode(self, sequence: np.ndarray, barred: np.ndarray | None = None) -> np.ndarray:
-        """Most probable labels of one sequence (Viterbi). ``barred`` marks labels that an item cannot have."""
+    def doubtful(self, sequence: np.ndarray, label: int) -> np.ndarray:
+        """Items that may have another label than ``label`` in the most probable labelling, whatever their neighbours have."""
+        scores = sequence @ self.items
+        change = (np.maximum((self.pairs - self.pairs[:, [label]]).max(axis=0), self.start - self.start[label])
+                  + np.maximum((self.pairs - self.pairs[label]).max(axis=1), 0))
+        gain = scores - scores[:, [label]] + change
+        gain[:, label] = -1
+        return gain.max(axis=1) >= 0
+
+    def decode(self, sequence: np.ndarray) -> np.ndarray:
+        """Most probable labels of one sequence (Viterbi)."""
         scores = sequence @ self.items
-        if barred is not None:
-            scores = np.where(barred, -1e9, scores)
         best, back = scores[0] + self.start, []
         for row in scores[1:]:
             paths = best[:, None] + self.pairs

@@ -5,16 +5,18 @@ The random field tags tokens as the begin, inside or outside of a secret from th
 around them and the text they stand in. It is trained on the patterns' own findings, half of the time
 without the words around, and so also finds secrets that no pattern describes.
 
-Only tokens of eight or more characters with a digit and a letter can be part of such a secret. All
-others are outside for certain, so the chain falls apart at them, and only the tokens around possible
-secrets have to be decoded. The result is that of decoding the whole text.
+Every token can be part of such a secret. Where the learned weights leave no doubt that a token is outside,
+the chain falls apart, and only the tokens between have to be decoded. The result is that of decoding the
+whole text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,15 +37,14 @@ PATTERNS = (
 LEARNED = "learned"
 #: Texts from which the random field learns, at most.
 SAMPLE = 4000
+#: Tokens in a training sequence, and sequences with and without secrets of these texts, at most.
+LENGTH, PER_KIND = 60, 1000
 #: What replaces a secret in cleaned texts.
 MASK = "[secret]"
 
 _CHARS = "A-Za-z0-9+/_=-"
-_POSSIBLE = re.compile(rf"(?<![{_CHARS}])(?=[{_CHARS}]{{8}})[A-Za-z+/_=-]*+[0-9][{_CHARS}]*")
 _TOKEN = re.compile(rf"[{_CHARS}]+|[^\s{_CHARS}]")
-_JOINED = re.compile(rf"[{_CHARS}]{{2}}")
 _NAME = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|login", re.IGNORECASE)
-_WINDOW = 48  # characters around a possible secret that are tokenised
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
 
 
@@ -54,48 +55,31 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
-def _possible(token: str) -> bool:
-    return len(token) >= 8 and any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-
-
-def _chains(text: str) -> list[list[tuple[int, int]]]:
-    """Token spans around possible secrets; tokens that one window cuts belong to no chain."""
-    windows: list[list[int]] = []
-    for m in _POSSIBLE.finditer(text):
-        if not _possible(m.group()):
-            continue
-        start, end = max(m.start() - _WINDOW, 0), m.end() + _WINDOW
-        if windows and start <= windows[-1][1]:
-            windows[-1][1] = end
-        else:
-            windows.append([start, end])
-    joined = lambda at: 0 < at < len(text) and _JOINED.fullmatch(text, at - 1, at + 1)
-    return [[m.span() for m in _TOKEN.finditer(text, start, end) if not joined(m.start()) and not joined(m.end())]
-            for start, end in windows]
-
-
-def _features(text: str, spans: list[tuple[int, int]], near: bool = True) -> np.ndarray:
-    """Shape of each token, the tokens around it (unless ``near`` is false) and the text as a whole."""
-    tokens = [text[a:b] for a, b in spans]
-    names = [bool(_NAME.search(t)) for t in tokens]
-    rows = []
-    for i, t in enumerate(tokens):
-        n = len(t)
-        digits, upper, lower = (sum(map(f, t)) / n for f in (str.isdigit, str.isupper, str.islower))
-        changes = sum(a.isdigit() != b.isdigit() or a.isupper() != b.isupper() for a, b in zip(t, t[1:])) / n
-        before = tokens[max(i - 3, 0): i]
-        rows.append([
-            1, n >= 8, n >= 16, n >= 28, min(n, 64) / 32, digits, upper, lower, 0.1 < digits < 0.9, upper > 0 and lower > 0,
+@lru_cache(maxsize=100_000)
+def _shape(t: str) -> tuple[float, ...]:
+    """Features of a token by itself, and what it tells about those near it."""
+    n = len(t)
+    digits, upper, lower = (sum(map(f, t)) / n for f in (str.isdigit, str.isupper, str.islower))
+    changes = sum(a.isdigit() != b.isdigit() or a.isupper() != b.isupper() for a, b in zip(t, t[1:])) / n
+    return (1, n >= 8, n >= 16, n >= 28, min(n, 64) / 32, digits, upper, lower, 0.1 < digits < 0.9, upper > 0 and lower > 0,
             changes, len(set(t)) / n, all(c in "0123456789abcdef" for c in t), digits == 1, "-" in t, "_" in t,
-            near and any(names[max(i - 4, 0): i]), near and bool(before) and before[-1] in "=:\"'", near and any(b in "=:" for b in before),
-            near and i + 1 < len(tokens) and tokens[i + 1] in "\"',;", near and i > 0 and _possible(tokens[i - 1]),
-            text.count("=") * 50 > len(text), len(text) < 300])
-    return np.array(rows, dtype=float)
+            bool(_NAME.search(t)), t in "=:\"'", t in "=:", t in "\"',;", n >= 8 and digits > 0 and any(map(str.isalpha, t)))
 
 
-def _barred(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    out = np.zeros((len(spans), 3), dtype=bool)
-    out[:, _BEGIN] = out[:, _INSIDE] = [not _possible(text[a:b]) for a, b in spans]
+def _features(text: str, tokens: list[str], near: bool = True) -> np.ndarray:
+    """Shape of each token, the tokens around it (unless ``near`` is false) and the text as a whole."""
+    place: dict[str, int] = {}
+    at = [place.setdefault(t, len(place)) for t in tokens]
+    own = np.array([_shape(t) for t in place], dtype=float)[at]
+    out = np.zeros((len(tokens), 23))
+    out[:, :16] = own[:, :16]
+    if near:
+        name, opens, assigns, closes, mixed = own[:, 16:].T
+        for column, flag, reach in ((16, name, 4), (17, opens, 1), (18, assigns, 3), (20, mixed, 1)):
+            for k in range(1, reach + 1):
+                out[k:, column] = np.maximum(out[k:, column], flag[:-k])
+        out[:-1, 19] = closes[1:]
+    out[:, 21:] = text.count("=") * 50 > len(text), len(text) < 300
     return out
 
 
@@ -103,30 +87,67 @@ class SecretTagger:
     """The random field, trained on what the patterns find in ``texts``."""
 
     def __init__(self, texts: list[str]):
+        parts: dict[bool, list] = {True: [], False: []}
+        for i, text in enumerate(texts):
+            known, spans = pattern_spans(text), [m.span() for m in _TOKEN.finditer(text)]
+            tags = np.full(len(spans), _OUTSIDE)
+            ends = np.array([b for _, b in spans])
+            for start, end, _ in reversed(known):
+                first = int(np.searchsorted(ends, start, side="right"))
+                last = first
+                while last < len(spans) and spans[last][0] < end:
+                    last += 1
+                tags[first: last] = _INSIDE
+                tags[first] = _BEGIN
+            order = zlib.crc32(text.encode("utf-8", "replace"))
+            for k in range(0, len(spans), LENGTH):
+                cut = tags[k: k + LENGTH]
+                parts[bool(cut.any())].append((zlib.crc32(b"%d" % k, order), i, k, cut))
+        self.field = None
+        if not parts[True]:
+            return
         sequences, labels = [], []
-        for text in texts:
-            known = pattern_spans(text)
-            for spans in _chains(text):
-                tags = [next((_BEGIN if a <= s else _INSIDE for s, e, _ in known if a < e and b > s), _OUTSIDE) for a, b in spans]
+        for found in parts.values():
+            for _, i, k, cut in sorted(found, key=lambda part: part[:3])[:PER_KIND]:
+                tokens = _TOKEN.findall(texts[i])
                 for near in (True, False):
-                    sequences.append(_features(text, spans, near)[:60])
-                    labels.append(np.array(tags[:60]))
-        self.field = ChainCRF(sequences[:4000], labels[:4000], 3) if any(l.any() for l in labels) else None
+                    sequences.append(_features(texts[i], tokens, near)[k: k + LENGTH].copy())  # frees the rest of the text
+                    labels.append(cut)
+        self.field = ChainCRF(sequences, labels, 3)
+        # Secrets are rarer in the texts than in the choice of sequences.
+        rarer = np.log([min(PER_KIND / max(len(found), 1), 1) for found in (parts[False], parts[True])]) @ [1, -1]
+        self.field.items[0, _BEGIN] += rarer
+        self.field.pairs[_OUTSIDE, _INSIDE] += rarer
+        self.field.start[_INSIDE] += rarer
+
+    def _tags(self, text: str) -> np.ndarray:
+        """Most probable tag of every token."""
+        tokens = _TOKEN.findall(text)
+        tags = np.full(len(tokens), _OUTSIDE)
+        if not tokens:
+            return tags
+        features = _features(text, tokens)
+        doubt = self.field.doubtful(features, _OUTSIDE)
+        if doubt.any():
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], doubt, [False]]).astype(int)))
+            for a, b in edges.reshape(-1, 2):
+                a, b = max(a - 1, 0), b + 1  # with the tokens outside on both sides
+                tags[a:b] = self.field.decode(features[a:b])
+        return tags
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         """All secrets of ``text``: those of the patterns, and those that only the field finds, by start."""
         found = pattern_spans(text or "")
-        taken = list(found)
-        for spans in _chains(text or "") if self.field else []:
-            tags = self.field.decode(_features(text, spans), _barred(text, spans))
-            start = None
-            for (a, b), tag, after in zip(spans, tags, [*tags[1:], _OUTSIDE]):
+        tags = self._tags(text) if self.field and text else np.zeros(0)
+        if tags.any():
+            taken, start = list(found), None
+            for m, tag, after in zip(_TOKEN.finditer(text), tags, [*tags[1:], _OUTSIDE]):
                 if tag == _OUTSIDE:
                     continue
-                start = a if tag == _BEGIN or start is None else start
+                start = m.start() if tag == _BEGIN or start is None else start
                 if after != _INSIDE:
-                    if not any(start < e and b > s for s, e, _ in taken):
-                        found.append((start, b, LEARNED))
+                    if not any(start < e and m.end() > s for s, e, _ in taken):
+                        found.append((start, m.end(), LEARNED))
                     start = None
         order = {kind: i for i, (kind, *_) in enumerate(PATTERNS)}
         return sorted(found, key=lambda s: (s[0], order.get(s[2], len(order)), s[1]))
