@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxlake.llm import decontaminate, katz, language, ngram_join, packing, page_text, quality, secret_scan, toxicity, vafile
+from luxlake.llm import (decontaminate, fill_middle, katz, language, ngram_join, packing, page_text, quality, secret_scan, toxicity,
+                         vafile, vector_codes)
 from luxlake.llm.common import read
 from luxlake.llm.labelled import fold, with_labels
 
@@ -72,3 +73,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read(spark, data_dir, "documents"), fold(5) == 0
     model = quality.fit(with_labels(documents.where(~held_out), read(spark, data_dir, "labels"), "quality"))
     return quality.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two of its lines and rearranged for fill-in-the-middle training, as digests.
+
+    ``restored_sha256`` is that of the text rebuilt from the rearranged one.
+    """
+    moved = fill_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_part_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, and what it loses."""
+    return vector_codes.encode_vectors(read(spark, data_dir, "embeddings"))
