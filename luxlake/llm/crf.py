@@ -17,13 +17,13 @@ class ChainCRF:
         for i, (s, l) in enumerate(zip(sequences, labels)):
             x[i, : len(s)], y[i, : len(s)], real[i, : len(s)] = s, l, True
         self.items, self.pairs, self.start = np.zeros((width, n_labels)), np.zeros((n_labels, n_labels)), np.zeros(n_labels)
-        one = np.eye(n_labels)
+        one, flat = np.eye(n_labels), x.reshape(-1, width)
         seen = one[y] * real[..., None]
         seen_pairs = np.einsum("ntk,ntl->kl", seen[:, :-1], seen[:, 1:])
         first, second = ([np.zeros_like(p) for p in (self.items, self.pairs, self.start)] for _ in range(2))
         for step in range(1, steps + 1):
             own, both = self._marginals(x @ self.items, real)
-            grad = [np.einsum("ntf,ntk->fk", x, seen - own), seen_pairs - both, (seen[:, 0] - own[:, 0]).sum(axis=0)]
+            grad = [flat.T @ (seen - own).reshape(len(flat), -1), seen_pairs - both, (seen[:, 0] - own[:, 0]).sum(axis=0)]
             for k, (p, g) in enumerate(zip((self.items, self.pairs, self.start), grad)):
                 g = g / n - ridge * p
                 first[k] = 0.9 * first[k] + 0.1 * g
@@ -32,28 +32,29 @@ class ChainCRF:
 
     def _marginals(self, scores: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities of each item's label, and expected counts of label pairs, by forward and backward sums."""
-        n, longest, k = scores.shape
-        move = np.exp(self.pairs)
+        scores, real = np.ascontiguousarray(scores.transpose(1, 0, 2)), real.T[..., None]  # place first, so that each step reads one run
+        move, k = np.exp(self.pairs), scores.shape[2]
         local = np.exp(scores - scores.max(axis=2, keepdims=True))
         ahead, back = np.zeros_like(local), np.ones_like(local)
-        ahead[:, 0] = local[:, 0] * np.exp(self.start)
-        ahead[:, 0] /= ahead[:, 0].sum(axis=1, keepdims=True)
-        for t in range(1, longest):
-            a = (ahead[:, t - 1] @ move) * local[:, t]
-            ahead[:, t] = np.where(real[:, t, None], a / a.sum(axis=1, keepdims=True), ahead[:, t - 1])
+        ahead[0] = local[0] * np.exp(self.start)
+        ahead[0] /= ahead[0].sum(axis=1, keepdims=True)
+        for t in range(1, len(local)):
+            a = (ahead[t - 1] @ move) * local[t]
+            ahead[t] = np.where(real[t], a / a.sum(axis=1, keepdims=True), ahead[t - 1])
         both = np.zeros((k, k))
-        for t in range(longest - 1, 0, -1):
-            b = local[:, t] * back[:, t]
-            joint = ahead[:, t - 1, :, None] * move * b[:, None, :]
-            both += (joint / joint.sum(axis=(1, 2), keepdims=True) * real[:, t, None, None]).sum(axis=0)
-            b = b @ move.T
-            back[:, t - 1] = np.where(real[:, t, None], b / b.sum(axis=1, keepdims=True), 1.0)
+        for t in range(len(local) - 1, 0, -1):
+            b = local[t] * back[t]
+            on = b @ move.T
+            both += move * ((ahead[t - 1] * (real[t] / (ahead[t - 1] * on).sum(axis=1, keepdims=True))).T @ b)
+            back[t - 1] = np.where(real[t], on / on.sum(axis=1, keepdims=True), 1.0)
         own = ahead * back
-        return own / own.sum(axis=2, keepdims=True) * real[..., None], both
+        return (own / own.sum(axis=2, keepdims=True) * real).transpose(1, 0, 2), both
 
-    def doubtful(self, sequence: np.ndarray, label: int) -> np.ndarray:
-        """Items that may have another label than ``label`` in the most probable labelling, whatever their neighbours have."""
-        scores = sequence @ self.items
+    def doubtful(self, scores: np.ndarray, label: int) -> np.ndarray:
+        """Items that may have another label than ``label`` in the most probable labelling, whatever their neighbours have.
+
+        ``scores`` holds the weighted features of each item for each label.
+        """
         change = (np.maximum((self.pairs - self.pairs[:, [label]]).max(axis=0), self.start - self.start[label])
                   + np.maximum((self.pairs - self.pairs[label]).max(axis=1), 0))
         gain = scores - scores[:, [label]] + change
@@ -62,7 +63,10 @@ class ChainCRF:
 
     def decode(self, sequence: np.ndarray) -> np.ndarray:
         """Most probable labels of one sequence (Viterbi)."""
-        scores = sequence @ self.items
+        return self.best_path(sequence @ self.items)
+
+    def best_path(self, scores: np.ndarray) -> np.ndarray:
+        """Most probable labels of items with these scores."""
         best, back = scores[0] + self.start, []
         for row in scores[1:]:
             paths = best[:, None] + self.pairs

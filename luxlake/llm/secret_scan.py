@@ -39,6 +39,8 @@ LEARNED = "learned"
 SAMPLE = 4000
 #: Tokens in a training sequence, and sequences with and without secrets of these texts, at most.
 LENGTH, PER_KIND = 60, 1000
+#: Tokens whose scores are remembered before starting anew.
+REMEMBERED = 200_000
 #: What replaces a secret in cleaned texts.
 MASK = "[secret]"
 
@@ -59,10 +61,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 def _shape(t: str) -> tuple[float, ...]:
     """Features of a token by itself, and what it tells about those near it."""
     n = len(t)
-    digits, upper, lower = (sum(map(f, t)) / n for f in (str.isdigit, str.isupper, str.islower))
-    changes = sum(a.isdigit() != b.isdigit() or a.isupper() != b.isupper() for a, b in zip(t, t[1:])) / n
+    if t.isascii() and t.isalpha() and t.islower():
+        digits, upper, lower, changes = 0, 0, 1, 0
+    else:
+        digits, upper, lower = (sum(map(f, t)) / n for f in (str.isdigit, str.isupper, str.islower))
+        changes = sum(a.isdigit() != b.isdigit() or a.isupper() != b.isupper() for a, b in zip(t, t[1:])) / n
     return (1, n >= 8, n >= 16, n >= 28, min(n, 64) / 32, digits, upper, lower, 0.1 < digits < 0.9, upper > 0 and lower > 0,
-            changes, len(set(t)) / n, all(c in "0123456789abcdef" for c in t), digits == 1, "-" in t, "_" in t,
+            changes, len(set(t)) / n, not t.strip("0123456789abcdef"), digits == 1, "-" in t, "_" in t,
             bool(_NAME.search(t)), t in "=:\"'", t in "=:", t in "\"',;", n >= 8 and digits > 0 and any(map(str.isalpha, t)))
 
 
@@ -83,6 +88,24 @@ def _features(text: str, tokens: list[str], near: bool = True) -> np.ndarray:
     return out
 
 
+class _KnownTokens(dict):
+    """Places in ``rows`` of the tokens met so far: what each adds to its own label scores, and what it tells about those near it.
+
+    A token's score is a weighted sum of its features, so the part that depends on the token alone is worked out once.
+    """
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.rows = weights[:16], np.zeros((4096, weights.shape[1] + 5))
+
+    def __missing__(self, token: str) -> int:
+        place = self[token] = len(self)
+        if place == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        shape = _shape.__wrapped__(token)
+        self.rows[place, :-5], self.rows[place, -5:] = np.dot(shape[:16], self.weights), shape[16:]
+        return place
+
+
 class SecretTagger:
     """The random field, trained on what the patterns find in ``texts``."""
 
@@ -103,7 +126,7 @@ class SecretTagger:
             for k in range(0, len(spans), LENGTH):
                 cut = tags[k: k + LENGTH]
                 parts[bool(cut.any())].append((zlib.crc32(b"%d" % k, order), i, k, cut))
-        self.field = None
+        self.field, self._known = None, None
         if not parts[True]:
             return
         sequences, labels = [], []
@@ -120,19 +143,32 @@ class SecretTagger:
         self.field.pairs[_OUTSIDE, _INSIDE] += rarer
         self.field.start[_INSIDE] += rarer
 
+    def _scores(self, text: str, tokens: list[str]) -> np.ndarray:
+        """Weighted features of every token for each tag, as from ``_features``."""
+        if self._known is None or len(self._known) > REMEMBERED:
+            self._known = _KnownTokens(self.field.items)
+        places = list(map(self._known.__getitem__, tokens))
+        rows = self._known.rows[places]
+        scores, weights = rows[:, :-5], self.field.items
+        for flag, column, reach in zip(rows[:, -5:].T, (16, 17, 18, 19, 20), (4, 1, 3, -1, 1)):
+            at = np.flatnonzero(flag)
+            near = np.unique(at[:, None] + np.arange(1, reach + 1)) if reach > 0 else at - 1
+            scores[near[(near >= 0) & (near < len(tokens))]] += weights[column]
+        return scores + np.array([text.count("=") * 50 > len(text), len(text) < 300], dtype=float) @ weights[21:]
+
     def _tags(self, text: str) -> np.ndarray:
         """Most probable tag of every token."""
         tokens = _TOKEN.findall(text)
         tags = np.full(len(tokens), _OUTSIDE)
         if not tokens:
             return tags
-        features = _features(text, tokens)
-        doubt = self.field.doubtful(features, _OUTSIDE)
+        scores = self._scores(text, tokens)
+        doubt = self.field.doubtful(scores, _OUTSIDE)
         if doubt.any():
             edges = np.flatnonzero(np.diff(np.concatenate([[False], doubt, [False]]).astype(int)))
             for a, b in edges.reshape(-1, 2):
                 a, b = max(a - 1, 0), b + 1  # with the tokens outside on both sides
-                tags[a:b] = self.field.decode(features[a:b])
+                tags[a:b] = self.field.best_path(scores[a:b])
         return tags
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
@@ -154,7 +190,7 @@ class SecretTagger:
 
 
 def fit(documents: DataFrame) -> SecretTagger:
-    """Learn from about ``SAMPLE`` texts that hold an assignment, key or digit, or all if there are fewer."""
+    """Learn from about ``SAMPLE`` texts of at most 50,000 characters with two digits in a row, or all if there are fewer."""
     rows = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9]{2}") & (F.length("text") <= 50_000))
     share = min(1.0, SAMPLE / max(rows.count(), 1))
     picked = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
