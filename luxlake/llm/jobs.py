@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from luxlake.llm import (decontaminate, fill_middle, katz, language, ngram_join, packing, page_text, quality, secret_scan, toxicity,
                          vafile, vector_codes)
 from luxlake.llm.common import read
-from luxlake.llm.labelled import fold, with_labels
+from luxlake.llm.labelled import fold
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -57,7 +57,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of them is held out from learning."""
     documents, held_out = read(spark, data_dir, "documents"), fold(3) == 1
-    model = toxicity.fit(with_labels(documents.where(~held_out), read(spark, data_dir, "labels"), "toxic"))
+    model = toxicity.fit(documents.where(~held_out), read(spark, data_dir, "labels"))
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a fifth of them is held out from learning."""
     documents, held_out = read(spark, data_dir, "documents"), fold(5) == 0
-    model = quality.fit(with_labels(documents.where(~held_out), read(spark, data_dir, "labels"), "quality"))
+    model = quality.fit(documents.where(~held_out), read(spark, data_dir, "labels"))
     return quality.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -12,18 +12,18 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, label: str, per_label: int, max_chars: int = 100_000) -> pd.DataFrame:
-    """About ``per_label`` texts of each value of ``label``, or all where there are fewer.
+def bounded_sample(documents: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int = 100_000) -> pd.DataFrame:
+    """``doc_id, text, label`` for about ``per_label`` documents of each value of ``label``, or all where there are fewer.
 
-    The choice depends on ``doc_id`` alone, so it does not change with the partitioning. Texts over
-    ``max_chars`` characters are left to the others, which bounds what the driver receives.
+    The column ``label`` of ``labels`` tells it by ``doc_id``; ``labels`` may be ``documents`` itself. The choice is made on ids
+    alone, so only the chosen texts ever move between tasks. It depends on nothing but ``doc_id`` and so does not change with the
+    partitioning. Texts over ``max_chars`` characters are left to the others, which bounds what the driver receives.
     """
-    rows = rows.where(F.col(label).isNotNull() & (F.length("text") <= max_chars)).select("doc_id", "text", F.col(label).alias("label"))
-    share = rows.groupBy("label").agg((F.lit(float(per_label)) / F.count("*")).alias("share"))
+    texts = documents.where(F.length("text") <= max_chars).select("doc_id", "text")
+    rows = labels.select("doc_id", F.col(label).alias("label")).where("label IS NOT NULL")
+    if labels is not documents:
+        rows = rows.join(texts.select("doc_id"), "doc_id", "left_semi")
+    share = F.broadcast(rows.groupBy("label").agg((F.lit(float(per_label)) / F.count("*")).alias("share")))  # a row for each class
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    return rows.join(share, "label").where(picked).select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-
-
-def with_labels(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id, text`` and the column ``label`` of ``labels`` for the labelled documents."""
-    return documents.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+    chosen = F.broadcast(rows.join(share, "label").where(picked).select("doc_id", "label").distinct())  # about per_label ids for each class
+    return texts.join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"], ignore_index=True)

@@ -79,7 +79,7 @@ class Profiles:
 
 def fit(labelled: DataFrame) -> Profiles:
     """Profiles from ``doc_id, text, lang``; rows with a null language are left out."""
-    sample = bounded_sample(labelled, "lang", PER_LANGUAGE)
+    sample = bounded_sample(labelled, labelled, "lang", PER_LANGUAGE)
     return Profiles(list(sample["text"]), list(sample["label"]))
 
 

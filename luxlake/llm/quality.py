@@ -66,11 +66,13 @@ class AttentionModel:
     """Gated attention over passages and a logistic output, learned by gradient descent."""
 
     def __init__(self, bags: list[np.ndarray], labels: np.ndarray, hidden: int = 12, steps: int = 400, rate: float = 0.02):
-        flat = np.concatenate(bags)
+        flat = np.concatenate(bags or [encode(None)])
         self.mean, self.spread = flat.mean(axis=0), flat.std(axis=0) + 1e-6
         rng, n = np.random.default_rng(0), flat.shape[1]
         self.p = {"e": rng.normal(0, n ** -0.5, (n + 1, hidden)), "v": rng.normal(0, hidden ** -0.5, (hidden, hidden)),
                   "u": rng.normal(0, hidden ** -0.5, (hidden, hidden)), "w": np.zeros(hidden), "o": np.zeros(hidden + 1)}
+        if not bags:
+            return
         bag = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         weight = np.where(labels == 1, 0.5 / max((labels == 1).mean(), 1e-9), 0.5 / max((labels != 1).mean(), 1e-9)) / len(bags)
@@ -105,9 +107,12 @@ class AttentionModel:
         return self._forward(np.concatenate(bags), bag, len(bags))[-1] if bags else np.zeros(0)
 
 
-def fit(labelled: DataFrame) -> AttentionModel:
-    """Fit on ``doc_id, text, quality``: at most about ``PER_LABEL`` documents of each class. Needs one labelled row."""
-    sample = bounded_sample(labelled, "quality", PER_LABEL)
+def fit(documents: DataFrame, labels: DataFrame) -> AttentionModel:
+    """Fit on the documents whose ``quality`` is in ``labels``: at most about ``PER_LABEL`` of each class.
+
+    Without any, every document scores one half.
+    """
+    sample = bounded_sample(documents, labels, "quality", PER_LABEL)
     bags = [encode(t) for t in sample["text"]]
     return AttentionModel([b[:: -(-len(b) // LEARNED_PASSAGES)] for b in bags], sample["label"].to_numpy(dtype=float))
 

@@ -113,9 +113,9 @@ class CompressionModel:
         return self.curve.score(self.features(texts)) * np.array([bool(_words(t)) for t in texts])
 
 
-def fit(labelled: DataFrame) -> CompressionModel:
-    """Fit on ``doc_id, text, toxic``: at most about ``PER_LABEL`` texts of each class."""
-    sample = bounded_sample(labelled, "toxic", PER_LABEL)
+def fit(documents: DataFrame, labels: DataFrame) -> CompressionModel:
+    """Fit on the documents that ``labels`` marks as ``toxic`` or not: at most about ``PER_LABEL`` texts of each class."""
+    sample = bounded_sample(documents, labels, "toxic", PER_LABEL)
     return CompressionModel.fit(list(sample["text"]), sample["label"].to_numpy())
 
 
