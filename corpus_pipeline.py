@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from luxlake.llm import decontaminate, ngram_join, packing, secret_scan, toxicity
 from luxlake.llm.common import read, stored, without
 from luxlake.llm.jobs import tokenizer_file
-from luxlake.llm.labelled import with_labels
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out toxic documents, told by a model of the labelled ones."""
-    return toxicity.without_toxic(docs, toxicity.fit(with_labels(docs, read(spark, data_dir, "labels"), "toxic")))
+    return toxicity.without_toxic(docs, toxicity.fit(docs, read(spark, data_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
