@@ -2,8 +2,7 @@
 
 Each job streams a table from its files, runs until everything available
 is processed (``availableNow``), and returns what its sink holds.  Jobs
-with event-time windows finish with an end-of-input marker so windows that
-can no longer change are all emitted.  Checkpoints live beside the output
+with windows then give those that only the end of the data has closed.  Checkpoints live beside the output
 tables, so running a job again in the same session resumes from them and
 adds nothing.
 """
@@ -16,12 +15,12 @@ from luxlake.operators import cleaning
 from luxlake.plans._common import load
 from luxlake.plans.documents import GLOBAL_OUTLIER_BOUND_SQL
 from luxlake.plans.messages import READING_DOCUMENTS_SQL
-from luxlake.plans.samples import DEDUPE_SAMPLES_SQL
+from luxlake.plans.samples import DEDUPE_SAMPLES_SQL, published_readings
 from luxlake.session import table_path, use_utc
 from luxlake.sources.schemas import LIGHT_SAMPLES, MESSAGES
-from luxlake.streaming import jobs
-from luxlake.streaming.sources import (ensure_control_folder, mark_end_of_input, stream_table,
-                                       with_end_marker)
+from luxlake.sources.sinks import read_version
+from luxlake.streaming import jobs, settled
+from luxlake.streaming.sources import stream_table
 
 READING_COLUMNS = ("message_id", "_id", "lat", "lng", "xcoor", "ycoor", "URI", "flux", "timestamp", "raw")
 
@@ -37,19 +36,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _run_to_end(spark: SparkSession, build, control: str, schema, time_columns) -> None:
-    """Run a windowed job over a bounded replay and drain it.
-
-    The table is read to its end first, in as many batches as it takes.  Only
-    then the end-of-input marker is written, and a second run emits the windows
-    that were still open.
-    """
-    ensure_control_folder(spark, control, schema)
-    _run(build())
-    mark_end_of_input(spark, control, schema, time_columns)
-    _run(build())
-
-
 def subscribe_topic(spark: SparkSession, data_dir: str, topic: str = "fleet/light") -> DataFrame:
     """Every delivery on one topic, consumed as a stream into the ``subscribed`` table."""
     out, chk = table_path(spark, "subscribed", data_dir), table_path(spark, "checkpoints/subscribed", data_dir)
@@ -87,46 +73,57 @@ def stream_sensor_flux_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor reading statistics kept up to date as samples land."""
     out, chk = table_path(spark, "stream_sensor_stats", data_dir), table_path(spark, "checkpoints/stream_sensor_stats", data_dir)
     _run(jobs.sensor_stats_query(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), out, chk))
-    return spark.read.parquet(out).select("sensor_id", "n", "mean", "sd", "min", "max")
+    return jobs.read_sensor_stats(spark, out)
 
 
-def _downsampled(spark: SparkSession, data_dir: str, name: str, query, period_s: int, how: str) -> DataFrame:
-    """Run a windowed sample job to its end into the table ``name`` and return the table."""
-    out, chk = table_path(spark, name, data_dir), table_path(spark, f"checkpoints/{name}", data_dir)
-    control = table_path(spark, f"control/{name}", data_dir)
+def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's latest valid reading and position, kept current as messages arrive."""
+    out, chk = table_path(spark, "latest_readings", data_dir), table_path(spark, "checkpoints/latest_readings", data_dir)
+    _run(jobs.latest_readings_query(_stream(spark, data_dir, "messages", MESSAGES), out, chk))
+    return read_version(spark, out, jobs.LATEST_SCHEMA)
 
-    def build():
-        s = with_end_marker(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), control)
-        return query(s, out, chk, period_s, how=how)
 
-    _run_to_end(spark, build, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
-    return spark.read.parquet(out)
+def _settled(spark: SparkSession, data_dir: str, name: str, reduction: settled.Reduction) -> DataFrame:
+    """Stream the samples to their end through ``reduction`` into the table ``name`` and return the table."""
+    job = settled.SettledStream(spark, reduction, table_path(spark, name, data_dir), table_path(spark, f"checkpoints/{name}", data_dir))
+    _run(job.start(_stream(spark, data_dir, "light_samples", LIGHT_SAMPLES), load(spark, data_dir, "light_samples")))
+    return job.finish()
 
 
 def stream_tumbling_downsample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Clock-aligned 30-second floored means per sensor over on-time landed samples."""
-    rows = _downsampled(spark, data_dir, "stream_tumbling", jobs.tumbling_query, period_s, "mean")
+    rows = _settled(spark, data_dir, "stream_tumbling", settled.tumbling(period_s, "mean"))
     return rows.select("sensor_id", "window_start", "value", "n")
 
 
 def stream_tumbling_last(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """Latest reading per sensor and clock-aligned 30-second window over on-time landed samples."""
-    rows = _downsampled(spark, data_dir, "stream_tumbling_last", jobs.tumbling_query, period_s, "last")
+    rows = _settled(spark, data_dir, "stream_tumbling_last", settled.tumbling(period_s, "last"))
     return rows.select("sensor_id", "window_start", "value", "n")
 
 
 def stream_interval_mean(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """The device's data-driven interval mean over on-time landed samples, as a stream."""
-    rows = _downsampled(spark, data_dir, "stream_intervals", jobs.interval_query, period_s, "mean")
+    rows = _settled(spark, data_dir, "stream_intervals", settled.intervals(period_s, "mean"))
     return rows.select("sensor_id", "sample_id", "opened_at", "ts", "value", "n")
 
 
 def stream_interval_sample(spark: SparkSession, data_dir: str, period_s: int = 30) -> DataFrame:
     """The closing reading of each data-driven interval over on-time landed samples, as a stream."""
-    rows = _downsampled(spark, data_dir, "stream_interval_samples", jobs.interval_query, period_s, "last")
+    rows = _settled(spark, data_dir, "stream_interval_samples", settled.intervals(period_s, "last"))
     return rows.select("sensor_id", "sample_id", "opened_at", "ts", "value", "n")
 
 
+def stream_publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading messages of every registered device, published as its raw samples land.
+
+    The ``stream_published`` table receives each message once; late samples are left out.
+    """
+    devices = load(spark, data_dir, "devices").select("sensor_id", "lat", "lng", "layout", "publish_mode", "period_s")
+    rows = _settled(spark, data_dir, "stream_published", published_readings(devices))
+    return rows.select("sensor_id", "sample_id", "topic", "value", "URI", "flux", "timestamp", "lat", "lng", "xcoor", "ycoor")
+
+
 # Reference SQL (DuckDB) for the final results of the streaming jobs.
 
 SUBSCRIBE_TOPIC_SQL = "SELECT message_id, value, published_at FROM messages WHERE topic = 'fleet/light'"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
@@ -39,6 +40,29 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by=()) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def _version(spark: SparkSession, path: str) -> int:
+    """Number of the newest complete version of a versioned table, -1 before the first."""
+    log = f"{path}/complete"
+    return spark.read.schema("version bigint").parquet(log).agg(F.max("version")).first()[0] if table_exists(spark, log, "version bigint") else -1
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Make ``df`` the newest version of a versioned table; readers see the one before until it is complete.
+
+    ``df`` may read the versions before it.
+    """
+    spark = df.sparkSession
+    number = _version(spark, path) + 1
+    df.write.mode("overwrite").parquet(f"{path}/version-{number}")
+    spark.range(number, number + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{path}/complete")
+
+
+def read_version(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete version of a versioned table; no rows before the first."""
+    number = _version(spark, path)
+    return spark.createDataFrame([], schema) if number < 0 else spark.read.schema(schema).parquet(f"{path}/version-{number}")
+
+
 def append_new(df: DataFrame, path: str, key, partition_by=()) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``."""
     spark = df.sparkSession

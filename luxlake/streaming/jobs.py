@@ -9,7 +9,6 @@ repairs its own output instead of duplicating it.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from luxlake.functions import parse_flux, parse_wallclock
 from luxlake.operators import cleaning
 from luxlake.operators import messages as msg
-from luxlake.operators.downsample import MICROS, floor_div, walk_intervals
-from luxlake.sources.sinks import ensure_table
-from luxlake.streaming.sources import real_rows
-
-LATENESS = "10 minutes"
-LATENESS_SECONDS = 600
+from luxlake.sources.sinks import ensure_table, read_version, write_version
 
 
 def _start(stream_writer, checkpoint: str, available_now: bool = True):
@@ -136,15 +130,22 @@ def _reject_reason() -> F.Column:
              .when(F.col("_ts").isNull(), "bad_timestamp"))
 
 
+READING = ("message_id", "lat", "lng", "flux", "sensor_id", "ts")
+
+
+def with_reason(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as readings (``READING``), with ``value`` and the ``reason`` why one is none."""
+    typed = decoded.withColumn("_flux", parse_flux("flux")).withColumn("_ts", parse_wallclock("timestamp"))
+    return typed.select("message_id", "lat", "lng", F.col("_flux").alias("flux"), F.col("URI").alias("sensor_id"),
+                        F.col("_ts").alias("ts"), "value", _reject_reason().alias("reason"))
+
+
 def clean_batch(readings: str, quarantine: str):
     """The ``foreachBatch`` writer of streaming cleaning: kept rows, and rejects with their reason, per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.withColumn("_flux", parse_flux("flux")).withColumn("_ts", parse_wallclock("timestamp"))
-        typed = typed.withColumn("reason", _reject_reason()).persist()
+        typed = with_reason(batch).persist()
         try:
-            _write_batch(typed.where("reason IS NULL").select(
-                "message_id", "lat", "lng", F.col("_flux").alias("flux"),
-                F.col("URI").alias("sensor_id"), F.col("_ts").alias("ts")), readings, batch_id)
+            _write_batch(typed.where("reason IS NULL").select(*READING), readings, batch_id)
             _write_batch(typed.where("reason IS NOT NULL").select("message_id", "value", "reason"), quarantine, batch_id)
         finally:
             typed.unpersist()
@@ -182,188 +183,86 @@ def outlier_filter_query(messages: DataFrame, bound, out: str, checkpoint: str,
                   checkpoint, available_now)
 
 
-# ---------------------------------------------------------------- samples
-
-_LANDING = T.StructType([
-    T.StructField("sensor_id", T.LongType()), T.StructField("sample_id", T.LongType()),
-    T.StructField("reading", T.LongType()),
-])
-
-
-def _first_landings(key, batches, state):
-    """Emit each sample's earliest landing once, for one (day, id bucket) group.
-
-    Every landing of a sample carries the same id and ts, so all of them
-    meet in the same group; the ids already emitted stay in the group's state.
-    """
-    seen = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values("arrived_at", kind="mergesort").drop_duplicates("sample_id")
-    pdf = pdf[~np.isin(pdf["sample_id"].to_numpy(dtype=np.int64), seen)]
-    if len(pdf):
-        state.update((np.union1d(seen, pdf["sample_id"].to_numpy(dtype=np.int64)).tolist(),))
-    yield pdf[["sensor_id", "sample_id", "reading"]]
-
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Per sensor, the reading with the greatest (ts, message_id)."""
+    best = F.max(F.struct("ts", "message_id", "flux", "lat", "lng")).alias("_r")
+    return readings.groupBy("sensor_id").agg(best).select("sensor_id", "_r.message_id", "_r.ts", "_r.flux", "_r.lat", "_r.lng")
 
-def first_landings(samples: DataFrame, buckets: int = 64) -> DataFrame:
-    """Each sample's earliest landing exactly once, whatever the batch boundaries or file order.
 
-    Groups are (day of ts, hash bucket of sample_id): each state update is
-    vectorised over many samples, and a busy sensor's ids spread over all
-    buckets instead of one state row.
-    """
-    keyed = (samples.withColumn("_day", F.to_date("ts"))
-                    .withColumn("_bucket", F.pmod(F.xxhash64("sample_id"), F.lit(buckets))))
-    return keyed.groupBy("_day", "_bucket").applyInPandasWithState(
-        _first_landings, _LANDING, "seen array<bigint>", "append", GroupStateTimeout.NoTimeout)
+LATEST_SCHEMA = "sensor_id bigint, message_id string, ts timestamp, flux double, lat double, lng double"
 
 
-def sensor_stats(samples: DataFrame) -> DataFrame:
-    """Running per-sensor reading statistics; a sample counts once, by its earliest landing.
+def latest_readings_query(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Keep the versioned table ``out`` at each sensor's latest valid reading.
 
-    A sample whose earliest landing has no reading does not count.  No
-    landing is too late here, so the ids seen stay in state, spread over
-    (day, id bucket) groups (use the RocksDB state store provider for large
-    fleets).
+    Every micro-batch compares its own readings with the table. The greatest of all is the same however often
+    and in whatever order messages come, so the stream keeps no state and a replayed batch changes nothing.
     """
-    s = first_landings(samples).where(F.col("reading").isNotNull())
-    return s.groupBy("sensor_id").agg(
-        F.count("*").alias("n"), F.avg("reading").alias("mean"), F.stddev_samp("reading").alias("sd"),
-        F.min("reading").alias("min"), F.max("reading").alias("max"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = with_reason(msg.decoded(batch, with_problem=True)).where("reason IS NULL").select(*READING)
+        held = read_version(batch.sparkSession, out, LATEST_SCHEMA).select(*READING)
+        write_version(latest_readings(held.unionByName(fresh)), out)
 
+    return _start(msg.on_topic(messages).writeStream.foreachBatch(write), checkpoint, available_now)
 
-def sensor_stats_query(samples: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Keep a per-sensor statistics table up to date; each batch replaces it whole."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-    return _start(sensor_stats(samples).writeStream.outputMode("complete").foreachBatch(write),
-                  checkpoint, available_now)
 
+# ---------------------------------------------------------------- samples
 
-def not_late(samples: DataFrame, lateness_s: int = LATENESS_SECONDS) -> F.Column:
-    """A sample is on time when it landed at most ``lateness_s`` after its ts."""
-    return F.unix_micros("arrived_at") - F.unix_micros("ts") <= F.lit(lateness_s * MICROS)
+_KNOWN = "sample_id array<bigint>, sensor_id array<bigint>, reading array<bigint>, arrived array<bigint>"
 
+_PART = "day date, bucket bigint, sensor_id bigint, n bigint, mean double, m2 double, min bigint, max bigint"
 
-def earliest_landings(samples: DataFrame, lateness: str = LATENESS,
-                      lateness_s: int = LATENESS_SECONDS) -> DataFrame:
-    """On-time samples, each represented by its earliest landing, NULL readings skipped.
 
-    Lateness is a property of each landing (landed more than ``lateness``
-    after ts), so late landings are dropped first; a later copy of a sample
-    is never on time when its first landing was not.  The earliest landing
-    per (sample_id, ts) is then chosen by a streaming aggregation that the
-    watermark finalises, and only then are NULL readings skipped, so a
-    sample whose first landing has no reading does not count.  Samples land
-    in order and on-time samples are at most ``lateness`` old, so a
-    watermark on ``ts`` with that delay never drops an on-time sample.
-    """
-    s = samples.withWatermark("ts", lateness).where(real_rows("ts"))
-    s = s.where(not_late(s, lateness_s))
-    first = s.groupBy("sample_id", "ts").agg(
-        F.min_by(F.struct("sensor_id", "reading", "arrived_at"), F.col("arrived_at")).alias("_r"))
-    return (first.select("sample_id", "ts", "_r.sensor_id", "_r.reading", "_r.arrived_at")
-                 .where(F.col("reading").isNotNull()))
+def _group_stats(key, batches, state):
+    """Statistics per sensor of one (day, id bucket) group, with every sample's earliest landing so far."""
+    names = ["sample_id", "sensor_id", "reading", "arrived"]
+    known = pd.DataFrame(dict(zip(names, map(list, state.get))) if state.exists else {n: [] for n in names}, dtype="Int64")
+    known = pd.concat([known, *(b[names].astype("Int64") for b in batches)], ignore_index=True)
+    known = known.sort_values("arrived", kind="stable").drop_duplicates("sample_id")
+    state.update(tuple([None if pd.isna(v) else int(v) for v in known[n]] for n in names))
+    out = known.astype({"reading": "float64"}).groupby("sensor_id")["reading"].agg(n="count", mean="mean", m2="var").reset_index()
+    out["m2"] = (out["m2"] * (out["n"] - 1)).fillna(0.0)
+    bounds = known.groupby("sensor_id")["reading"].agg(["min", "max"]).reset_index(drop=True)
+    yield pd.concat([pd.DataFrame({"day": [key[0]] * len(out), "bucket": key[1]}), out, bounds], axis=1)
 
 
-def tumbling_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
-                    lateness_s: int = LATENESS_SECONDS, how: str = "mean") -> DataFrame:
-    """One value per sensor and clock-aligned window, emitted once each window is final.
+def sensor_stats_parts(samples: DataFrame, buckets: int = 16) -> DataFrame:
+    """Statistics of each changed (day, id bucket) group and sensor, from every sample's earliest landing so far.
 
-    ``how`` is 'mean' (floored) or 'last', the latest reading by (ts, sample_id).
+    All landings of a sample carry the same id and ts, so they meet in one group, and an earlier one that is read
+    later replaces the other. Each state update is vectorised over many samples, and a busy sensor's ids spread over all buckets.
     """
-    s = earliest_landings(samples, lateness, lateness_s)
-    agg = s.groupBy("sensor_id", F.window("ts", f"{period_s} seconds").alias("w")).agg(
-        F.sum("reading").alias("_s"), F.count("*").alias("n"),
-        F.max_by("reading", F.struct("ts", "sample_id")).alias("_last"))
-    value = F.col("_last") if how == "last" else floor_div("_s", "n")
-    return agg.select("sensor_id", F.col("w.start").alias("window_start"), value.alias("value"), "n")
+    keyed = samples.select(F.to_date("ts").alias("day"), F.pmod(F.xxhash64("sample_id"), F.lit(buckets)).alias("bucket"),
+                           "sample_id", "sensor_id", "reading", F.unix_micros("arrived_at").alias("arrived"))
+    return keyed.groupBy("day", "bucket").applyInPandasWithState(_group_stats, _PART, _KNOWN, "update", GroupStateTimeout.NoTimeout)
 
 
-def tumbling_query(samples: DataFrame, out: str, checkpoint: str, period_s: int = 30,
-                   available_now: bool = True, how: str = "mean"):
-    """Append each final window to a Parquet table (exactly once via the checkpoint)."""
-    return _start(tumbling_stream(samples, period_s, how=how).writeStream.outputMode("append")
-                  .format("parquet").option("path", out), checkpoint, available_now)
+def merged_stats(parts: DataFrame) -> DataFrame:
+    """Statistics per sensor from those of disjoint groups of its samples."""
+    total = (parts.where("n > 0").groupBy("sensor_id")
+             .agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
+                  F.min("min").alias("min"), F.max("max").alias("max")))
+    away = F.col("p.mean") - F.col("t.mean")
+    squares = (parts.where("n > 0").alias("p").join(total.alias("t"), "sensor_id")
+               .groupBy("sensor_id").agg(F.sum(F.col("p.m2") + F.col("p.n") * away * away).alias("_m2")))
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
+    return total.join(squares, "sensor_id").select("sensor_id", "n", "mean", sd.alias("sd"), "min", "max")
 
 
-_INTERVAL_OUT = T.StructType([
-    T.StructField("sensor_id", T.LongType()), T.StructField("sample_id", T.LongType()),
-    T.StructField("opened_t", T.LongType()), T.StructField("t", T.LongType()),
-    T.StructField("value", T.LongType()), T.StructField("n", T.LongType()),
-])
+def sensor_stats_query(samples: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Keep the versioned table ``out`` at the statistics of each group of samples; ``merged_stats`` sums them up.
 
-_INTERVAL_STATE = T.StructType([
-    T.StructField("opened_t", T.LongType()), T.StructField("acc_sum", T.LongType()),
-    T.StructField("acc_cnt", T.LongType()), T.StructField("pend_t", T.ArrayType(T.LongType())),
-    T.StructField("pend_sid", T.ArrayType(T.LongType())), T.StructField("pend_r", T.ArrayType(T.LongType())),
-    T.StructField("pend_a", T.ArrayType(T.LongType())),
-])
+    A sample counts once, by its earliest landing, and not at all if that has no reading. No landing is too late, so the samples
+    stay in state (use the RocksDB state store provider for large fleets).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("day", "bucket").distinct()
+        kept = read_version(batch.sparkSession, out, _PART).join(changed, ["day", "bucket"], "left_anti")
+        write_version(kept.unionByName(batch), out)
 
+    return _start(sensor_stats_parts(samples).writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
-def _interval_state_fn(period_us: int, how: str):
-    """Per-sensor interval machine for ``applyInPandasWithState``.
 
-    On-time landings wait in state until the watermark (on landing time)
-    passes their ts: no on-time sample can then still come before them, and
-    every on-time copy of them has landed.  Each sample is then represented
-    by its earliest landing (skipped when that landing has no reading), the
-    samples are walked in (ts, sample_id) order and closed windows emitted.
-    """
-    cols = ["t", "sample_id", "reading", "a"]
-
-    def fn(key, batches, state):
-        if state.exists:
-            opened, acc_sum, acc_cnt, pt, ps, pr, pa = state.get
-            opened = None if opened is None else int(opened)
-            pend = pd.DataFrame({"t": list(pt), "sample_id": list(ps), "reading": list(pr), "a": list(pa)})
-        else:
-            opened, acc_sum, acc_cnt = None, 0, 0
-            pend = pd.DataFrame({c: [] for c in cols})
-        frames = [f for f in (pend, *(b[cols] for b in batches)) if len(f)] or [pend]
-        pend = pd.concat(frames, ignore_index=True)
-        pend = pend.sort_values(["a"], kind="mergesort").drop_duplicates("sample_id")
-        pend = pend.sort_values(["t", "sample_id"], kind="mergesort")
-        wm = state.getCurrentWatermarkMs() * 1000
-        t_all = pend["t"].to_numpy(dtype="int64")
-        final = pend[t_all < wm]
-        rest = pend[t_all >= wm]
-        final = final[final["reading"].notna()]
-        rows = []
-        if len(final):
-            t = final["t"].to_numpy(dtype="int64")
-            r = final["reading"].to_numpy(dtype="int64")
-            sid = final["sample_id"].to_numpy(dtype="int64")
-            if opened is None:
-                opened, acc_sum, acc_cnt = int(t[0]), 0, 0
-            wins, (opened, acc_sum, acc_cnt) = walk_intervals(t, r, sid, period_us, opened, acc_sum, acc_cnt)
-            rows = [(key[0], s, o, ct, last if how == "last" else total // cnt, cnt) for s, o, ct, total, cnt, last in wins]
-        state.update((opened, int(acc_sum), int(acc_cnt),
-                      [int(x) for x in rest["t"]], [int(x) for x in rest["sample_id"]],
-                      [None if pd.isna(x) else int(x) for x in rest["reading"]],
-                      [int(x) for x in rest["a"]]))
-        if len(rest):
-            state.setTimeoutTimestamp(int(rest["t"].min()) // 1000 + 1)
-        yield pd.DataFrame(rows, columns=[f.name for f in _INTERVAL_OUT.fields])
-    return fn
-
-
-def interval_stream(samples: DataFrame, period_s: int = 30, lateness: str = LATENESS,
-                         lateness_s: int = LATENESS_SECONDS, how: str = "mean") -> DataFrame:
-    """Data-driven intervals over on-time samples, per sensor: floored mean, or with 'last' the closing reading."""
-    s = samples.withWatermark("arrived_at", lateness).where(real_rows("arrived_at"))
-    s = (s.where(not_late(s, lateness_s))
-          .select("sensor_id", "sample_id", F.unix_micros("ts").alias("t"), "reading",
-                  F.unix_micros("arrived_at").alias("a"), "arrived_at"))
-    out = s.groupBy("sensor_id").applyInPandasWithState(
-        _interval_state_fn(period_s * MICROS, how), _INTERVAL_OUT, _INTERVAL_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return out.select("sensor_id", "sample_id", F.timestamp_micros("opened_t").alias("opened_at"),
-                      F.timestamp_micros("t").alias("ts"), "value", "n")
-
-
-def interval_query(samples: DataFrame, out: str, checkpoint: str, period_s: int = 30,
-                        available_now: bool = True, how: str = "mean"):
-    """Append closed intervals to a Parquet table (exactly once via the checkpoint)."""
-    return _start(interval_stream(samples, period_s, how=how).writeStream.outputMode("append")
-                  .format("parquet").option("path", out), checkpoint, available_now)
+def read_sensor_stats(spark, out: str) -> DataFrame:
+    """The statistics per sensor that ``sensor_stats_query`` keeps."""
+    return merged_stats(read_version(spark, out, _PART))

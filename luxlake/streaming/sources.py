@@ -1,26 +1,11 @@
-"""Streaming sources and end-of-input handling.
-
-Tables stream from their files with a declared schema.  A bounded replay
-ends with an *end-of-input marker*: one row whose event time lies beyond
-any real time (and no NULL anywhere), written to a control folder that is unioned with the data
-stream.  It pushes the watermark past every open window so the final
-windows are emitted, the way a bounded source ends with a final watermark.
-Every job drops the marker right after its watermark, with a filter on the
-event-time column so that the optimizer keeps it above the watermark.
-"""
+"""Streaming sources: tables stream from their files with a declared schema."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from luxlake.sources.tables import table_file
 
-# Event time of the end-of-input marker.
-END_OF_INPUT = dt.datetime(9999, 1, 1)
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 64) -> DataFrame:
     """Stream table ``name`` of ``data_dir``, stored as one file or as a folder of part files.
@@ -44,50 +29,3 @@ def stream_files(spark: SparkSession, folder: str, schema, name: str | None = No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
-
-
-def with_end_marker(stream: DataFrame, control_folder: str) -> DataFrame:
-    """Union ``stream`` with the control folder where an end marker may appear."""
-    spark = stream.sparkSession
-    control = spark.readStream.schema(stream.schema).parquet(control_folder)
-    return stream.unionByName(control)
-
-
-def ensure_control_folder(spark: SparkSession, control_folder: str, schema) -> None:
-    """Create the (empty) control folder so the stream can start."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(control_folder)
-
-
-def _filler(data_type):
-    from pyspark.sql import types as T
-    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return -1
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return -1.0
-    if isinstance(data_type, T.StringType):
-        return ""
-    if isinstance(data_type, T.BooleanType):
-        return False
-    if isinstance(data_type, T.TimestampType):
-        return END_OF_INPUT
-    if isinstance(data_type, T.DateType):
-        return END_OF_INPUT.date()
-    if isinstance(data_type, T.ArrayType):
-        return []
-    return None
-
-
-def mark_end_of_input(spark: SparkSession, control_folder: str, schema, time_columns) -> None:
-    """Write the end-of-input marker row.
-
-    Its ``time_columns`` hold END_OF_INPUT and every other column a non-NULL
-    filler, so null checks pushed down to the scan cannot drop it before it
-    reaches the watermark.
-    """
-    row = tuple(END_OF_INPUT if f.name in time_columns else _filler(f.dataType) for f in schema.fields)
-    spark.createDataFrame([row], schema).write.mode("append").parquet(control_folder)
-
-
-def real_rows(time_column: str) -> F.Column:
-    """Predicate dropping the end marker; it names the event-time column on purpose."""
-    return F.col(time_column) < F.lit(END_OF_INPUT)

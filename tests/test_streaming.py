@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from luxlake.operators import downsample as ds
 from luxlake.operators import messages as msg
-from luxlake.sources.schemas import LIGHT_SAMPLES, MESSAGES
-from luxlake.streaming import jobs
-from luxlake.streaming.sources import (ensure_control_folder, mark_end_of_input, stream_files,
-                                       with_end_marker)
+from luxlake.plans.samples import device_readings, published_readings
+from luxlake.sources.schemas import DEVICES, LIGHT_SAMPLES, MESSAGES
+from luxlake.sources.sinks import read_version
+from luxlake.streaming import jobs, settled
+from luxlake.streaming.sources import stream_files
 
 
 def _chunk_files(src: str, folder: str, parts: int, order_by: str | None = None, first: int = 0,
                  last: int | None = None):
     """Copy chunks ``first`` to ``last`` of a table into files with increasing file times.
 
-    A stream sees rows in the order they land; the odd table is shuffled, so
-    it is replayed sorted by ``order_by`` (its landing time).
+    The odd table isn't in landing order; ``order_by`` sorts it first.
     """
     table = pq.read_table(src)
     if order_by:
@@ -37,54 +37,67 @@ def _on_time_batch(spark, src):
     return samples.where(F.unix_micros("arrived_at") - F.unix_micros("ts") <= 600 * 1_000_000)
 
 
-@pytest.mark.parametrize("kind, how", [("tumbling", "mean"), ("tumbling", "last"), ("interval", "mean"), ("interval", "last")])
-def test_stream_equals_batch_across_restart(spark, odd_dir, kind, how):
+CASES = {"mean": settled.tumbling(), "last": settled.tumbling(how="last"), "interval mean": settled.intervals(),
+         "interval last": settled.intervals(how="last")}
+
+
+def _batch_result(spark, kind, samples, devices):
+    if kind == "published":
+        with_period = samples.join(devices.select("sensor_id", "period_s"), "sensor_id")
+        return device_readings(ds.interval_windows(with_period, "period_s"), devices).select("sensor_id", "sample_id", "flux", F.col("time_text").alias("timestamp"))
+    how = kind.split()[-1]
+    return ds.interval_downsample(samples, 30, how) if "interval" in kind else ds.tumbling(samples, 30, how)
+
+
+@pytest.mark.parametrize("kind, order_by", [("mean", None), ("last", "arrived_at"), ("interval mean", None), ("published", "arrived_at")])
+def test_stream_equals_batch_whatever_the_order_of_files(spark, odd_dir, kind, order_by):
+    """Six files in six batches, with a restart, an early end and more files after it."""
     src = f"{odd_dir}/light_samples.parquet"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    data, control = f"{work}/data", f"{work}/control"
-    _chunk_files(src, data, 6, order_by="arrived_at", last=3)
-    ensure_control_folder(spark, control, LIGHT_SAMPLES)
-    out, chk = f"{work}/out", f"{work}/chk"
-
-    def run():
-        s = with_end_marker(stream_files(spark, data, LIGHT_SAMPLES, max_files_per_trigger=1), control)
-        q = (jobs.tumbling_query if kind == "tumbling" else jobs.interval_query)(s, out, chk, how=how)
-        q.awaitTermination()
-        assert q.exception() is None
-        return q
-
-    first = run()
-    assert len([p for p in first.recentProgress if p["numInputRows"] > 0]) >= 3
-    _chunk_files(src, data, 6, order_by="arrived_at", first=3)
-    run()
-    mark_end_of_input(spark, control, LIGHT_SAMPLES, ("ts", "arrived_at"))
-    run()
-    got = spark.read.parquet(out)
-    on_time = _on_time_batch(spark, src)
-    if kind == "tumbling":
-        want = ds.tumbling(on_time, 30, how)
-        cols = ["sensor_id", "window_start", "value", "n"]
-    else:
-        want = ds.interval_downsample(on_time, 30, how)
-        cols = ["sensor_id", "sample_id", "opened_at", "ts", "value", "n"]
-    got_rows = sorted(tuple(r) for r in got.select(*cols).collect())
-    want_rows = sorted(tuple(r) for r in want.select(*cols).collect())
-    assert got_rows == want_rows
-
-
-def test_sensor_stats_stream_counts_each_sample_once(spark, odd_dir):
+    devices = spark.read.schema(DEVICES).parquet(f"{odd_dir}/devices.parquet")
+    job = settled.SettledStream(spark, published_readings(devices) if kind == "published" else CASES[kind], f"{work}/out", f"{work}/state")
+    for first, last in ((0, 4), (4, 6)):
+        _chunk_files(src, f"{work}/data", 6, order_by=order_by, first=first, last=last)
+        query = job.start(stream_files(spark, f"{work}/data", LIGHT_SAMPLES, max_files_per_trigger=1), spark.read.schema(LIGHT_SAMPLES).parquet(f"{work}/data"))
+        query.awaitTermination()
+        assert query.exception() is None
+        found = job.finish()
+    parts = {p for p in os.listdir(f"{work}/out") if p.startswith("part=")}
+    assert len(parts) > 2 if order_by else parts  # files in landing order settle on the way
+    want = _batch_result(spark, kind, _on_time_batch(spark, src), devices)
+    assert sorted(map(tuple, found.select(want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+@pytest.mark.parametrize("order_by", [None, "arrived_at"])
+def test_sensor_stats_stream_counts_each_sample_by_its_first_landing(spark, odd_dir, order_by):
     src = f"{odd_dir}/light_samples.parquet"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _chunk_files(src, f"{work}/data", 4, order_by="arrived_at")
-    out, chk = f"{work}/out", f"{work}/chk"
+    _chunk_files(src, f"{work}/data", 3, order_by=order_by)
     for _ in range(2):
         q = jobs.sensor_stats_query(stream_files(spark, f"{work}/data", LIGHT_SAMPLES, max_files_per_trigger=1),
-                                    out, chk)
+                                    f"{work}/out", f"{work}/chk")
         q.awaitTermination()
-    got = {r.sensor_id: (r.n, r.min, r.max) for r in spark.read.parquet(out).collect()}
+    plain = lambda rows: {r.sensor_id: (r.n, r.min, r.max, round(r.mean, 6), r.sd and round(r.sd, 4)) for r in rows.collect()}
     batch = ds.usable_samples(spark.read.schema(LIGHT_SAMPLES).parquet(src)).groupBy("sensor_id").agg(
-        F.count("*").alias("n"), F.min("reading").alias("min"), F.max("reading").alias("max"))
-    assert got == {r.sensor_id: (r.n, r.min, r.max) for r in batch.collect()}
+        F.count("*").alias("n"), F.min("reading").alias("min"), F.max("reading").alias("max"), F.avg("reading").alias("mean"),
+        F.stddev_samp("reading").alias("sd"))
+    assert plain(jobs.read_sensor_stats(spark, f"{work}/out")) == plain(batch)
+
+
+def test_latest_readings_ignore_late_and_repeated_messages(spark):
+    # Messages below are made up for the test.
+    def row(i, sensor, ts, flux):
+        return (i, "fleet/light", json.dumps({"lat": 1.0, "lng": 2.0, "URI": sensor, "flux": flux, "timestamp": ts}), None)
+
+    batches = [[row("m2", 7, "2025-03-02 00:00:00", 2), row("m1", 7, "2025-03-01 00:00:00", 1), row("m9", 8, "2025-03-01 00:00:00", "dark")],
+               [row("m1", 7, "2025-03-01 00:00:00", 1), row("m3", 7, "2025-03-02 00:00:00", 3), row("m4", 9, "2020-01-01 00:00:00", 4)],
+               [row("m2", 7, "2025-03-02 00:00:00", 2), row("m0", 7, "2025-02-01 00:00:00", 9)]]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in batches:
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(f"{work}/data")
+        jobs.latest_readings_query(stream_files(spark, f"{work}/data", MESSAGES), f"{work}/out", f"{work}/chk").awaitTermination()
+    found = read_version(spark, f"{work}/out", jobs.LATEST_SCHEMA).collect()
+    assert {(r.sensor_id, r.message_id, r.flux) for r in found} == {(7, "m3", 3.0), (9, "m4", 4.0)}
 
 
 def test_mirrored_ingest_replay_adds_nothing(spark):
