@@ -15,6 +15,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Device time text: year-month-day hour:minute:second, fields padded or not.
 WALLCLOCK_PATTERN = "yyyy-M-d H:m:s"
+WALLCLOCK_SHAPE = r"\A[0-9]{4}(-[0-9]{1,2}){2} [0-9]{1,2}(:[0-9]{1,2}){2}\z"
 
 # Output form of device time text.
 WALLCLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -61,9 +62,10 @@ def parse_wallclock(c, strict: bool = False) -> Column:
     The text must be a real calendar date and a valid clock time with
     nothing before or after it; otherwise NULL (or an error when strict).
     """
+    t = _col(c)
     if strict:
-        return F.to_timestamp(_col(c), WALLCLOCK_PATTERN)
-    return F.try_to_timestamp(_col(c), F.lit(WALLCLOCK_PATTERN))
+        return F.to_timestamp(F.when(t.isNull() | t.rlike(WALLCLOCK_SHAPE), t).otherwise(F.lit("not a time")), WALLCLOCK_PATTERN)
+    return F.try_to_timestamp(F.when(t.rlike(WALLCLOCK_SHAPE), t), F.lit(WALLCLOCK_PATTERN))
 
 
 def second_of_day(ts) -> Column:

@@ -29,3 +29,22 @@ def with_global_position(df: DataFrame, order_by, name: str = "ord") -> DataFram
     return (positioned
             .withColumn(name, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
             .drop("_pid", "_mid", "_first", "_offset"))
+
+
+def order_statistics(df: DataFrame, by, value: str, ranks: dict) -> DataFrame:
+    """Exact values of given ranks in each group: ``by...``, ``n`` and one column for each entry of ``ranks``.
+
+    ``ranks`` maps a column name to a function from the group's size to a rank, counted from 1. The rows are sorted as a whole, so
+    a group of any size is spread over tasks and never held in one.
+    """
+    by = [by] if isinstance(by, str) else list(by)
+    placed = with_global_position(df.select(*by, value), [*by, value], "_ord")
+    groups = placed.groupBy(*by).agg(F.count("*").alias("n"), F.min("_ord").alias("_first"))
+    rank = F.col("_ord") - F.col("_first") + 1
+    return (placed.join(groups, by).groupBy(*by, "n")
+            .agg(*[F.max(F.when(rank == at(F.col("n")), F.col(value))).alias(name) for name, at in ranks.items()]))
+
+
+def share_rank(percent: int):
+    """Rank of the smallest value that at least ``percent`` per cent of a group don't exceed."""
+    return lambda n: F.floor((n * percent + 99) / 100)

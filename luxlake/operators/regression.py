@@ -53,17 +53,21 @@ def _c(a: str, b: str) -> str:
     return f"c__{a}__{b}"
 
 
-def moments(df: DataFrame, label: str = "flux", features=FEATURES, by=("slot",)) -> DataFrame:
+def moments(df: DataFrame, label: str = "flux", features=FEATURES, by=("slot",), bounds: bool = False) -> DataFrame:
     """Per group: n, means, centred (co)variances and constancy flags.
 
     Columns: ``by...``, ``n``, ``m__<x>``, ``k__<x>`` (true when constant),
     ``c__<a>__<b>`` (population covariance) for the label ``y`` and features.
+    With ``bounds`` also ``lo__<x>`` and ``hi__<x>``, so that groups can be merged.
+    Rows whose label and features are NULL add nothing.
     """
     names = ["y"] + list(features)
     cols = {"y": F.col(label)}
     cols.update({f: F.col(f) for f in features})
-    aggs = [F.count("*").alias("n")]
+    aggs = [F.count(cols["y"]).alias("n")]
     for a in names:
+        if bounds:
+            aggs += [F.min(cols[a]).alias(f"lo__{a}"), F.max(cols[a]).alias(f"hi__{a}")]
         aggs.append(F.avg(cols[a]).alias(f"m__{a}"))
         aggs.append((F.min(cols[a]) == F.max(cols[a])).alias(f"k__{a}"))
     for i, a in enumerate(names):
@@ -149,6 +153,48 @@ def fit_ols(df: DataFrame, label: str = "flux", features=FEATURES, by=("slot",),
     return mom.mapInPandas(solve, schema)
 
 
+def merge_moments(parts: pd.DataFrame, features=FEATURES) -> pd.DataFrame:
+    """Moments of all rows of parts 0..i for each part i, from ``moments(..., bounds=True)`` of disjoint parts in order."""
+    names = ["y"] + list(features)
+    mean, total, square = np.zeros(len(names)), 0.0, np.zeros((len(names), len(names)))
+    low, high, rows = np.full(len(names), np.inf), np.full(len(names), -np.inf), []
+    for part in parts.to_dict("records"):
+        n = float(part["n"])
+        if n:
+            away = np.array([part[f"m__{a}"] for a in names]) - mean
+            own = np.array([[part[_c(*sorted((a, b), key=names.index))] for b in names] for a in names])
+            square = square + n * own + np.outer(away, away) * total * n / (total + n)
+            mean, total = mean + away * n / (total + n), total + n
+            low = np.minimum(low, [part[f"lo__{a}"] for a in names])
+            high = np.maximum(high, [part[f"hi__{a}"] for a in names])
+        row = {"n": int(total)} | {f"m__{a}": m for a, m in zip(names, mean)} | {f"k__{a}": l >= h for a, l, h in zip(names, low, high)}
+        rows.append(row | {_c(a, b): square[i, j] / max(total, 1) for i, a in enumerate(names) for j, b in enumerate(names) if i <= j})
+    return pd.DataFrame(rows)
+
+
+def fit_on_earlier(df: DataFrame, time: str, label: str = "flux", features=FEATURES, by=("slot",), order=ELIMINATION_ORDER) -> DataFrame:
+    """For each group and value of ``time``: the least-squares model of the group's rows with smaller values.
+
+    One pass collects the moments of each group and time; a group's are then added up in order, so a model costs the same however
+    long its history is. Columns: ``by...``, ``time``, n, slope_<f>..., intercept, mean (of the label). Groups
+    without earlier rows have no model. Rows whose label and features are NULL only ask for a model.
+    """
+    features = tuple(features)
+    order_idx = [features.index(f) for f in order if f in features]
+    mom = moments(df, label, features, (*by, time), bounds=True)
+    schema = _model_schema([mom.schema[b] for b in (*by, time)], features, ("mean",))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(time, ignore_index=True)
+        before = merge_moments(pdf, features).iloc[:-1]
+        n, m_y, m_x, const, _, S, s, _ = _moment_arrays(before, features)
+        W = np.array([_ols_weights(*g, order_idx) for g in zip(S, s, const)]).reshape(len(before), len(features))
+        out = pdf.loc[1:, [*by, time]].reset_index(drop=True).assign(n=before["n"], **{f"slope_{f}": W[:, i] for i, f in enumerate(features)})
+        return out.assign(intercept=m_y - (W * m_x).sum(axis=1), mean=m_y)[before["n"] > 0]
+
+    return mom.groupBy(*by).applyInPandas(fit, schema)
+
+
 def predict(df: DataFrame, models: DataFrame, features=FEATURES, by=("slot",),
             broadcast_models: bool = True, out: str = "prediction") -> DataFrame:
     """Score rows with their group's model; NULL when the group has no model.
@@ -335,6 +381,16 @@ def fit_lasso(df: DataFrame, label: str = "flux", features=FEATURES, by=("slot",
     return mom.mapInPandas(solve, schema)
 
 
+def _design_moments(m_y, mz, Sz, sz):
+    """Uncentred moments of (z, 1), and of (z, 1) with y, for each group."""
+    G, k = mz.shape
+    Gm, c = np.ones((G, k + 1, k + 1)), np.zeros((G, k + 1))
+    Gm[:, :k, :k] = Sz + mz[:, :, None] * mz[:, None, :]
+    Gm[:, :k, k] = Gm[:, k, :k] = mz
+    c[:, :k], c[:, k] = sz + mz * m_y[:, None], m_y
+    return Gm, c
+
+
 def gradient_descent(Gm, c, update: str = "plain", step: float = GD_STEP, reg: float = GD_REG,
                      iterations: int = GD_ITERATIONS, tol: float = GD_TOLERANCE):
     """Early-stopped full-batch gradient descent for many groups at once.
@@ -354,7 +410,7 @@ def gradient_descent(Gm, c, update: str = "plain", step: float = GD_STEP, reg: f
         return _descend(Gm, c, v, steps, active, update, step, reg, iterations, tol)
 
 
-def _descend(Gm, c, v, steps, active, update, step, reg, iterations, tol):
+def _descend(Gm, c, v, steps, active, update, step, reg, iterations, tol, watch=None):
     for i in range(1, iterations + 1):
         if not active.any():
             break
@@ -373,11 +429,65 @@ def _descend(Gm, c, v, steps, active, update, step, reg, iterations, tol):
         norm = np.linalg.norm(new, axis=1)
         v = np.where(active[:, None], new, v)
         steps = np.where(active, i, steps)
+        if watch:
+            watch(v)
         if i >= 2:
             active = active & ~(diff < tol * np.maximum(norm, 1.0))
     return v, steps
 
 
+def tune_gradient_descent(df: DataFrame, steps=tuple(10.0 ** -k for k in range(13, 0, -1)), label: str = "flux", features=FEATURES,
+                          by=("slot",)) -> DataFrame:
+    """Per group the step size of ``steps`` with which early-stopped gradient descent ends nearest to the labels.
+
+    Columns: ``by...``, n, step_size, steps, rmse. A step size fails if any of its steps leaves a greater error than the start, or none that
+    is finite. The smallest of equally good ones wins; the three are NULL where all fail. All are tried at once on each group's moments.
+    """
+    features = tuple(features)
+    mom = moments(df, label, features, by)
+    schema = T.StructType([mom.schema[b] for b in by] + [T.StructField("n", T.LongType()), T.StructField("step_size", T.DoubleType()),
+                                                        T.StructField("steps", T.IntegerType()), T.StructField("rmse", T.DoubleType())])
+
+    def solve(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            _, m_y, mz, _, _, Sz, sz, v_y, _ = _scaled_moments(pdf, features)
+            Gm, c = _design_moments(m_y, mz, Sz, sz)
+
+            def error(v):
+                w, off = v[:, :-1], m_y - v[:, -1] - (v[:, :-1] * mz).sum(axis=1)
+                return np.maximum(v_y - 2 * (w * sz).sum(axis=1) + np.einsum("gi,gij,gj->g", w, Sz, w), 0) + off * off
+
+            start = np.zeros(c.shape)
+            start[:, -1] = 1.0
+            most, tried = error(start), []
+            for size in steps:
+                good = np.ones(len(pdf), dtype=bool)
+
+                def watch(v):
+                    now = error(v)
+                    good[~(np.isfinite(now) & (now <= most))] = False
+
+                with np.errstate(over="ignore", invalid="ignore"):
+                    v, taken = _descend(Gm, c, start.copy(), np.zeros(len(pdf), dtype=np.int32), np.ones(len(pdf), dtype=bool), "plain", size, 0.0,
+                                        GD_ITERATIONS, GD_TOLERANCE, watch)
+                    tried.append((np.where(good, error(v), np.inf), taken))
+            errors = np.array([e for e, _ in tried])
+            best = errors.argmin(axis=0)
+            least, taken = errors.min(axis=0), np.array([t for _, t in tried])[best, np.arange(len(pdf))]
+            found = np.isfinite(least)
+            out = pdf[[*by, "n"]].copy()
+            out["step_size"] = np.where(found, np.array(steps)[best], np.nan)
+            out["steps"] = pd.array(np.where(found, taken, 0), dtype="Int32")
+            out.loc[~found, "steps"] = pd.NA
+            out["rmse"] = np.where(found, np.sqrt(least), np.nan)
+            yield out
+
+    null = lambda name: F.when(~F.isnan(name), F.col(name)).alias(name)
+    return mom.mapInPandas(solve, schema).select(*by, "n", null("step_size"), "steps", null("rmse"))
+
+
 def fit_gradient_descent(df: DataFrame, label: str = "flux", features=FEATURES, by=("slot",),
                          update: str = "plain", step: float = None, reg: float = GD_REG,
                          iterations: int = GD_ITERATIONS, with_fit: bool = True) -> DataFrame:
@@ -401,17 +511,8 @@ def fit_gradient_descent(df: DataFrame, label: str = "flux", features=FEATURES,
             if pdf.empty:
                 continue
             n, m_y, mz, sd, inv, Sz, sz, v_y, const_y = _scaled_moments(pdf, features)
-            G, k = mz.shape
-            # Uncentred moments of (z, 1) and of (z, 1) with y.
-            Ezz = Sz + mz[:, :, None] * mz[:, None, :]
-            Gm = np.zeros((G, k + 1, k + 1))
-            Gm[:, :k, :k] = Ezz
-            Gm[:, :k, k] = mz
-            Gm[:, k, :k] = mz
-            Gm[:, k, k] = 1.0
-            c = np.zeros((G, k + 1))
-            c[:, :k] = sz + mz * m_y[:, None]
-            c[:, k] = m_y
+            k = mz.shape[1]
+            Gm, c = _design_moments(m_y, mz, Sz, sz)
             v, steps = gradient_descent(Gm, c, update, step, reg, iterations)
             out = pdf[list(by)].copy()
             out["n"] = pdf["n"].astype("int64")

@@ -15,8 +15,9 @@ from luxlake.functions import date_plus_hours, scale_flux
 from luxlake.operators import cleaning
 from luxlake.operators.ordering import with_global_position
 from luxlake.plans._common import load
+from luxlake.plans.mirror import repair_mirror
 from luxlake.session import table_path
-from luxlake.sources.export import export_documents, unnest_export
+from luxlake.sources.export import export_documents, paged_entries, read_json_export, typed_documents, unnest_export, write_json_export
 from luxlake.sources.sinks import write_table
 
 READINGS_COLUMNS = ("id", "rev", "lat", "lng", "flux", "sensor_id", "ts")
@@ -232,3 +233,36 @@ WHERE st.s IS NULL OR ok.flux <= st.m + 3 * st.s
 PARTITION_READINGS_BY_SENSOR_SQL = f"""
 SELECT sensor_id, count(*) AS rows FROM ({CLEAN_DASHBOARD_READINGS_SQL}) GROUP BY 1
 """
+
+
+def import_json_export(spark: SparkSession, pages: str) -> DataFrame:
+    """Load an export in the JSON form that the dashboard downloads, in the folder ``pages``, into the ``imported_documents`` table."""
+    path = table_path(spark, "imported_documents", pages)
+    write_table(typed_documents(read_json_export(spark, pages)), path)
+    return spark.read.parquet(path)
+
+
+def export_document_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored documents as the paged JSON export that the dashboard downloads; returns every entry and its page."""
+    path = table_path(spark, "export_entries", data_dir)
+    write_table(paged_entries(load(spark, data_dir, "doc_store")), path)
+    entries = spark.read.parquet(path)
+    write_json_export(entries, table_path(spark, "export_pages", data_dir))
+    return entries
+
+
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published reading once, merged from the repaired document store and the export, with its number of copies in each.
+
+    Copies agree in sensor, time, light and position, however these are spelled. Legacy documents take their position from
+    ycoor and xcoor. Extreme readings stay. The ``reading_history`` table is replaced on every run.
+    """
+    def usable(docs: DataFrame, store: int, export: int) -> DataFrame:
+        text = docs.select("_id", "_rev", "flux", "timestamp", F.col("URI").cast("string").alias("URI"),
+                           F.coalesce("lat", "ycoor").cast("string").alias("lat"), F.coalesce("lng", "xcoor").cast("string").alias("lng"))
+        return cleaning.readings_before_outliers(text).select("sensor_id", "ts", "flux", "lat", "lng", F.lit(store).alias("store"), F.lit(export).alias("export"))
+
+    both = usable(repair_mirror(spark, data_dir), 1, 0).unionByName(usable(_export_docs(spark, data_dir), 0, 1))
+    path = table_path(spark, "reading_history", data_dir)
+    write_table(both.groupBy("sensor_id", "ts", "flux", "lat", "lng").agg(F.sum("store").alias("store_copies"), F.sum("export").alias("export_copies")), path)
+    return spark.read.parquet(path)

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxlake.operators import cleaning, regression, slots
+from luxlake.operators.ordering import order_statistics
 from luxlake.plans._common import load
 from luxlake.plans.documents import MODEL_INPUTS_SQL
+from luxlake.plans.samples import downsample_and_publish
 from luxlake.session import table_path
 from luxlake.sources.sinks import table_exists, write_table
+from luxlake.streaming.jobs import DOCUMENT_SCHEMA, mirrored_ingest_batch
 
 FEATURES = regression.FEATURES
 
@@ -28,6 +31,12 @@ def _slot_rows(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return slots.assign_slots(_model_rows(spark, data_dir, keep))
 
 
+def input_mark(table: DataFrame) -> int:
+    """A number that changes when a file of the stored ``table`` is added, removed or written anew."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+
+
 def store_slot_models(spark: SparkSession, data_dir: str) -> str:
     """Fit the per-slot models and write the ``slot_models`` table; returns its path.
 
@@ -35,10 +44,16 @@ def store_slot_models(spark: SparkSession, data_dir: str) -> str:
     per-slot solve.  A rerun in the same session replaces the table.
     """
     path = table_path(spark, "slot_models", data_dir)
-    write_table(regression.fit_ols(_slot_rows(spark, data_dir), "flux", FEATURES, ("slot",)), path)
+    _write_models(spark, data_dir, regression.fit_ols(_slot_rows(spark, data_dir), "flux", FEATURES, ("slot",)), path)
     return path
 
 
+def _write_models(spark: SparkSession, data_dir: str, models: DataFrame, path: str) -> None:
+    """Store models with the mark of the documents that they are fitted on."""
+    mark = input_mark(load(spark, data_dir, "doc_store"))
+    write_table(models.withColumn("fitted_on", F.lit(mark)), path)
+
+
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """The stored models table."""
     return spark.read.parquet(path)
@@ -55,9 +70,13 @@ def slot_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # The typed rows feed both passes; keep them instead of parsing the documents twice.
     rows = _slot_rows(spark, data_dir).persist()
     models_path = table_path(spark, "slot_models", data_dir)
-    write_table(regression.fit_ols(rows, "flux", FEATURES, ("slot",)), models_path)
+    _write_models(spark, data_dir, regression.fit_ols(rows, "flux", FEATURES, ("slot",)), models_path)
+    return _with_metrics(spark, rows, models_path, table_path(spark, "slot_metrics", data_dir))
+
+
+def _with_metrics(spark: SparkSession, rows: DataFrame, models_path: str, metrics_path: str) -> DataFrame:
+    """Score the persisted training ``rows`` with the stored models, store the metrics and return both; frees ``rows``."""
     stored = load_models(spark, models_path)
-    metrics_path = table_path(spark, "slot_metrics", data_dir)
     metrics = regression.evaluate(regression.predict(rows, stored))
     write_table(metrics.select("slot", "n", "r2", "rmse"), metrics_path)
     rows.unpersist()
@@ -67,9 +86,10 @@ def slot_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models stored for these tables; they are fitted only if there are none yet."""
+    """The models stored for these tables; they are fitted if there are none yet or the documents have changed since."""
     path = table_path(spark, "slot_models", data_dir)
-    if not table_exists(spark, path):
+    mark = input_mark(load(spark, data_dir, "doc_store"))
+    if not table_exists(spark, path) or not load_models(spark, path).where(F.col("fitted_on") == mark).limit(1).count():
         store_slot_models(spark, data_dir)
     return load_models(spark, path)
 
@@ -199,6 +219,58 @@ def global_flux_model(spark: SparkSession, data_dir: str, seed: int = 1234) -> D
     return ev.select("split", "n", "mse", "rmse", "r2")
 
 
+def tune_slot_step_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best of 13 gradient-descent step sizes for each slot, and how far its fit is from the least-squares optimum."""
+    best = regression.tune_gradient_descent(_slot_rows(spark, data_dir))
+    optimum = slot_regression_job(spark, data_dir).select("slot", F.col("rmse").alias("optimum_rmse"))
+    return best.join(optimum, "slot").select("slot", "n", "step_size", "steps", "rmse", "optimum_rmse")
+
+
+def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models of all earlier readings predict each week, beside the slot's mean of those readings.
+
+    Errors are root mean squares and medians of absolute values over the rows whose slot has a model by then.
+    """
+    rows = _model_rows(spark, data_dir).withColumn("slot", slots.slot_of("sod")).withColumn("week_start", F.to_date(F.date_trunc("week", "ts")))
+    inside = F.col("sod") % slots.SLOT_SECONDS != 0  # rows on a slot's edge are scored but not fitted
+    fitted = rows.select("slot", "week_start", *[F.when(inside, F.col(c)).alias(c) for c in ("flux", *FEATURES)])
+    models_path = table_path(spark, "weekly_models", data_dir)
+    write_table(regression.fit_on_earlier(fitted, "week_start"), models_path)
+    models = load_models(spark, models_path)
+    scored = regression.predict(rows, models, by=("slot", "week_start"), broadcast_models=False)
+    scored = scored.join(models.select("slot", "week_start", "mean"), ["slot", "week_start"], "left").select(
+        "week_start", (F.col("flux") - F.col("prediction")).alias("error"), (F.col("flux") - F.col("mean")).alias("baseline")).persist()
+    weeks = scored.groupBy("week_start").agg(F.count("*").alias("n"), F.count("error").alias("scored"),
+                                             F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+                                             F.sqrt(F.avg(F.col("baseline") * F.col("baseline"))).alias("baseline_rmse"))
+    for kind in ("error", "baseline"):
+        sizes = scored.where("error IS NOT NULL").select("week_start", F.abs(kind).alias("size"))
+        middle = order_statistics(sizes, "week_start", "size", {"low": lambda n: F.floor((n + 1) / 2), "high": lambda n: F.floor(n / 2) + 1})
+        name = "median_error" if kind == "error" else "baseline_median_error"
+        weeks = weeks.join(middle.select("week_start", ((F.col("low") + F.col("high")) / 2).alias(name)), "week_start", "left")
+    path = table_path(spark, "weekly_backtest", data_dir)
+    write_table(weeks.select("week_start", "n", "scored", "rmse", "baseline_rmse", "median_error", "baseline_median_error"), path)
+    scored.unpersist()
+    return spark.read.parquet(path)
+
+
+def samples_to_slot_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw samples to light models: reduce, publish, store as documents in two tables, fit and evaluate.
+
+    Every step adds only what its tables lack, so a run that was cut short goes on where it stopped and another run changes
+    nothing. The models are replaced.
+    """
+    published = table_path(spark, "chain/published", data_dir)
+    downsample_and_publish(spark, data_dir, published=published)
+    primary, backup, quarantine = (table_path(spark, f"chain/{t}", data_dir) for t in ("documents", "documents_backup", "quarantine"))
+    messages = spark.read.parquet(published).select("message_id", "topic", "value", "published_at")
+    mirrored_ingest_batch(primary, backup, quarantine)(messages, 0)
+    rows = slots.assign_slots(cleaning.model_inputs(spark.read.schema(DOCUMENT_SCHEMA).parquet(primary))).persist()
+    models_path = table_path(spark, "chain/slot_models", data_dir)
+    write_table(regression.fit_ols(rows), models_path)
+    return _with_metrics(spark, rows, models_path, table_path(spark, "chain/slot_metrics", data_dir))
+
+
 # Reference SQL (DuckDB) for the single-feature lines and the feature scales.
 
 _SLOT_ROWS_SQL = f"""

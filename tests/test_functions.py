@@ -18,14 +18,15 @@ def test_parse_flux_forms(spark):
 def test_parse_wallclock_rules(spark):
     texts = ["2016-04-20 10:00:30", "2016-4-20 10:1:0", "2016-02-30 00:00:00", "2025-13-01 00:00:00",
              "2025-03-17 11:08:15 UTC", "2025-03-21T02:05:32", "bad", None, "2024-02-29 23:59:59",
-             "2025-04-02 24:00:00", "1970-01-01 00:00:05"]
+             "2025-04-02 24:00:00", "1970-01-01 00:00:05", "-2015-03-07 1:2:3", "2015-003-07 1:2:3", "+2015-03-07 01:02:03",
+             "2015-03-07 01:02:03\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(parse_wallclock("t").alias("ts")).select(
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), second_of_day("ts")).collect()
     assert [tuple(r) for r in rows] == [
         ("2016-04-20 10:00:30", 36030), ("2016-04-20 10:01:00", 36060), (None, None), (None, None),
         (None, None), (None, None), (None, None), (None, None), ("2024-02-29 23:59:59", 86399),
-        (None, None), ("1970-01-01 00:00:05", 5)]
+        (None, None), ("1970-01-01 00:00:05", 5)] + [(None, None)] * 4
 
 
 def test_payload_problem_and_decode(spark):

@@ -33,6 +33,7 @@ def test_streams_read_part_files(spark, both_forms, job):
 def test_payload_holds_exactly_one_value(spark):
     expected = {'\t{"flux": 1}': None, '\n {"flux": 1} \r\n': None, '{"flux": 1, "flux": 2}': None, "{}": None,
                 '{"flux": 5} junk': "not_json", "{}{}": "not_json", "42 x": "not_json", "": "not_json", "{}, {}": "not_json",
+                '{"URI":1},0] junk': "not_json", "{}]": "not_json",
                 "null": "not_object", "[1]": "not_object", '"{"': "not_object", "42": "not_object"}
     rows = spark.createDataFrame([(v,) for v in expected], "value string")
     assert {r.value: r.p for r in rows.select("value", payload_problem("value").alias("p")).collect()} == expected
