@@ -66,13 +66,15 @@ class ChainCRF:
         return self.best_path(sequence @ self.items)
 
     def best_path(self, scores: np.ndarray) -> np.ndarray:
-        """Most probable labels of items with these scores."""
-        best, back = scores[0] + self.start, []
-        for row in scores[1:]:
-            paths = best[:, None] + self.pairs
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        labels = [int(best.argmax())]
+        """Most probable labels of items with these scores, for one sequence or for several of equal length."""
+        steps = np.moveaxis(scores if scores.ndim == 3 else scores[None], 1, 0)
+        best, back = steps[0] + self.start, []
+        for row in steps[1:]:
+            paths = best[:, :, None] + self.pairs
+            back.append(paths.argmax(axis=1))
+            best = paths.max(axis=1) + row
+        labels, rows = [best.argmax(axis=1)], np.arange(len(best))
         for step in reversed(back):
-            labels.append(int(step[labels[-1]]))
-        return np.array(labels[::-1])
+            labels.append(step[rows, labels[-1]])
+        out = np.stack(labels[::-1], axis=1)
+        return out if scores.ndim == 3 else out[0]

@@ -166,9 +166,10 @@ class SecretTagger:
         doubt = self.field.doubtful(scores, _OUTSIDE)
         if doubt.any():
             edges = np.flatnonzero(np.diff(np.concatenate([[False], doubt, [False]]).astype(int)))
-            for a, b in edges.reshape(-1, 2):
-                a, b = max(a - 1, 0), b + 1  # with the tokens outside on both sides
-                tags[a:b] = self.field.best_path(scores[a:b])
+            first, last = np.maximum(edges[::2] - 1, 0), np.minimum(edges[1::2] + 1, len(tokens))  # with the tokens outside on both sides
+            for size in np.unique(last - first):  # stretches of equal length at once
+                places = first[last - first == size][:, None] + np.arange(size)
+                tags[places] = self.field.best_path(scores[places])
         return tags
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
