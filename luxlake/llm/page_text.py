@@ -8,6 +8,7 @@ trained on labelled pages, tells which blocks belong to the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -22,10 +23,10 @@ from luxlake.llm.labelled_pages import labelled_pages
 
 #: Elements that begin a new block.
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer
-form h1 h2 h3 h4 h5 h6 header html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr
+form h1 h2 h3 h4 h5 h6 head header html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr
 ul""".split())
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+HIDDEN = frozenset("iframe noscript object script style svg template textarea title".split())
 #: Elements that end an open paragraph, and those that cannot be nested without a container.
 _ALONE = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that are features when they stand around a block.
@@ -44,6 +45,7 @@ MEANINGS = {
 }
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
+_HIDDEN_END = re.compile(f"</({'|'.join(sorted(HIDDEN))})(?=[\\s/>])", re.IGNORECASE)
 
 
 @lru_cache(maxsize=10_000)
@@ -53,34 +55,54 @@ def _meaning(name: str) -> frozenset[str]:
 
 
 class _Reader(HTMLParser):
-    """Collects ``(text, elements around it, meanings, characters in links)`` for each block."""
+    """Collects ``(text, elements around it, meanings, characters in links)`` for each block.
 
-    def __init__(self) -> None:
+    Markup may omit tags as HTML allows. An element whose text is hidden ends at its end tag, at the end of an element
+    around it, or at the first block if its end tag is missing.
+    """
+
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset, frozenset, int]] = []
-        self.open: list[tuple[str, frozenset]] = []
+        #: Open elements, each with the names and meanings of all elements from the page down to it.
+        self.open: list[tuple[str, frozenset, frozenset]] = [("", frozenset(), frozenset())]
+        self.nested = Counter()
         self.text: list[str] = []
         self.hidden: str | None = None
+        self.inside_hidden = Counter()
+        self.ends_ahead = Counter(t.lower() for t in _HIDDEN_END.findall(html))
         self.linked, self.in_link = 0, False
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.blocks.append((text, frozenset(t for t, _ in self.open), frozenset().union(*(m for _, m in self.open)), self.linked))
+            self.blocks.append((text, *self.open[-1][1:], self.linked))
         self.text, self.linked, self.in_link = [], 0, False
 
+    def _stays_hidden(self, tag: str) -> bool:
+        """Whether the start of ``tag`` still belongs to the hidden element."""
+        if tag not in BLOCKS:
+            return True
+        if tag == "body" or self.ends_ahead[self.hidden] <= 0:
+            return False
+        return self.hidden != "svg" or self.inside_hidden["foreignobject"] > 0
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            if self.hidden != "head" or tag != "body":
+            if self._stays_hidden(tag):
+                self.inside_hidden[tag] += 1
                 return
-            self.hidden = None  # a head that was never closed
+            self.hidden = None
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden, self.inside_hidden = tag, Counter()
         elif tag in BLOCKS:
             self._end_block()
-            if self.open and (self.open[-1][0] in _ALONE.get(tag, ()) or self.open[-1][0] == "p"):
-                self.open.pop()
-            self.open.append((tag, _meaning(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))))
+            if self.open[-1][0] in _ALONE.get(tag, ()) or self.open[-1][0] == "p":
+                self.nested[self.open.pop()[0]] -= 1
+            _, around, meanings = self.open[-1]
+            own = _meaning(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
+            self.open.append((tag, around | {tag}, meanings | own))
+            self.nested[tag] += 1
         elif tag == "br":
             self.text.append(" ")
         elif tag == "a":
@@ -91,13 +113,23 @@ class _Reader(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends_ahead[tag] -= 1
         if self.hidden:
-            self.hidden = None if tag == self.hidden else self.hidden
-        elif tag in BLOCKS:
+            if self.inside_hidden[tag] > 0:
+                self.inside_hidden[tag] -= 1
+                return
+            if tag != self.hidden and not self.nested[tag]:
+                return
+            closed, self.hidden = self.hidden, None
+            if tag == closed:
+                return
+        if tag in BLOCKS:
             self._end_block()
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-            if at is not None:
-                del self.open[at:]
+            while self.nested[tag]:
+                name = self.open.pop()[0]
+                self.nested[name] -= 1
+                if name == tag:
+                    break
         elif tag == "a":
             self.in_link = False
 
@@ -109,7 +141,7 @@ class _Reader(HTMLParser):
 
 def read_blocks(html: str | None) -> list[tuple[str, frozenset, frozenset, int]]:
     """Blocks of a page in order. Markup that is cut off or badly nested is read as far as it goes."""
-    reader = _Reader()
+    reader = _Reader(html or "")
     reader.feed(html or "")
     reader.close()
     reader._end_block()
