@@ -48,12 +48,13 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("xcoor", T.DoubleType()), T.StructField("ycoor", T.DoubleType()),
     T.StructField("URI", T.LongType()), T.StructField("flux", T.StringType()),
     T.StructField("timestamp", T.StringType()), T.StructField("raw", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
 ])
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -62,63 +63,112 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.drop("batch_id").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def _append_missing(df: DataFrame, table: str, schema, key) -> None:
-    """Append the rows of ``df`` whose ``key`` the table lacks, whichever batch or run stored the others."""
-    held = df.sparkSession.read.schema(schema).parquet(table).select(*key)
-    df.join(held, list(key), "left_anti").write.mode("append").partitionBy("batch_id").parquet(table)
+class _SharedTable:
+    """A table to which streams and plain batches add the rows whose key it lacks.
+
+    A stream writes each batch to a folder of its own, so a replay overwrites it. Its state has already left out what it
+    stored before, so rows are compared only with those that others had stored when it started: listed once, and not at
+    all if there are none. The cost of a batch doesn't grow with what the stream has stored.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, key: tuple[str, ...], stream: str | None = None):
+        self.path, self.schema, self.key, self.stream = path, schema, list(key), stream
+        self.listed, self.others = False, None
+
+    def _stored_by_others(self, spark) -> DataFrame | None:
+        if self.stream is None:
+            return spark.read.schema(self.schema).parquet(self.path).select(*self.key)
+        if not self.listed:
+            others = spark.read.schema(self.schema).parquet(self.path).where(F.col("stream") != self.stream).select(*self.key)
+            self.listed, self.others = True, None if others.isEmpty() else others
+        return self.others
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of this batch whose key nobody else has stored."""
+        others = self._stored_by_others(rows.sparkSession)
+        fresh = rows if others is None else rows.join(others, self.key, "left_anti")
+        if self.stream is None:
+            fresh.withColumns({"stream": F.lit("batches"), "batch_id": F.lit(batch_id)}).write.mode("append").partitionBy("stream", "batch_id").parquet(self.path)
+        else:
+            fresh.write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def keys(self, spark, batch_id: int) -> DataFrame:
+        """Keys among which every row of this batch must now be."""
+        others = self._stored_by_others(spark)
+        if self.stream is None:
+            return others
+        own = spark.read.schema(self.schema).parquet(self._folder(batch_id)).select(*self.key)
+        return own if others is None else own.unionByName(others)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/stream={self.stream}/batch_id={batch_id}"
 
 
 def ensure_mirror_tables(spark, primary: str, backup: str, quarantine: str) -> None:
     """Create the primary, backup and quarantine tables when absent."""
     for table, schema in ((primary, DOCUMENT_SCHEMA), (backup, DOCUMENT_SCHEMA),
                           (quarantine, QUARANTINE_SCHEMA)):
-        ensure_table(spark, table, schema, partition_by=("batch_id",))
+        ensure_table(spark, table, schema, partition_by=("stream", "batch_id"))
+
+
+def _store_mirrored(decoded: DataFrame, batch_id: int, mirrors: list[_SharedTable], quarantine: _SharedTable) -> None:
+    """Store a batch of decoded messages and confirm, in one job, that every document is in each mirror."""
+    dec = decoded.persist()
+    try:
+        quarantine.add(dec.where(F.col("problem").isNotNull()).select("message_id", "value", F.col("problem").alias("reason"))
+                          .dropDuplicates(["message_id", "value"]), batch_id)
+        docs = msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
+        check, found = docs.select("message_id"), []
+        for i, table in enumerate(mirrors):
+            table.add(docs, batch_id)
+            found.append(f"in_{i}")
+            check = check.join(table.keys(docs.sparkSession, batch_id).withColumn(found[-1], F.lit(True)), "message_id", "left")
+        missing = check.where(" or ".join(f"{c} is null" for c in found) + " and message_id is not null").count()
+        if missing:
+            raise RuntimeError(f"{missing} documents of batch {batch_id} are missing from a mirror")
+    finally:
+        dec.unpersist()
+
+
+def _mirror_tables(primary: str, backup: str, quarantine: str, stream: str | None = None) -> tuple[list[_SharedTable], _SharedTable]:
+    return ([_SharedTable(path, DOCUMENT_SCHEMA, ("message_id",), stream) for path in (primary, backup)],
+            _SharedTable(quarantine, QUARANTINE_SCHEMA, ("message_id", "value"), stream))
 
 
 def mirrored_ingest_batch(primary: str, backup: str, quarantine: str):
-    """The ``foreachBatch`` writer of mirrored ingestion.
-
-    For each micro-batch of reading-topic messages, decoded once: quarantine
-    payloads that are not JSON objects; keep one document per message_id
-    not already stored; write them to the primary and then the backup; and
-    confirm, in one job, that every document of the batch exists in both.
-    Each table receives only the documents that it lacks itself.  So a batch
-    that failed half-way, a replay and a run with a new checkpoint, whose
-    batches are numbered from 0 again, neither lose nor duplicate documents.
+    """A writer of whole batches of reading-topic messages, outside a stream.
+
+    Payloads that are not JSON objects are quarantined; each message_id becomes one document in the primary and the
+    backup. Each table receives only the rows that it lacks itself, so a batch that failed half-way, a replay and
+    batches that are cut and numbered anew neither lose nor duplicate documents.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_mirror_tables(spark, primary, backup, quarantine)
-        dec = msg.decoded(batch, with_problem=True).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            _append_missing(dec.where(F.col("problem").isNotNull())
-                               .select("message_id", "value", F.col("problem").alias("reason"), "batch_id")
-                               .dropDuplicates(["message_id", "value"]),
-                            quarantine, QUARANTINE_SCHEMA, ("message_id", "value"))
-            docs = (msg.documents_from_decoded(dec.where(F.col("is_object"))).dropDuplicates(["message_id"])
-                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            for table in (primary, backup):
-                _append_missing(docs, table, DOCUMENT_SCHEMA, ("message_id",))
-
-            check = docs.select("_id")
-            for table, found in ((primary, "in_primary"), (backup, "in_backup")):
-                ids = spark.read.schema(DOCUMENT_SCHEMA).parquet(table).select("_id").withColumn(found, F.lit(True))
-                check = check.join(ids, "_id", "left")
-            missing = check.where("in_primary IS NULL OR in_backup IS NULL").count()
-            if missing:
-                raise RuntimeError(f"{missing} documents of batch {batch_id} are missing from a mirror")
-        finally:
-            dec.unpersist()
+        ensure_mirror_tables(batch.sparkSession, primary, backup, quarantine)
+        _store_mirrored(msg.decoded(batch, with_problem=True), batch_id, *_mirror_tables(primary, backup, quarantine))
     return write
 
 
 def ingest_mirrored_query(messages: DataFrame, primary: str, backup: str, quarantine: str,
                           checkpoint: str, available_now: bool = True):
-    """Consume the reading topic and store each message once in both document tables."""
+    """Consume the reading topic and store each message once in both document tables.
+
+    Redeliveries are told by the stream's state (use the RocksDB state store provider for large streams), not by reading the
+    tables. Documents that another stream, or this one under another checkpoint, has stored are not stored again;
+    two streams must not fill the same tables at the same time.
+    """
     ensure_mirror_tables(messages.sparkSession, primary, backup, quarantine)
-    stream = msg.on_topic(messages).select("message_id", "topic", "value", "published_at")
-    return _start(stream.writeStream.foreachBatch(mirrored_ingest_batch(primary, backup, quarantine)),
-                  checkpoint, available_now)
+    decoded = msg.decoded(msg.on_topic(messages).select("message_id", "topic", "value", "published_at"), with_problem=True)
+    # A message counts once as a document, and once for each payload that cannot be one.
+    once = (decoded.withColumn("bad_value", F.when(F.col("problem").isNotNull(), F.sha2(F.coalesce("value", F.lit("")), 256)))
+                   .dropDuplicates(["message_id", "bad_value"]))
+    tables = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not tables:  # the id stays the same as long as the checkpoint is kept
+            tables.extend(_mirror_tables(primary, backup, quarantine, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")))
+        _store_mirrored(batch, batch_id, *tables)
+
+    return _start(once.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def _reject_reason() -> F.Column:

@@ -174,6 +174,30 @@ def test_mirrored_ingest_completes_a_half_written_batch(spark):
     assert _document_ids(spark, f"{work}/p") == _document_ids(spark, f"{work}/b") == ["m1", "m2"]
 
 
+def test_mirrored_stream_stores_each_message_once_over_restarts_and_checkpoints(spark):
+    # Messages below are made up for the test.
+    m1, m2, m3, bad, late = [(i, "fleet/light", v, None) for i, v in
+                             [("m1", '{"URI": 1}'), ("m2", '{"URI": 2}'), ("m3", '{"URI": 3}'), ("m4", "[1]"), ("m4", '{"URI": 4}')]]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    p, b, q = (f"{work}/{t}" for t in "pbq")
+
+    def run(checkpoint):
+        stream = stream_files(spark, f"{work}/data", MESSAGES, max_files_per_trigger=1)
+        jobs.ingest_mirrored_query(stream, p, b, q, f"{work}/{checkpoint}").awaitTermination()
+        for table in (p, b):
+            rows = spark.read.parquet(table).select("message_id", "stream").collect()
+            assert len({r.message_id for r in rows}) == len(rows) and not {r.stream for r in rows} & {None, "batches"}
+        return _document_ids(spark, p), _document_ids(spark, b), _document_ids(spark, q)
+
+    for rows, ids in (([m1, bad], ["m1"]), ([m1, m2, bad, m2], ["m1", "m2"])):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(f"{work}/data")
+        assert run("chk") == (ids, ids, ["m4"])
+    spark.createDataFrame([m3, late, m1], MESSAGES).coalesce(1).write.mode("append").parquet(f"{work}/data")
+    every = ["m1", "m2", "m3", "m4"]
+    for checkpoint in ("new", "chk", "new"):
+        assert run(checkpoint) == (every, every, ["m4"])
+
+
 def test_clean_stream_quarantines_every_reject_with_its_reason(spark):
     # Payloads below are made up for the test, some of them broken on purpose.
     def payload(**changed):
