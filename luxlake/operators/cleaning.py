@@ -124,6 +124,13 @@ def quarantine_documents(docs: DataFrame, k: float = 4.0) -> DataFrame:
     return checked.select("_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def accepted_inputs(docs: DataFrame, k: float = 4.0) -> DataFrame:
+    """Typed model rows (_id, flux, lat, lng, ts, sod) from the documents that ``quarantine_documents`` doesn't reject."""
+    passing = with_document_rules(docs).where(F.col("_reason").isNull())
+    return trim_outliers(passing.select("_id", F.col("_flux").alias("flux"), "lat", "lng", F.col("_ts").alias("ts"),
+                                        second_of_day("_ts").alias("sod")), "flux", k)
+
+
 def outlier_bound_report(docs: DataFrame, k: float = 4.0) -> DataFrame:
     """One row: n, mean, sd, bound and kept over documents passing rules 1-4."""
     passing = (with_document_rules(docs).where(F.col("_reason").isNull())

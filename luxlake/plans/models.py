@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luxlake.functions import second_of_day
 from luxlake.operators import cleaning, regression, slots
+from luxlake.operators.asof import with_latest
+from luxlake.operators.calibration import sensor_factors
 from luxlake.operators.ordering import order_statistics
 from luxlake.plans._common import load
 from luxlake.plans.documents import MODEL_INPUTS_SQL
@@ -271,6 +274,45 @@ def samples_to_slot_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_metrics(spark, rows, models_path, table_path(spark, "chain/slot_metrics", data_dir))
 
 
+def weather_observations(events: DataFrame, delay_days: int = 425) -> DataFrame:
+    """Cloud cover over the whole area, ``ts, cover``, told by the values of ``events`` moved on by ``delay_days``."""
+    finite = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") < float("inf"))
+    return events.where(F.col("ts").isNotNull() & finite).select(
+        F.timestamp_micros(F.unix_micros("ts") + F.lit(delay_days * 86_400_000_000)).alias("ts"), F.col("value").alias("cover"))
+
+
+def weather_slot_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each slot's light model fits with the cloud cover at the time of the reading as a further feature.
+
+    Writes the ``weather_observations`` and ``weather_models`` tables, replaced on rerun. Readings before the first
+    observation are left out of both fits.
+    """
+    weather_path, models_path = (table_path(spark, t, data_dir) for t in ("weather_observations", "weather_models"))
+    write_table(weather_observations(load(spark, data_dir, "events")), weather_path)
+    rows = with_latest(_slot_rows(spark, data_dir), spark.read.parquet(weather_path), "cover").where("cover IS NOT NULL").persist()
+    features = (*FEATURES, "cover")
+    write_table(regression.fit_ols(rows, features=features, order=(*regression.ELIMINATION_ORDER, "cover")), models_path)
+    stored = load_models(spark, models_path)
+    scored = regression.predict(regression.predict(rows, regression.fit_ols(rows), out="plain"), stored, features, out="with_cover")
+    errors = [F.sqrt(F.avg(F.pow(F.col("flux") - F.col(c), 2))).alias(name) for c, name in (("plain", "rmse"), ("with_cover", "weather_rmse"))]
+    path = table_path(spark, "weather_metrics", data_dir)
+    write_table(scored.groupBy("slot").agg(F.count("*").alias("n"), *errors), path)
+    rows.unpersist()
+    return spark.read.parquet(path).join(stored.select("slot", "slope_cover"), "slot").select("slot", "n", "rmse", "weather_rmse", "slope_cover")
+
+
+def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor by which each sensor counts more than others in its group at the same time of day.
+
+    Dividing by it puts the unitless counts of all sensors on one scale. Writes the ``sensor_factors`` table, replaced on rerun.
+    """
+    docs = load(spark, data_dir, "doc_store")
+    parsed = cleaning.with_parsed_fields(docs).select(F.col("URI").alias("sensor_id"), F.col("_flux").alias("flux"), second_of_day("_ts").alias("sod"))
+    path = table_path(spark, "sensor_factors", data_dir)
+    write_table(sensor_factors(slots.assign_slots(parsed.where("sensor_id IS NOT NULL AND flux > 0 AND sod IS NOT NULL"))), path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB) for the single-feature lines and the feature scales.
 
 _SLOT_ROWS_SQL = f"""

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luxlake.operators import cleaning
+from luxlake.operators import cleaning, regression, slots
 from luxlake.plans._common import load
 from luxlake.plans.documents import GLOBAL_OUTLIER_BOUND_SQL
 from luxlake.plans.messages import READING_DOCUMENTS_SQL
 from luxlake.plans.samples import DEDUPE_SAMPLES_SQL, published_readings
 from luxlake.session import table_path, use_utc
 from luxlake.sources.schemas import LIGHT_SAMPLES, MESSAGES
-from luxlake.sources.sinks import read_version
+from luxlake.sources.sinks import read_version, table_exists, write_table
 from luxlake.streaming import jobs, settled
 from luxlake.streaming.sources import stream_table
 
@@ -83,6 +83,23 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_version(spark, out, jobs.LATEST_SCHEMA)
 
 
+def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's readings are from the slot models as they arrive, to spot failing, moved or shaded sensors.
+
+    The models and the bound of extreme readings come from the stored documents that pass all cleaning rules. They are stored
+    before the stream first starts, and a restarted stream goes on with them.
+    """
+    bound_path, models_path, out, chk = (table_path(spark, t, data_dir) for t in
+                                         ("forecast_bound", "forecast_models", "forecast_errors", "checkpoints/forecast_errors"))
+    if not table_exists(spark, models_path):
+        docs = load(spark, data_dir, "doc_store")
+        write_table(cleaning.outlier_bound_report(docs).select("bound"), bound_path)
+        write_table(regression.fit_ols(slots.assign_slots(cleaning.accepted_inputs(docs))), models_path)
+    bound = spark.read.parquet(bound_path).first()[0]
+    _run(jobs.forecast_errors_query(_stream(spark, data_dir, "messages", MESSAGES), spark.read.parquet(models_path), bound, out, chk))
+    return jobs.read_forecast_errors(spark, out)
+
+
 def _settled(spark: SparkSession, data_dir: str, name: str, reduction: settled.Reduction) -> DataFrame:
     """Stream the samples to their end through ``reduction`` into the table ``name`` and return the table."""
     job = settled.SettledStream(spark, reduction, table_path(spark, name, data_dir), table_path(spark, f"checkpoints/{name}", data_dir))

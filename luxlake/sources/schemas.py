@@ -80,6 +80,15 @@ PUBLISH_LOG = T.StructType([
     T.StructField("published_at", T.TimestampType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
     "devices": DEVICES,
     "light_samples": LIGHT_SAMPLES,
@@ -89,4 +98,5 @@ SCHEMAS = {
     "bulk_export": BULK_EXPORT,
     "view_requests": VIEW_REQUESTS,
     "publish_log": PUBLISH_LOG,
+    "events": EVENTS,
 }

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from luxlake.functions import parse_flux, parse_wallclock
+from luxlake.functions import parse_flux, parse_wallclock, second_of_day
 from luxlake.operators import cleaning
 from luxlake.operators import messages as msg
+from luxlake.operators.regression import predict
+from luxlake.operators.slots import slot_of
 from luxlake.sources.sinks import ensure_table, read_version, write_version
 
 
@@ -256,6 +258,38 @@ def latest_readings_query(messages: DataFrame, out: str, checkpoint: str, availa
     return _start(msg.on_topic(messages).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+FORECAST_SCHEMA = "sensor_id bigint, n bigint, extreme bigint, scored bigint, error double, squares double"
+
+
+def forecast_errors(messages: DataFrame, models: DataFrame, bound: float | None) -> DataFrame:
+    """Sums per sensor, over its valid readings, of the differences between light and its slot's model.
+
+    Readings of ``bound`` or more are only counted as extreme. Redeliveries count once.
+    """
+    readings = with_reason(msg.decoded(msg.on_topic(messages), with_problem=True)).where("reason IS NULL").select(*READING)
+    rows = readings.dropDuplicates(["message_id"]).withColumn("sod", second_of_day("ts")).withColumn("slot", slot_of("sod"))
+    extreme = F.lit(False) if bound is None else F.col("flux") >= F.lit(bound)
+    error = F.when(~extreme, F.col("flux") - F.col("prediction"))
+    return (predict(rows, models).select("sensor_id", extreme.alias("extreme"), error.alias("error")).groupBy("sensor_id")
+            .agg(F.count("*").alias("n"), F.count_if("extreme").alias("extreme"), F.count("error").alias("scored"),
+                 F.sum("error").alias("error"), F.sum(F.col("error") * F.col("error")).alias("squares")))
+
+
+def forecast_errors_query(messages: DataFrame, models: DataFrame, bound: float | None, out: str, checkpoint: str, available_now: bool = True):
+    """Keep the versioned table ``out`` at each sensor's forecast errors. The sums are in the stream's state, so a replay repeats them."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, out)
+
+    stream = forecast_errors(messages, models, bound).writeStream.outputMode("complete").foreachBatch(write)
+    return _start(stream, checkpoint, available_now)
+
+
+def read_forecast_errors(spark, out: str) -> DataFrame:
+    """``sensor_id, n, extreme, scored, bias, rmse`` as ``forecast_errors_query`` keeps them."""
+    return read_version(spark, out, FORECAST_SCHEMA).select(
+        "sensor_id", "n", "extreme", "scored", (F.col("error") / F.col("scored")).alias("bias"), F.sqrt(F.col("squares") / F.col("scored")).alias("rmse"))
+
+
 # ---------------------------------------------------------------- samples
 
 _KNOWN = "sample_id array<bigint>, sensor_id array<bigint>, reading array<bigint>, arrived array<bigint>"
