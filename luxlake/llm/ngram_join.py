@@ -24,8 +24,8 @@ from luxlake.llm.components import connected_components
 
 #: Share of the hash range on which step 2 counts.
 REGION = 0.3
-#: Sets in a chunk of a candidate group; two chunks are in memory at once.
-CHUNK = 1000
+#: Sets in a chunk of a candidate group and shingles in all of them, on average; two chunks are in memory at once.
+CHUNK, CHUNK_SHINGLES = 1000, 2_000_000
 
 
 def linked(sets: list[np.ndarray], chunk: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -141,10 +141,11 @@ def similar_groups(documents: DataFrame, similarity: int = 80) -> DataFrame:
     first = F.floor((100 - similarity) * n / 100 + 1e-9).cast("int") + 1 - (n - F.size("common"))  # without those that are alone
     prefix = stored(token.join(common, "h").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("common"))
                     .withColumn("first", first).where("first > 0")
-                    .select("id", F.explode(F.slice("common", F.lit(1), F.col("first"))).alias("c")).select("id", "c.h"), "prefix")
+                    .select("id", "n", F.explode(F.slice("common", F.lit(1), F.col("first"))).alias("c")).select("id", "n", "c.h"), "prefix")
     near = connected_components(prefix.join(prefix.groupBy("h").agg(F.min("id").alias("b")), "h").select(F.col("id").alias("a"), "b"))
 
-    sized = near.join(near.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")), "component")
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n") / CHUNK_SHINGLES)).cast("int").alias("chunks")
+    sized = near.join(near.join(prefix.select("id", "n").distinct(), "id").groupBy("component").agg(chunks), "component")
     blocks = (sized.join(full, "id").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
               .select("component", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "id", "hashes")
