@@ -266,8 +266,9 @@ def forecast_errors(messages: DataFrame, models: DataFrame, bound: float | None)
 
     Readings of ``bound`` or more are only counted as extreme. Redeliveries count once.
     """
-    readings = with_reason(msg.decoded(msg.on_topic(messages), with_problem=True)).where("reason IS NULL").select(*READING)
-    rows = readings.dropDuplicates(["message_id"]).withColumn("sod", second_of_day("ts")).withColumn("slot", slot_of("sod"))
+    # Payloads are decoded below the deduplication, so that the filter on their fields doesn't decode them once more.
+    decoded = msg.decoded(msg.on_topic(messages), with_problem=True).dropDuplicates(["message_id", "is_object"])
+    rows = with_reason(decoded).where("reason IS NULL").select(*READING).withColumn("sod", second_of_day("ts")).withColumn("slot", slot_of("sod"))
     extreme = F.lit(False) if bound is None else F.col("flux") >= F.lit(bound)
     error = F.when(~extreme, F.col("flux") - F.col("prediction"))
     return (predict(rows, models).select("sensor_id", extreme.alias("extreme"), error.alias("error")).groupBy("sensor_id")
