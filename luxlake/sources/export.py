@@ -39,7 +39,13 @@ def read_json_export(spark: SparkSession, path: str, multi_line: bool = True) ->
     holds one page, laid out in any way; otherwise each line does. A file that isn't JSON fails the job.
     """
     rows = BULK_EXPORT["rows"].dataType.simpleString()
-    pages = spark.read.schema(f"total_rows bigint, offset bigint, rows {rows}").json(path, multiLine=multi_line, mode="FAILFAST")
+    if multi_line:
+        # A number read as text is looked up in its source again. In a file that is a read for each number, so the page is in memory.
+        files = spark.read.text(path, wholetext=True)
+        parsed = F.from_json("value", f"array<struct<total_rows: bigint, offset: bigint, rows: {rows}>>", {"mode": "FAILFAST"})
+        pages = files.select(F.explode(parsed).alias("_page"), *files.columns[1:]).select("_page.*", *files.columns[1:])
+    else:
+        pages = spark.read.schema(f"total_rows bigint, offset bigint, rows {rows}").json(path, mode="FAILFAST")
     return pages.withColumnRenamed("offset", "page_offset")
 
 

@@ -29,6 +29,16 @@ def test_numbers_and_strings_and_layouts_give_the_same_documents(spark, tmp_path
         assert {tuple(r) for r in dashboard.import_json_export(spark, str(tmp_path / folder)).select(*NAMES).collect()} == want
 
 
+def test_a_page_is_read_once(spark, tmp_path):
+    docs = [{"_id": str(i), "_rev": "1-x", "lat": 41.25, "lng": -96.5, "flux": "4", "URI": i, "timestamp": None} for i in range(3000)]
+    page = tmp_path / "p.json"
+    page.write_text(json.dumps(_page(0, docs, 3000), indent=1))
+    read = lambda: sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+    before = read()
+    assert typed_documents(read_json_export(spark, str(tmp_path))).selectExpr("sum(URI) s", "min(lat) a", "max(lng) o").first() == (4498500, 41.25, -96.5)
+    assert read() - before < 3 * page.stat().st_size
+
+
 def test_written_export_is_read_back(spark, odd_dir):
     for _ in range(2):
         entries = dashboard.export_document_pages(spark, odd_dir)
