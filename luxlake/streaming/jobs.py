@@ -9,7 +9,9 @@ repairs its own output instead of duplicating it.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -293,22 +295,35 @@ def read_forecast_errors(spark, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- samples
 
-_KNOWN = "sample_id array<bigint>, sensor_id array<bigint>, reading array<bigint>, arrived array<bigint>"
+_KNOWN = "samples binary"
+
+_SAMPLES = pa.schema([(name, pa.int64()) for name in ("sample_id", "sensor_id", "reading", "arrived")])
 
 _PART = "day date, bucket bigint, sensor_id bigint, n bigint, mean double, m2 double, min bigint, max bigint"
 
 
+def _packed(samples: pa.Table) -> bytes:
+    """``samples`` as compressed Arrow columns, which the state keeps as one value."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, _SAMPLES, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(samples)
+    return out.getvalue().to_pybytes()
+
+
 def _group_stats(key, batches, state):
     """Statistics per sensor of one (day, id bucket) group, with every sample's earliest landing so far."""
-    names = ["sample_id", "sensor_id", "reading", "arrived"]
-    known = pd.DataFrame(dict(zip(names, map(list, state.get))) if state.exists else {n: [] for n in names}, dtype="Int64")
-    known = pd.concat([known, *(b[names].astype("Int64") for b in batches)], ignore_index=True)
-    known = known.sort_values("arrived", kind="stable").drop_duplicates("sample_id")
-    state.update(tuple([None if pd.isna(v) else int(v) for v in known[n]] for n in names))
-    out = known.astype({"reading": "float64"}).groupby("sensor_id")["reading"].agg(n="count", mean="mean", m2="var").reset_index()
-    out["m2"] = (out["m2"] * (out["n"] - 1)).fillna(0.0)
-    bounds = known.groupby("sensor_id")["reading"].agg(["min", "max"]).reset_index(drop=True)
-    yield pd.concat([pd.DataFrame({"day": [key[0]] * len(out), "bucket": key[1]}), out, bounds], axis=1)
+    known = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+    known += [pa.Table.from_pandas(b, _SAMPLES, preserve_index=False) for b in batches]
+    known = pa.concat_tables(known).combine_chunks().sort_by("arrived")
+    place = known.append_column("place", pa.array(np.arange(len(known))))
+    known = known.take(place.group_by("sample_id", use_threads=False).aggregate([("place", "min")])["place_min"])
+    state.update((_packed(known),))
+    out = known.filter(known["sensor_id"].is_valid()).group_by("sensor_id", use_threads=False).aggregate(
+        [("reading", how) for how in ("count", "mean", "variance", "min", "max")])
+    out = out.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+    yield pd.DataFrame({"day": key[0], "bucket": key[1], "sensor_id": out["sensor_id"], "n": out["reading_count"], "mean": out["reading_mean"],
+                        "m2": (out["reading_variance"] * out["reading_count"].astype("float64")).fillna(0.0), "min": out["reading_min"],
+                        "max": out["reading_max"]})
 
 
 def sensor_stats_parts(samples: DataFrame, buckets: int = 16) -> DataFrame:

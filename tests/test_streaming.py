@@ -1,7 +1,9 @@
+import datetime
 import json
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,24 @@ def test_sensor_stats_stream_counts_each_sample_by_its_first_landing(spark, odd_
     assert plain(jobs.read_sensor_stats(spark, f"{work}/out")) == plain(batch)
 
 
+def test_sensor_stats_state_is_one_compact_value():
+    """The state of a group is read and written with every batch, so it must stay small."""
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, n = State(), 20_000
+    rows = pd.DataFrame({"sample_id": range(n), "sensor_id": [i % 7 for i in range(n)], "reading": [i % 500 for i in range(n)], "arrived": range(n, 2 * n)})
+    again = rows.assign(arrived=range(n), reading=[None] + [1] * (n - 1))  # the same samples, landed earlier
+    for batch, low, high in ((rows, 0, 499), (again, 1, 1), (rows, 1, 1)):
+        stats = next(jobs._group_stats((datetime.date(2025, 3, 1), 0), iter([batch]), state))
+        assert (stats["min"].min(), stats["max"].max()) == (low, high)
+        assert [type(v) for v in state.get] == [bytes] and len(state.get[0]) < 32 * n
+    assert stats["n"].sum() == n - 1
+
+
 def test_latest_readings_ignore_late_and_repeated_messages(spark):
     # Messages below are made up for the test.
     def row(i, sensor, ts, flux):
