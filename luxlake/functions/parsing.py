dashboard_explore_requests: match each number text once

Symptom: cleaning the export took most of the CPU time of dashboard_explore_requests, 9 of its 11 seconds for 101,000 documents.
Evidence: the plan copied every number's parser into the filter and the columns, and each copy ran six text replacements and three pattern matches.
Fix: the pattern allows white space around the number, so nothing is replaced and each copy matches the text once; results are the same.
Effect: at 1 GB of input CPU 521 -> 335 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 8907 -> 5782 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 512 -> 338 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 495 -> 393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point, and
-# an optional exponent ("523", "523.0", "-1", "1e3", ".5").
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# an optional exponent ("523", "523.0", "-1", "1e3", ".5"), white space around it.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Device time text: year-month-day hour:minute:second, fields padded or not.
 WALLCLOCK_PATTERN = "yyyy-M-d H:m:s"
@@ -27,15 +27,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def numeric_text(c) -> Column:
-    """The finite double written by text ``c`` (white space trimmed), else NULL."""
-    t = _strip(_col(c))
-    num = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(num) & (F.abs(num) != F.lit(_INF)), num)
+    """The finite double written by text ``c`` (white space around it ignored), else NULL.
+
+    The optimizer copies this expression into every filter and column that uses the number, so it matches the text only once.
+    """
+    t = _col(c)
+    num = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(num) != F.lit(_INF)), num)
 
 
 def parse_flux(c, strict: bool = False) -> Column:
@@ -51,9 +50,9 @@ def parse_flux(c, strict: bool = False) -> Column:
 
 def integral_number(c) -> Column:
     """A BIGINT from text holding an integral value ("100", "100.0", "1e2"), else NULL."""
-    t = _strip(_col(c))
-    dec = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    t = _col(c)
+    dec = t.try_cast("decimal(38,18)")
+    return F.when(t.rlike(NUMBER_PATTERN) & (dec == F.floor(dec)), dec.try_cast("bigint"))
 
 
 def parse_wallclock(c, strict: bool = False) -> Column:

@@ -1,8 +1,10 @@
+import contextlib
+import io
 import json
 
 from pyspark.sql import functions as F
 
-from luxlake.functions import (decode_payload, encode_reading, parse_flux, parse_wallclock,
+from luxlake.functions import (decode_payload, encode_reading, integral_number, numeric_text, parse_flux, parse_wallclock,
                                payload_problem, scale_flux, second_of_day)
 
 
@@ -15,6 +17,23 @@ def test_parse_flux_forms(spark):
                    None, 7.0, 0.5, None, None]
 
 
+def test_numbers_with_white_space_and_odd_ends(spark):
+    # Texts below are made up for the test.
+    texts = {" \t5\r\n": (5.0, 5), "\x0b\f1e2 ": (100.0, 100), "5 5": (None, None), "5\x00": (None, None), "5\u0085": (None, None),
+             "\u00a05": (None, None), " ": (None, None), "- 5": (None, None), "2.5": (2.5, None), "1e999": (None, None), "1e19": (1e19, None),
+             "9223372036854775807": (9223372036854775807.0, 9223372036854775807), "5f": (None, None), "\u0665": (None, None), None: (None, None)}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: (r.n, r.i) for r in df.select("t", numeric_text("t").alias("n"), integral_number("t").alias("i")).collect()} == texts
+
+
+def test_a_number_is_matched_once_where_it_is_used(spark):
+    df = spark.createDataFrame([("5",)], "t string")
+    for read in (numeric_text, integral_number):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.select(read("t").alias("n")).explain()
+        assert plan.getvalue().lower().count("rlike") == 1 and "regexp_replace" not in plan.getvalue()
+
+
 def test_parse_wallclock_rules(spark):
     texts = ["2016-04-20 10:00:30", "2016-4-20 10:1:0", "2016-02-30 00:00:00", "2025-13-01 00:00:00",
              "2025-03-17 11:08:15 UTC", "2025-03-21T02:05:32", "bad", None, "2024-02-29 23:59:59",
