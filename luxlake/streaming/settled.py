@@ -28,6 +28,7 @@ LATENESS_SECONDS = 600
 _ALWAYS = -(1 << 62)
 _PROGRESS = "settled_to bigint, carried bigint, waiting array<struct<batch: bigint, last: bigint>>"
 _LANDED = LIGHT_SAMPLES.simpleString()[7:-1].replace(":", " ") + ", file string"
+_READ = "file string, ts bigint, arrived bigint, batch bigint"
 _REST = -1
 
 
@@ -80,9 +81,10 @@ class SettledStream:
             self.spark.read.parquet(f"{self.out}/part={_REST}").limit(0).write.mode("overwrite").parquet(f"{self.out}/part={_REST}")
         batch.write.mode("overwrite").parquet(f"{self.folder}/landed/batch={number}")
         landed = self.spark.read.schema(_LANDED).parquet(f"{self.folder}/landed/batch={number}")
-        landed.select("file").distinct().write.mode("overwrite").parquet(f"{self.folder}/files/batch={number}")
-        newest = landed.agg(F.unix_micros(F.max("ts")).alias("ts"), F.unix_micros(F.max("arrived_at")).alias("arrived")).first()
-        read = self.spark.read.schema("file string, batch bigint").parquet(f"{self.folder}/files")
+        last_times = (F.unix_micros(F.max("ts")).alias("ts"), F.unix_micros(F.max("arrived_at")).alias("arrived"))
+        landed.groupBy("file").agg(*last_times).write.mode("overwrite").parquet(f"{self.folder}/files/batch={number}")
+        read = self.spark.read.schema(_READ).parquet(f"{self.folder}/files")
+        newest = read.where(F.col("batch") == number).agg(F.max("ts").alias("ts"), F.max("arrived").alias("arrived")).first()
         frontier = firsts.join(read, "file", "left_anti").agg(F.min("first")).first()[0]
         if frontier is None and live:
             frontier = newest.arrived
@@ -118,7 +120,7 @@ class SettledStream:
 
         If the stream goes on after all, its next batch takes this last part back.
         """
-        done = self.spark.read.schema("file string, batch bigint").parquet(f"{self.folder}/files").agg(F.max("batch")).first()[0]
+        done = self.spark.read.schema(_READ).parquet(f"{self.folder}/files").agg(F.max("batch")).first()[0]
         settled_to, carried, waiting = self._progress(-1 if done is None else done)
         self._reduce(waiting, settled_to, None, carried, _REST)
         return self.spark.read.parquet(self.out).drop("part")

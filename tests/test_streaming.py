@@ -70,6 +70,27 @@ def test_stream_equals_batch_whatever_the_order_of_files(spark, odd_dir, kind, o
     assert sorted(map(tuple, found.select(want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def _settle(spark, work, files_per_batch=None):
+    """Reduce the samples in ``work``/data with a stream; returns the result rows."""
+    job = settled.SettledStream(spark, CASES["interval mean"], f"{work}/out", f"{work}/state")
+    query = job.start(stream_files(spark, f"{work}/data", LIGHT_SAMPLES, max_files_per_trigger=files_per_batch),
+                      spark.read.schema(LIGHT_SAMPLES).parquet(f"{work}/data"))
+    query.awaitTermination()
+    assert query.exception() is None
+    return sorted(map(tuple, job.finish().collect()))
+
+
+def test_a_batch_notes_the_last_times_of_each_file_it_read(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _chunk_files(f"{odd_dir}/light_samples.parquet", f"{work}/data", 3)
+    _settle(spark, work, files_per_batch=2)
+    want = spark.read.schema(LIGHT_SAMPLES).parquet(f"{work}/data").groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.unix_micros(F.max("ts")).alias("ts"), F.unix_micros(F.max("arrived_at")).alias("arrived"))
+    noted = spark.read.parquet(f"{work}/state/files")
+    assert {r.batch for r in noted.collect()} == {0, 1}
+    assert sorted(map(tuple, noted.select("file", "ts", "arrived").collect())) == sorted(map(tuple, want.collect()))
+
+
 @pytest.mark.parametrize("order_by", [None, "arrived_at"])
 def test_sensor_stats_stream_counts_each_sample_by_its_first_landing(spark, odd_dir, order_by):
     src = f"{odd_dir}/light_samples.parquet"
