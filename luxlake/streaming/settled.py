@@ -5,7 +5,8 @@ the stream knows the first landing time in every file that it has still to read.
 before the earliest of these, so all on-time samples up to ``lateness`` before it are in: that part of time is
 *settled*. Each micro-batch lands its samples in a table and then reduces what has newly settled, with the
 same operators as the batch jobs. Files in landing order settle as they are read; files in any other order
-wait, in the table and not in memory, until nothing can precede them.
+wait, in the table and not in memory, until nothing can precede them. The landing times are looked up
+only when a batch leaves files unread.
 
 Everything a micro-batch writes is named by its number and derives from the batch before, so a batch
 that is replayed after a failure replaces its own work.
@@ -13,6 +14,8 @@ that is replayed after a failure replaces its own work.
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -42,6 +45,11 @@ def first_landings(samples: DataFrame) -> DataFrame:
     return samples.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.unix_micros(F.min("arrived_at")).alias("first"))
 
 
+def file_names(samples: DataFrame) -> list[str]:
+    """The files of a stored table as ``_metadata.file_path`` names them, from its listing; no file is read."""
+    return [re.sub("^file:/+", "file:/", name) for name in samples.inputFiles()]
+
+
 @dataclass
 class Reduction:
     """How settled samples become result rows.
@@ -68,15 +76,18 @@ class SettledStream:
         With ``available_now`` the query ends with the files that are there, and ``finish`` gives the rest. Otherwise it
         goes on, and files that come later are taken to hold later landings than all before them.
         """
-        firsts = f"{self.folder}/first_landings"
-        first_landings(stored).write.mode("overwrite").parquet(firsts)
-        unread = self.spark.read.parquet(firsts)
+        names = self.spark.createDataFrame([(name,) for name in file_names(stored)], "file string")
+        firsts = functools.cache(lambda: self._first_landings(stored))
         writer = (samples.select("*", F.col("_metadata.file_path").alias("file")).writeStream
-                  .foreachBatch(lambda batch, number: self._add(batch, number, unread, not available_now))
+                  .foreachBatch(lambda batch, number: self._add(batch, number, names, firsts, not available_now))
                   .option("checkpointLocation", f"{self.folder}/checkpoint"))
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def _add(self, batch: DataFrame, number: int, firsts: DataFrame, live: bool) -> None:
+    def _first_landings(self, stored: DataFrame) -> DataFrame:
+        first_landings(stored).write.mode("overwrite").parquet(f"{self.folder}/first_landings")
+        return self.spark.read.parquet(f"{self.folder}/first_landings")
+
+    def _add(self, batch: DataFrame, number: int, names: DataFrame, firsts: Callable[[], DataFrame], live: bool) -> None:
         if table_exists(self.spark, f"{self.out}/part={_REST}"):  # what a finished run gave for the open end is settled anew
             self.spark.read.parquet(f"{self.out}/part={_REST}").limit(0).write.mode("overwrite").parquet(f"{self.out}/part={_REST}")
         batch.write.mode("overwrite").parquet(f"{self.folder}/landed/batch={number}")
@@ -85,7 +96,8 @@ class SettledStream:
         landed.groupBy("file").agg(*last_times).write.mode("overwrite").parquet(f"{self.folder}/files/batch={number}")
         read = self.spark.read.schema(_READ).parquet(f"{self.folder}/files")
         newest = read.where(F.col("batch") == number).agg(F.max("ts").alias("ts"), F.max("arrived").alias("arrived")).first()
-        frontier = firsts.join(read, "file", "left_anti").agg(F.min("first")).first()[0]
+        all_read = names.join(read, "file", "left_anti").isEmpty()
+        frontier = None if all_read else firsts().join(read, "file", "left_anti").agg(F.min("first")).first()[0]
         if frontier is None and live:
             frontier = newest.arrived
         settled_to, carried, waiting = self._progress(number - 1)

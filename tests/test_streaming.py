@@ -91,6 +91,16 @@ def test_a_batch_notes_the_last_times_of_each_file_it_read(spark, odd_dir):
     assert sorted(map(tuple, noted.select("file", "ts", "arrived").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_landing_times_are_looked_up_only_for_a_batch_that_leaves_files(spark, odd_dir):
+    found = {}
+    for files_per_batch in (None, 2):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/a b%20c"
+        _chunk_files(f"{odd_dir}/light_samples.parquet", f"{work}/data", 3, order_by="arrived_at")
+        found[files_per_batch] = _settle(spark, work, files_per_batch)
+        assert os.path.exists(f"{work}/state/first_landings") == (files_per_batch is not None)
+    assert found[None] == found[2] != []
+
+
 @pytest.mark.parametrize("order_by", [None, "arrived_at"])
 def test_sensor_stats_stream_counts_each_sample_by_its_first_landing(spark, odd_dir, order_by):
     src = f"{odd_dir}/light_samples.parquet"
